@@ -53,10 +53,20 @@ def _norm(v):
     return v
 
 
-def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
+def _norm_date(v):
+    if v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT:
+        return None
+    if isinstance(v, (pd.Timestamp, dt.datetime)):
+        return v.date().isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    return str(v)[:10]
+
+
+def rows_of(pdf: pd.DataFrame, columns: list[str], date_columns: frozenset = frozenset()) -> list[tuple]:
     out = []
     for rec in pdf[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
+        out.append(tuple(_norm_date(v) if c in date_columns else _norm(v) for c, v in zip(columns, rec)))
     return out
 
 
@@ -68,10 +78,11 @@ def assert_same_rows(spark_df, sql: str, base_dir: str, float_tol: float = 1e-6)
     """Asserts the Spark DataFrame and the SQL give the same multiset of
     rows over the same columns; returns the row count."""
     columns = spark_df.columns
-    got = rows_of(spark_df.toPandas(), columns)
+    dates = frozenset(f.name for f in spark_df.schema.fields if f.dataType.typeName() == "date")
+    got = rows_of(spark_df.toPandas(), columns, dates)
     want_pdf = duckdb_result(sql, base_dir)
     assert list(want_pdf.columns) == columns, (list(want_pdf.columns), columns)
-    want = rows_of(want_pdf, columns)
+    want = rows_of(want_pdf, columns, dates)
     got.sort(key=_key)
     want.sort(key=_key)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
