@@ -47,16 +47,16 @@ def build_session(
 def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     """Shared folder for checkpoints and lineage-cutting tables.
 
-    Reads ``spark.checkpoint.dir`` from the session. A fallback is only used
-    when the setting is absent (for example in a local test session), and it
-    is then recorded in the session so every job agrees on it.
+    Reads ``spark.checkpoint.dir`` from the session (the cluster names a
+    shared folder there). A fallback is only used when the setting is
+    absent (for example in a local test session); it then becomes the
+    context's checkpoint folder so every job of the session agrees on it.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if current:
         return current
     if fallback is None:
         raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
     os.makedirs(fallback, exist_ok=True)
-    spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback

@@ -32,7 +32,7 @@ def duckdb_result(sql: str, base_dir: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -54,7 +54,7 @@ def _norm(v):
 
 
 def _norm_date(v):
-    if v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT:
+    if v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, (pd.Timestamp, dt.datetime)):
         return v.date().isoformat()
