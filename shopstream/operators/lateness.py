@@ -29,7 +29,7 @@ def with_arrival_max(
     event_ts: str,
     arrival_ts: str = "arrival_ts",
     seq: str = "seq",
-    bucket: Duration = "1s",
+    bucket: Duration = "10s",
     out: str = "prior_max_us",
 ) -> DataFrame:
     """Adds ``out``: the largest event time (epoch microseconds) among rows

@@ -11,12 +11,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.time import Duration, Panes, micros, to_micros
 
 
+# Above this many windows per row, sliding measures are computed from prefix
+# sums over panes instead of copying each pane into every window.
+PREFIX_STRATEGY_MIN_WINDOWS = 32
+
+
 def sliding_aggregate(
     df: DataFrame,
     ts: str,
@@ -25,14 +30,27 @@ def sliding_aggregate(
     slide: Duration,
     count_name: str = "count",
     sums: dict[str, Column] | None = None,
+    strategy: str = "auto",
 ) -> DataFrame:
     """Row count and optional sums per epoch-aligned ``[start, end)``
     sliding window and key.
 
     Returns ``window_start, window_end, *keys, count_name, *sums``; windows
-    a key has no rows in are absent. Both measures are additive, so they are
-    reduced per pane first (map-side) and only pane rows are copied into the
-    ``size / slide`` windows that contain them.
+    a key has no rows in are absent. Both measures are additive, so rows are
+    first reduced to one row per key and pane (map-side partial
+    aggregation). Then either
+
+    - ``"copy"``: every pane row is copied into the ``size / slide``
+      windows that contain it and summed per window, or
+    - ``"prefix"``: every window is produced once, from the first pane it
+      holds, and its measure is a difference of running sums over the key's
+      panes (``S(last pane of window) - S(pane before window)``), so the work
+      is proportional to panes plus output windows, not panes times windows
+      per row. A key's panes are bounded by the time span over the pane
+      width, whatever the row volume.
+
+    ``"auto"`` copies when a row is in fewer than
+    ``PREFIX_STRATEGY_MIN_WINDOWS`` windows and uses prefix sums otherwise.
     """
     panes = Panes(size, slide)
     keys = list(keys)
@@ -42,24 +60,87 @@ def sliding_aggregate(
         .groupBy(*keys, "_pane")
         .agg(F.count(F.lit(1)).alias(count_name), *[F.sum(n).alias(n) for n in sums])
     )
-    windows = per_pane.select(
-        *keys,
-        F.explode(F.sequence(panes.first_window(F.col("_pane")), panes.last_window(F.col("_pane")))).alias("_w"),
-        count_name,
-        *sums.keys(),
-    )
-    summed = windows.groupBy("_w", *keys).agg(
-        F.sum(count_name).cast("long").alias(count_name), *[F.sum(n).alias(n) for n in sums]
-    )
+    if strategy == "auto":
+        strategy = "prefix" if panes.windows_per_row >= PREFIX_STRATEGY_MIN_WINDOWS else "copy"
+    measures = [count_name, *sums.keys()]
+    if strategy == "prefix":
+        summed = _windows_by_prefix(per_pane, panes, keys, measures)
+    else:
+        windows = per_pane.select(
+            *keys,
+            F.explode(F.sequence(panes.first_window(F.col("_pane")), panes.last_window(F.col("_pane")))).alias("_w"),
+            *measures,
+        )
+        summed = windows.groupBy("_w", *keys).agg(*[F.sum(n).alias(n) for n in measures])
     return summed.select(
         panes.window_start(F.col("_w")).alias("window_start"),
         panes.window_end(F.col("_w")).alias("window_end"),
         *keys,
-        count_name,
+        F.col(count_name).cast("long").alias(count_name),
         *sums.keys(),
     )
 
 
+def _windows_by_prefix(per_pane: DataFrame, panes: Panes, keys: list[str], measures: list[str]) -> DataFrame:
+    """``_w, *keys, *measures`` for every window holding a non-empty pane.
+
+    Per key, panes in order carry running sums ``S`` (inclusive) and the
+    previous non-empty pane. Pane ``p`` emits the windows that contain it
+    but not the previous pane; for those, the sum before the window is
+    ``S`` just before ``p``. The sum up to the window's last pane is an
+    as-of lookup: window rows and pane rows are merged in position order
+    per key and a running maximum of ``S`` (non-decreasing) is read at the
+    window's last pane.
+    """
+    s = panes.panes_per_slide
+    k = panes.panes_per_window
+    by_key = Window.partitionBy(*keys) if keys else Window.partitionBy()
+    ordered = by_key.orderBy("_pane")
+    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = per_pane.select(
+        *keys,
+        "_pane",
+        F.lag("_pane").over(ordered).alias("_prev"),
+        *[F.sum(m).over(upto).alias(f"_S_{m}") for m in measures],
+        *[F.col(m) for m in measures],
+    )
+    prev_window = ((F.col("_prev") - F.pmod(F.col("_prev"), F.lit(s))) / F.lit(s)).cast("long") + 1
+    first = panes.first_window(F.col("_pane"))
+    lo = F.when(F.col("_prev").isNull(), first).otherwise(F.greatest(first, prev_window))
+    windows = cum.select(
+        *keys,
+        F.explode(F.sequence(lo, panes.last_window(F.col("_pane")))).alias("_w"),
+        *[(F.col(f"_S_{m}") - F.col(m)).alias(f"_lo_{m}") for m in measures],
+    )
+    # lookup rows sit at the window's last pane, after that pane's own row
+    lookups = windows.select(
+        *keys,
+        (F.col("_w") * F.lit(s) + F.lit(k - 1)).alias("_pos"),
+        F.lit(1).alias("_kind"),
+        "_w",
+        *[F.col(f"_lo_{m}") for m in measures],
+        *[F.lit(None).cast("long").alias(f"_S_{m}") for m in measures],
+    )
+    pane_rows = cum.select(
+        *keys,
+        F.col("_pane").alias("_pos"),
+        F.lit(0).alias("_kind"),
+        F.lit(None).cast("long").alias("_w"),
+        *[F.lit(None).cast("long").alias(f"_lo_{m}") for m in measures],
+        *[F.col(f"_S_{m}") for m in measures],
+    )
+    merged = pane_rows.unionByName(lookups)
+    running_max = by_key.orderBy("_pos", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    looked_up = merged.select(
+        *keys,
+        "_kind",
+        "_w",
+        *[F.col(f"_lo_{m}") for m in measures],
+        *[F.max(f"_S_{m}").over(running_max).alias(f"_hi_{m}") for m in measures],
+    ).filter(F.col("_kind") == 1)
+    return looked_up.select("_w", *keys, *[(F.col(f"_hi_{m}") - F.col(f"_lo_{m}")).alias(m) for m in measures])
+
+
 def sliding_count(
     df: DataFrame,
     ts: str,
