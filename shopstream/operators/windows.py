@@ -107,9 +107,13 @@ def _windows_by_prefix(per_pane: DataFrame, panes: Panes, keys: list[str], measu
     prev_window = ((F.col("_prev") - F.pmod(F.col("_prev"), F.lit(s))) / F.lit(s)).cast("long") + 1
     first = panes.first_window(F.col("_pane"))
     lo = F.when(F.col("_prev").isNull(), first).otherwise(F.greatest(first, prev_window))
+    hi = panes.last_window(F.col("_pane"))
+    # a pane sharing its slide with the previous pane opens no window; an
+    # empty range must not become a descending sequence
+    new_windows = F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<bigint>"))
     windows = cum.select(
         *keys,
-        F.explode(F.sequence(lo, panes.last_window(F.col("_pane")))).alias("_w"),
+        F.explode(new_windows).alias("_w"),
         *[(F.col(f"_S_{m}") - F.col(m)).alias(f"_lo_{m}") for m in measures],
     )
     # lookup rows sit at the window's last pane, after that pane's own row
