@@ -80,3 +80,16 @@ def start_query(writer, checkpoint: str, available_now: bool = False, processing
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
     return writer
+
+
+def print_results(df: DataFrame, label: str, checkpoint: str | None = None, truncate: bool = False):
+    """Prints results under a label: ``show`` for a table, the console sink
+    for a stream (which returns the running query)."""
+    labelled = df.select(F.lit(label).alias("label"), *df.columns)
+    if not df.isStreaming:
+        labelled.show(truncate=truncate)
+        return None
+    writer = labelled.writeStream.format("console").option("truncate", str(truncate).lower()).outputMode("append")
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.start()
