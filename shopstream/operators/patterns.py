@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions.time import Duration, to_micros
-from shopstream.operators.sequence import previous_rows, running, time_bucket
+from shopstream.operators.sequence import neighbours, running, time_bucket
 
 DEFAULT_BUCKET = "1m"
 
@@ -35,12 +35,7 @@ def with_neighbours(
     ``fields`` for each row, in the key's ``order``. ``bucket_ts`` is a
     timestamp column that does not decrease along ``order``."""
     bk = time_bucket(F.col(bucket_ts), to_micros(bucket))
-    out = df
-    if back:
-        out = previous_rows(out, [key], order, bk, fields, back, "prev")
-    if ahead:
-        out = previous_rows(out, [key], order, bk, fields, ahead, "next", descending=True)
-    return out
+    return neighbours(df, [key], order, bk, fields, back, ahead)
 
 
 def consecutive_pairs(

@@ -10,8 +10,8 @@ through a small per-bucket table:
 
 - ``running``: running sum, min or max (values may be structs, which
   compare field by field, so "latest marked row" is a running max).
-- ``previous_rows``: the fields of the 1..n preceding rows (``lag``), or of
-  the following rows with ``descending=True`` (``lead``).
+- ``neighbours``: the fields of the rows before (``lag``) and after
+  (``lead``) each row; ``previous_rows`` is one direction of it.
 
 The carry table has one row per non-empty (key, bucket); its own window runs
 per key over buckets only. Spark's adaptive execution broadcasts it at run
@@ -71,7 +71,9 @@ def running(
         Window.partitionBy(*keys, "_bk").orderBy(*_order(order, descending)).rowsBetween(Window.unboundedPreceding, frame_end)
     )
     inner = base.withColumn("_within", agg("_v").over(w_in))
-    totals = base.groupBy(*keys, "_bk").agg(agg("_v").alias("_tot"))
+    # grouped on the window's own (key, bucket) partitioning: no new shuffle,
+    # and the source is not read a second time
+    totals = inner.groupBy(*keys, "_bk").agg(agg("_v").alias("_tot"))
     w_b = _by_key(keys).orderBy(F.col("_bk").desc() if descending else F.col("_bk").asc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -98,39 +100,84 @@ def previous_rows(
 ) -> DataFrame:
     """Adds struct columns ``{prefix}1 .. {prefix}n``: the ``fields`` of the
     1st..n-th row before this one in the key's ``order`` (after it when
-    ``descending``), NULL where there is none.
+    ``descending``), NULL where there is none."""
+    if descending:
+        return neighbours(df, keys, order, bucket, fields, back=0, ahead=n, next_prefix=prefix)
+    return neighbours(df, keys, order, bucket, fields, back=n, ahead=0, prev_prefix=prefix)
 
-    Each (key, bucket) is a separate window partition; the last ``n`` rows
-    of every bucket form the carry table that supplies the first rows of
-    the next non-empty bucket.
+
+def neighbours(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    bucket: Column,
+    fields: Sequence[str],
+    back: int = 1,
+    ahead: int = 0,
+    prev_prefix: str = "prev",
+    next_prefix: str = "next",
+) -> DataFrame:
+    """Adds ``{prev_prefix}1..{back}`` and ``{next_prefix}1..{ahead}``:
+    structs of ``fields`` of the rows before and after this one in the
+    key's ``order``, NULL where there is none.
+
+    One window pass per (key, bucket) gives ``lag`` and ``lead`` inside the
+    bucket. The carry table holds each bucket's last ``back`` and first
+    ``ahead`` rows; a window over the key's buckets hands them to the
+    neighbouring non-empty buckets.
     """
     keys = list(keys)
     rec = F.struct(*[F.col(f) for f in fields])
     base = df.withColumn("_bk", bucket)
-    w = Window.partitionBy(*keys, "_bk").orderBy(*_order(order, descending))
-    lagged = base.withColumn("_pos", F.row_number().over(w))
-    for i in range(1, n + 1):
-        lagged = lagged.withColumn(f"_lag{i}", F.lag(rec, i).over(w))
-    # last n rows of each bucket, oldest first
-    w_count = Window.partitionBy(*keys, "_bk")
-    tails = (
-        lagged.withColumn("_cnt", F.count(F.lit(1)).over(w_count))
-        .filter(F.col("_pos") > F.col("_cnt") - n)
+    w = Window.partitionBy(*keys, "_bk").orderBy(*_order(order, False))
+    inner = base.withColumn("_pos", F.row_number().over(w)).withColumn(
+        "_cnt", F.count(F.lit(1)).over(Window.partitionBy(*keys, "_bk")).cast("int")
+    )
+    for i in range(1, back + 1):
+        inner = inner.withColumn(f"_lag{i}", F.lag(rec, i).over(w))
+    for i in range(1, ahead + 1):
+        inner = inner.withColumn(f"_lead{i}", F.lead(rec, i).over(w))
+    # edge rows of each bucket, in order
+    edge = (F.col("_pos") > F.col("_cnt") - back) | (F.col("_pos") <= ahead)
+    edges = (
+        inner.filter(edge)
         .groupBy(*keys, "_bk")
-        .agg(F.array_sort(F.collect_list(F.struct(F.col("_pos").alias("p"), rec.alias("r")))).alias("_tail"))
-        .select(*keys, "_bk", F.transform("_tail", lambda x: x["r"]).alias("_tail"))
+        .agg(
+            F.array_sort(
+                F.collect_list(F.when(F.col("_pos") > F.col("_cnt") - back, F.struct(F.col("_pos").alias("p"), rec.alias("r"))))
+            ).alias("_tail"),
+            F.array_sort(
+                F.collect_list(F.when(F.col("_pos") <= ahead, F.struct(F.col("_pos").alias("p"), rec.alias("r"))))
+            ).alias("_head"),
+        )
     )
-    w_b = _by_key(keys).orderBy(F.col("_bk").desc() if descending else F.col("_bk").asc()).rowsBetween(-n, -1)
-    carry = tails.select(*keys, "_bk", F.flatten(F.collect_list("_tail").over(w_b)).alias("_carry"))
-    joined = _join_carry(lagged, carry, keys)
-    for i in range(1, n + 1):
+    by_bucket = _by_key(keys).orderBy(F.col("_bk").asc())
+    carry_cols = []
+    if back:
+        tails = F.transform("_tail", lambda x: x["r"])
+        carry_cols.append(F.flatten(F.collect_list(tails).over(by_bucket.rowsBetween(-back, -1))).alias("_carry_prev"))
+    if ahead:
+        heads = F.transform("_head", lambda x: x["r"])
+        carry_cols.append(F.flatten(F.collect_list(heads).over(by_bucket.rowsBetween(1, ahead))).alias("_carry_next"))
+    carry = edges.select(*keys, "_bk", *carry_cols)
+    joined = _join_carry(inner, carry, keys)
+    for i in range(1, back + 1):
         joined = joined.withColumn(
-            f"{prefix}{i}",
+            f"{prev_prefix}{i}",
             F.when(F.col("_pos") > i, F.col(f"_lag{i}")).otherwise(
-                F.try_element_at(F.col("_carry"), F.col("_pos") - F.lit(i + 1))
+                F.try_element_at(F.col("_carry_prev"), F.col("_pos") - F.lit(i + 1))
+            ),
+        )
+    for i in range(1, ahead + 1):
+        joined = joined.withColumn(
+            f"{next_prefix}{i}",
+            F.when(F.col("_pos") + i <= F.col("_cnt"), F.col(f"_lead{i}")).otherwise(
+                F.try_element_at(F.col("_carry_next"), F.col("_pos") + F.lit(i) - F.col("_cnt"))
             ),
         )
-    return joined.drop("_bk", "_pos", "_carry", *[f"_lag{i}" for i in range(1, n + 1)])
+    helpers = ["_bk", "_pos", "_cnt", "_carry_prev", "_carry_next"]
+    helpers += [f"_lag{i}" for i in range(1, back + 1)] + [f"_lead{i}" for i in range(1, ahead + 1)]
+    return joined.drop(*[h for h in helpers if h in joined.columns])
 
 
 def time_bucket(ts: Column, width_us: int) -> Column:
