@@ -8,6 +8,7 @@ per micro-batch), in the order a feed would deliver them.
 
 import os
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -25,7 +26,7 @@ def stage(spark, table_path, folder, order, parts, start=0, stop=None, extra=Non
     into ``folder``; only files ``start..stop`` are written."""
     table = pq.read_table(table_path).to_pandas().sort_values(order, kind="stable").reset_index(drop=True)
     if extra is not None:
-        table = __import__("pandas").concat([table, extra], ignore_index=True)
+        table = pd.concat([table, extra], ignore_index=True)
     os.makedirs(folder, exist_ok=True)
     size = -(-len(table) // parts)
     schema = pq.read_schema(table_path)
@@ -80,8 +81,6 @@ def test_routing_equals_batch_typing_and_reruns_add_nothing(spark, small, scratc
 
 
 def test_hot_items_stream_equals_batch_for_ordered_feed(spark, small, scratch_dir):
-    import pandas as pd
-
     src = os.path.join(small, "user_behavior.parquet")
     folder = os.path.join(scratch_dir, "in")
     # a far-future page view closes every real window
@@ -123,8 +122,6 @@ def test_login_pairs_stream_equals_batch_across_restart(spark, data_root, scratc
 
 
 def test_reconcile_stream_equals_batch(spark, small, scratch_dir):
-    import pandas as pd
-
     o_src, r_src = os.path.join(small, "order_events.parquet"), os.path.join(small, "receipts.parquet")
     o_last, r_last = pq.read_table(o_src).to_pandas(), pq.read_table(r_src).to_pandas()
     far = int(max(o_last.ts.max(), r_last.ts.max())) + 86400
@@ -171,3 +168,49 @@ def test_late_path_ranking_equals_batch_for_ordered_log(spark, small, scratch_di
     assert set(w) <= set(g)
     agree = sum(1 for k in w if g[k] == w[k])
     assert agree >= 0.95 * len(w)
+
+
+def test_click_cap_stream_equals_batch_across_restart(spark, data_root, scratch_dir):
+    from shopstream.plans import ads
+    from shopstream.streaming import keyed
+
+    base = os.path.join(data_root, "sf0.01")
+    src = os.path.join(base, "ad_clicks.parquet")
+    last = pq.read_table(src).to_pandas()
+    sentinel = pd.DataFrame([{"seq": -1, "arrival_ts": last.arrival_ts.max(), "user_id": -1, "ad_id": -1,
+                              "province": "x", "city": "x", "ts": int(last.ts.max()) + 3 * 86400}])
+    folder, out, cp = (os.path.join(scratch_dir, p) for p in ("in", "out", "cp"))
+    stage(spark, src, folder, ["ts", "seq"], 4, 0, 2, extra=sentinel)
+    schema = "seq long, arrival_ts timestamp, user_id long, ad_id long, province string, city string, ts long"
+    feed = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(folder)
+    keyed.click_cap_stream(feed, out, cp, available_now=True).awaitTermination()
+    stage(spark, src, folder, ["ts", "seq"], 4, 2, 4, extra=sentinel)
+    feed = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(folder)
+    keyed.click_cap_stream(feed, out, cp, available_now=True).awaitTermination()
+    passed = read_batches(spark, os.path.join(out, "passed")).drop("batch_id").filter("seq >= 0")
+    assert rows(passed) == rows(ads.cap_ad_clicks(spark, base))
+    warnings = read_batches(spark, os.path.join(out, "warnings"))
+    want = ads.ad_click_blacklist(spark, base)
+    if warnings is None:
+        assert want.count() == 0
+    else:
+        assert rows(warnings.drop("batch_id")) == rows(want)
+
+
+def test_order_deadline_stream_equals_batch(spark, small, scratch_dir):
+    from shopstream.streaming import keyed
+
+    src = os.path.join(small, "order_events.parquet")
+    last = pq.read_table(src).to_pandas()
+    sentinel = pd.DataFrame([{"seq": -1, "arrival_ts": last.arrival_ts.max(), "order_id": -1,
+                              "event_type": "create", "tx_id": "", "ts": int(last.ts.max()) + 86400}])
+    folder, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
+    stage(spark, src, folder, ["ts", "seq"], 3, extra=sentinel)
+    feed = streams.read_folder_stream(spark, folder, streams.ORDER_EVENTS_SCHEMA, 1)
+    keyed.order_deadline_stream(feed, out, os.path.join(scratch_dir, "cp"), available_now=True).awaitTermination()
+    got = None
+    for status in ("paid", "timeout"):
+        part = read_batches(spark, os.path.join(out, status))
+        if part is not None:
+            got = part.drop("batch_id") if got is None else got.unionByName(part.drop("batch_id"))
+    assert rows(got) == rows(orders.order_deadline_verdict(spark, small))
