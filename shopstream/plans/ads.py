@@ -63,6 +63,15 @@ def ad_clicks_by_province_uncapped(spark: SparkSession, base_dir: str) -> DataFr
     return _province_counts(click_events(spark, base_dir))
 
 
+def ad_clicks_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Capped clicks per trimmed province and city in every 1h window
+    sliding by 5s; NULL names are their own groups."""
+    clicks = cap_clicks(click_events(spark, base_dir), MAX_CLICKS)
+    clicks = clicks.withColumn("province", code("province")).withColumn("city", code("city"))
+    counts = sliding_count(clicks, "event_ts", ["province", "city"], PROVINCE_WINDOW, PROVINCE_SLIDE, "click_count")
+    return counts.select("window_start", "window_end", "province", "city", "click_count")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _NUMBERED = """
@@ -111,3 +120,12 @@ SELECT make_timestamp(k * 5000000) AS window_start, make_timestamp(k * 5000000 +
        province, count(*) AS click_count
 FROM w GROUP BY k, province
 """
+
+AD_CLICKS_BY_CITY_SQL = f"""
+WITH {_NUMBERED},
+w AS (SELECT trim(province) AS province, trim(city) AS city, unnest(generate_series(ts // 5 - 719, ts // 5)) AS k
+      FROM n WHERE n <= 100)
+SELECT make_timestamp(k * 5000000) AS window_start, make_timestamp(k * 5000000 + 3600000000) AS window_end,
+       province, city, count(*) AS click_count
+FROM w GROUP BY k, province, city
+"""

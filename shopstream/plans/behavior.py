@@ -157,6 +157,28 @@ def behavior_hourly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def item_conversion_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per hour and item: page views, carts, favourites and buys, and buys
+    per page view in that hour (NULL without views). Actions are trimmed,
+    case-sensitive codes; other codes are left out."""
+    events = behavior_events(spark, base_dir).withColumn("behavior", code("behavior"))
+    events = events.filter(F.col("behavior").isin(*ACTIONS))
+
+    def n(action: str):
+        return F.count(F.when(F.col("behavior") == action, F.lit(1)))
+
+    hourly = tumbling_aggregate(
+        events,
+        "event_ts",
+        ["item_id"],
+        HOUR,
+        {"views": n("pv"), "carts": n("cart"), "favs": n("fav"), "buys": n("buy")},
+    )
+    return hourly.withColumn(
+        "buy_per_view", F.when(F.col("views") > 0, F.col("buys") / F.col("views"))
+    )
+
+
 # ---------------------------------------------------------------- watermark audits
 
 
@@ -316,6 +338,22 @@ SELECT make_timestamp(ts // 3600 * 3600 * 1000000) AS window_start,
 FROM b GROUP BY ts // 3600, behavior
 """
 
+ITEM_CONVERSION_HOURLY_SQL = """
+WITH b AS (SELECT trim(behavior) AS behavior, item_id, ts FROM user_behavior
+           WHERE trim(behavior) IN ('pv', 'cart', 'fav', 'buy'))
+SELECT make_timestamp(ts // 3600 * 3600 * 1000000) AS window_start,
+       make_timestamp((ts // 3600 * 3600 + 3600) * 1000000) AS window_end,
+       item_id,
+       count(*) FILTER (WHERE behavior = 'pv') AS views,
+       count(*) FILTER (WHERE behavior = 'cart') AS carts,
+       count(*) FILTER (WHERE behavior = 'fav') AS favs,
+       count(*) FILTER (WHERE behavior = 'buy') AS buys,
+       CASE WHEN count(*) FILTER (WHERE behavior = 'pv') > 0
+            THEN (count(*) FILTER (WHERE behavior = 'buy'))::DOUBLE / count(*) FILTER (WHERE behavior = 'pv') END
+         AS buy_per_view
+FROM b GROUP BY ts // 3600, item_id
+"""
+
 _ARRIVAL_MAX = """
 m AS (SELECT *, max(ts) OVER (ORDER BY arrival_ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
       FROM user_behavior)
