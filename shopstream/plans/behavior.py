@@ -37,7 +37,7 @@ TOP_ITEMS = 3
 HOUR = "1h"
 # Actions counted by the hourly action mix.
 ACTIONS = ("pv", "cart", "fav", "buy")
-# Watermark of the original live jobs: ascending timestamps, 1 ms behind the maximum.
+# Watermark of the live item leaderboard: ascending timestamps, 1 ms behind the maximum.
 ASCENDING_WATERMARK_DELAY_US = 1_000
 
 

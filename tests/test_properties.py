@@ -88,10 +88,10 @@ def test_hot_items_do_not_depend_on_partitioning(spark, data_root, monkeypatch):
     plain = behavior.hot_items(spark, base).collect()
     from shopstream.sources import tables
 
-    original = tables.read_table
+    plain_read = tables.read_table
 
     def shuffled(spark_, base_dir, name):
-        return original(spark_, base_dir, name).repartition(13, F.rand(5))
+        return plain_read(spark_, base_dir, name).repartition(13, F.rand(5))
 
     monkeypatch.setattr(behavior, "read_table", shuffled)
     monkeypatch.setattr(tables, "read_table", shuffled)
