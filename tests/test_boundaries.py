@@ -1,7 +1,8 @@
 """Boundary cases of the operators on small hand-built rows.
 
 Times are seconds from a whole hour (``T0``); ``seq`` follows the order the
-rows are listed in unless a case says otherwise.
+rows are listed in unless a case says otherwise. All rows are made up for
+the tests.
 """
 
 import datetime as dt
