@@ -83,10 +83,11 @@ def failure_bursts(
 
     The failures are cut into runs at every non-failure and at every gap
     over ``within`` (such a gap always passes the open deadline). Each run
-    is then folded in order with ``aggregate`` on the JVM; the event that
-    ends a run, if it is a non-failure, decides whether the run's last
-    burst is discarded. A run only grows while failures keep coming no more
-    than ``within`` apart, so it stays small next to the key's history.
+    is then folded in order with ``aggregate`` on the JVM over its distinct
+    instants and their failure counts (failures at one instant share a
+    burst), so the folded array is bounded by the run's duration, not by
+    how many failures it holds; the event that ends a run, if it is a
+    non-failure, decides whether the run's last burst is discarded.
 
     Returns ``key, first_fail_ts, last_fail_ts, fails``.
     """
@@ -106,9 +107,14 @@ def failure_bursts(
         out="_run",
     ).filter(F.col("_fail"))
     ender = F.when(nxt.isNotNull() & ~nxt["_fail"], nxt["_t"])
-    grouped = runs.groupBy(key, "_run").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("_t").alias("t"), F.col(seq).alias("s")))).alias("_fails"),
-        F.max(ender).alias("_ender"),
+    # failures at one instant always fall in the same burst, so the fold
+    # walks distinct instants with their failure counts
+    per_instant = runs.groupBy(key, "_run", "_t").agg(
+        F.count(F.lit(1)).alias("_n"), F.max(ender).alias("_ender")
+    )
+    grouped = per_instant.groupBy(key, "_run").agg(
+        F.array_sort(F.collect_list(F.struct(F.col("_t").alias("t"), F.col("_n").alias("n")))).alias("_fails"),
+        F.max("_ender").alias("_ender"),
     )
     burst_type = "array<struct<first:bigint,last:bigint,cnt:bigint>>"
     init = F.struct(
@@ -129,14 +135,14 @@ def failure_bursts(
             acc["anchor"].alias("anchor"),
             acc["first"].alias("first"),
             x["t"].alias("last"),
-            (acc["cnt"] + 1).alias("cnt"),
+            (acc["cnt"] + x["n"]).alias("cnt"),
             acc["out"].alias("out"),
         )
         opened = F.struct(
             x["t"].alias("anchor"),
             x["t"].alias("first"),
             x["t"].alias("last"),
-            F.lit(1).cast("long").alias("cnt"),
+            x["n"].alias("cnt"),
             closed.alias("out"),
         )
         return F.when(joins, joined).otherwise(opened)

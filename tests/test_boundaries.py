@@ -192,3 +192,12 @@ def test_lateness_of_a_row_for_a_window_ending_at_600(spark, prior_max, expected
     assert secs(first.window_end) == 600
     assert {"on_time": first.on_time, "late": first.late, "dropped": first.dropped}[expected] == 1
     assert first.on_time + first.late + first.dropped == 1
+
+
+def test_burst_counts_failures_sharing_an_instant(spark):
+    rows = [(1, 1, "fail", at(0)), (2, 1, "fail", at(0)), (3, 1, "fail", at(1)), (4, 1, "fail", at(5))]
+    rows += [(5, 2, "fail", at(0)), (6, 2, "success", at(1)), (7, 2, "fail", at(1)), (8, 2, "fail", at(1))]
+    events = frame(spark, "seq long, user_id long, code string, event_ts timestamp", rows)
+    out = failure_bursts(events, "user_id", "event_ts", "seq", F.col("code") == "fail", "2s", 2).collect()
+    got = sorted((r.user_id, secs(r.first_fail_ts), secs(r.last_fail_ts), r.fails) for r in out)
+    assert got == [(1, 0.0, 1.0, 3), (2, 1.0, 1.0, 2)]
