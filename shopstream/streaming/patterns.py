@@ -5,6 +5,11 @@ was a failure and its event time. ``applyInPandasWithState`` keeps that one
 small row per user in Spark's state store (checkpointed, so a restart
 resumes where it stopped) and hands each micro-batch's events of a user to a
 pandas function in arrival order.
+
+The event-order patterns (two adjacent failures, fail-fail-success) buffer
+each user's events in state until the watermark passes them, then walk them
+in (ts, seq) order after the last released events; state per user is the
+events of one disorder bound plus one or two released events.
 """
 
 from __future__ import annotations
@@ -18,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shopstream.functions.text import code
+from shopstream.functions.time import spark_interval
 from shopstream.sources.tables import with_event_time_seconds
 from shopstream.streaming.store import start_query, write_batch
 
@@ -74,3 +80,139 @@ def login_fail_pairs_stream(
         lambda batch, batch_id: write_batch(batch, results_path, batch_id)
     )
     return start_query(writer, checkpoint, available_now, processing_time).start()
+
+
+# Per user: events not yet behind the watermark, and the last released
+# events (context for patterns that span two releases), as parallel arrays.
+ORDERED_STATE_SCHEMA = (
+    "pend_t array<long>, pend_s array<long>, pend_c array<string>, pend_ip array<string>, "
+    "ctx_t array<long>, ctx_s array<long>, ctx_c array<string>, ctx_ip array<string>"
+)
+MATCH_SCHEMA = "first_seq long, last_seq long, user_id long, first_us long, last_us long, last_ip string"
+
+
+def _ordered_matches(context_size: int, match):
+    """Buffers a user's events until the watermark passes them, then walks
+    them in (ts, seq) order after the kept context; ``match(events, i)``
+    returns a match ending at position ``i`` or None. Events arriving behind
+    what was already released are dropped, as a stream drops late rows."""
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pt, ps, pc, pi, ct, cs, cc, ci = (list(x or []) for x in state.get) if state.exists else ([],) * 8
+        pt, ps, pc, pi, ct, cs, cc, ci = (list(x) for x in (pt, ps, pc, pi, ct, cs, cc, ci))
+        frontier = (ct[-1], cs[-1]) if ct else None
+        if not state.hasTimedOut:
+            for pdf in batches:
+                for t, s, c, ip in zip(pdf["event_us"], pdf["seq"], pdf["code"], pdf["ip"]):
+                    if frontier is None or (int(t), int(s)) > frontier:
+                        pt.append(int(t))
+                        ps.append(int(s))
+                        pc.append(c)
+                        pi.append(ip)
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        order = sorted(range(len(pt)), key=lambda j: (pt[j], ps[j]))
+        ready = [j for j in order if pt[j] < watermark_us]
+        waiting = [j for j in order if pt[j] >= watermark_us]
+        events = [(ct[j], cs[j], cc[j], ci[j]) for j in range(len(ct))]
+        start = len(events)
+        events += [(pt[j], ps[j], pc[j], pi[j]) for j in ready]
+        found = [m for i in range(start, len(events)) if (m := match(events, i)) is not None]
+        keep = events[-context_size:] if context_size else []
+        state.update(
+            (
+                [pt[j] for j in waiting], [ps[j] for j in waiting], [pc[j] for j in waiting], [pi[j] for j in waiting],
+                [e[0] for e in keep], [e[1] for e in keep], [e[2] for e in keep], [e[3] for e in keep],
+            )
+        )
+        if waiting:
+            state.setTimeoutTimestamp(pt[waiting[0]] // 1000 + 1)
+        if found:
+            out = pd.DataFrame(found, columns=["first_seq", "last_seq", "first_us", "last_us", "last_ip"])
+            out.insert(2, "user_id", key[0])
+            yield out[["first_seq", "last_seq", "user_id", "first_us", "last_us", "last_ip"]]
+
+    return step
+
+
+def _consecutive_failures(within_us: int):
+    def match(events, i):
+        if i < 1:
+            return None
+        (t0, s0, c0, _), (t1, s1, c1, ip1) = events[i - 1], events[i]
+        if c0 == "fail" and c1 == "fail" and t1 - t0 < within_us:
+            return (s0, s1, t0, t1, ip1)
+        return None
+
+    return match
+
+
+def _takeover(within_us: int):
+    def match(events, i):
+        if i < 2:
+            return None
+        (t0, s0, c0, _), (_, _, c1, _), (t2, s2, c2, ip2) = events[i - 2], events[i - 1], events[i]
+        if c0 == "fail" and c1 == "fail" and c2 == "success" and t2 - t0 < within_us:
+            return (s0, s2, t0, t2, ip2)
+        return None
+
+    return match
+
+
+def _ordered_pattern_stream(logins, results_path, checkpoint, context_size, match, columns, disorder, available_now, processing_time):
+    events = (
+        with_event_time_seconds(logins)
+        .withWatermark("event_ts", spark_interval(disorder))
+        .select(
+            "seq", "user_id", "ip", "event_ts", code("event_type").alias("code"), F.unix_micros("event_ts").alias("event_us")
+        )
+    )
+    matches = events.groupBy("user_id").applyInPandasWithState(
+        _ordered_matches(context_size, match), MATCH_SCHEMA, ORDERED_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    )
+    shaped = matches.select(
+        *[
+            F.timestamp_micros(F.col(src)).alias(dst) if src.endswith("_us") else F.col(src).alias(dst)
+            for src, dst in columns
+        ]
+    )
+    writer = shaped.writeStream.outputMode("append").foreachBatch(
+        lambda batch, batch_id: write_batch(batch, results_path, batch_id)
+    )
+    return start_query(writer, checkpoint, available_now, processing_time).start()
+
+
+def login_fail_consecutive_stream(
+    logins: DataFrame,
+    results_path: str,
+    checkpoint: str,
+    within_us: int = 2_000_000,
+    disorder: str = "5 seconds",
+    available_now: bool = False,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Two adjacent failures of a user in event-time order, less than
+    ``within_us`` apart, once the watermark (``disorder`` behind the
+    latest event) has passed both."""
+    columns = [("first_seq", "first_seq"), ("last_seq", "last_seq"), ("user_id", "user_id"),
+               ("first_us", "first_fail_ts"), ("last_us", "last_fail_ts")]
+    return _ordered_pattern_stream(
+        logins, results_path, checkpoint, 1, _consecutive_failures(within_us), columns, disorder, available_now, processing_time
+    )
+
+
+def login_takeover_stream(
+    logins: DataFrame,
+    results_path: str,
+    checkpoint: str,
+    within_us: int = 10_000_000,
+    disorder: str = "5 seconds",
+    available_now: bool = False,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """fail, fail, success as adjacent events of a user in event-time order,
+    the success less than ``within_us`` after the first failure."""
+    columns = [("first_seq", "first_seq"), ("last_seq", "success_seq"), ("user_id", "user_id"),
+               ("first_us", "first_fail_ts"), ("last_us", "success_ts"), ("last_ip", "success_ip")]
+    return _ordered_pattern_stream(
+        logins, results_path, checkpoint, 2, _takeover(within_us), columns, disorder, available_now, processing_time
+    )

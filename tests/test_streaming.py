@@ -214,3 +214,24 @@ def test_order_deadline_stream_equals_batch(spark, small, scratch_dir):
         if part is not None:
             got = part.drop("batch_id") if got is None else got.unionByName(part.drop("batch_id"))
     assert rows(got) == rows(orders.order_deadline_verdict(spark, small))
+
+
+@pytest.mark.parametrize("job,query", [("consecutive", "login_fail_consecutive"), ("takeover", "login_takeover_pattern")])
+def test_event_order_login_patterns_stream_equal_batch(spark, data_root, scratch_dir, job, query):
+    base = os.path.join(data_root, "sf0.01")
+    src = os.path.join(base, "logins.parquet")
+    last = pq.read_table(src).to_pandas()
+    # a far-future event moves the watermark past every real event
+    sentinel = pd.DataFrame([{"seq": 10**12, "arrival_ts": last.arrival_ts.max(), "user_id": -1, "ip": None,
+                              "event_type": "success", "ts": int(last.ts.max()) + 86400}])
+    folder, out, cp = (os.path.join(scratch_dir, p) for p in ("in", "out", "cp"))
+    stage(spark, src, folder, ["ts", "seq"], 4, 0, 2)
+    run = patterns.login_fail_consecutive_stream if job == "consecutive" else patterns.login_takeover_stream
+    feed = streams.read_folder_stream(spark, folder, streams.LOGINS_SCHEMA, 1)
+    run(feed, out, cp, available_now=True).awaitTermination()
+    stage(spark, src, folder, ["ts", "seq"], 4, 2, 4, extra=sentinel)
+    feed = streams.read_folder_stream(spark, folder, streams.LOGINS_SCHEMA, 1)
+    run(feed, out, cp, available_now=True).awaitTermination()
+    got = read_batches(spark, out).drop("batch_id")
+    want = getattr(logins, query)(spark, base)
+    assert rows(got, want.columns) == rows(want)
