@@ -9,6 +9,10 @@
   watermark passes create + timeout: 'paid' when a pay lies within the
   timeout of the create on either side, else 'timeout'. State holds the
   earliest create and the order's pay times until the verdict.
+- ``order_timeout_stream``: each create takes the first later pay in
+  event-time order; events wait in state until the watermark passes them
+  (``shopstream.streaming.buffer``), paid and timed-out creates go to
+  separate outputs.
 
 Within a micro-batch a key's rows are taken in (ts, seq) order; across
 micro-batches they are taken as they arrive.
@@ -29,6 +33,7 @@ from shopstream.functions.text import code
 from shopstream.functions.time import Duration, spark_interval, to_micros
 from shopstream.operators.fraud import BLACKLIST_MESSAGE, MAX_CLICKS
 from shopstream.sources.tables import with_event_time_seconds
+from shopstream.streaming import buffer
 from shopstream.streaming.store import start_query, write_batch
 
 CLICK_OUT_SCHEMA = (
@@ -179,3 +184,93 @@ def order_deadline_stream(
 
     writer = verdicts.writeStream.outputMode("append").foreachBatch(split)
     return start_query(writer, checkpoint, available_now, processing_time).start()
+
+
+# Pending events (t, seq, code) and creates still waiting for a pay.
+FOLLOW_STATE_SCHEMA = (
+    "pend_t array<long>, pend_s array<long>, pend_c array<string>, last_t long, last_s long, "
+    "wait_t array<long>, wait_s array<long>"
+)
+FOLLOW_SCHEMA = "create_seq long, order_id long, create_us long, pay_us long, status string"
+
+
+def _create_then_pay(timeout_us: int):
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            pt, ps, pc, last_t, last_s, wt, ws = state.get
+        else:
+            pt, ps, pc, last_t, last_s, wt, ws = [], [], [], None, None, [], []
+        pending = buffer.events_of((pt, ps, pc))
+        waiting_creates = buffer.events_of((wt, ws))
+        frontier = (last_t, last_s) if last_t is not None else None
+        if not state.hasTimedOut:
+            buffer.add_rows(pending, batches, ["code"], frontier)
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        ready, waiting = buffer.release(pending, watermark_us)
+        found = []
+        for t, s, c in ready:
+            last_t, last_s = t, s
+            if c == "create":
+                waiting_creates.append((t, s))
+            elif c == "pay":
+                for ct, cs in waiting_creates:
+                    paid = t - ct < timeout_us
+                    found.append((cs, key[0], ct, t if paid else None, "paid" if paid else "timeout"))
+                waiting_creates = []
+        # a pay not yet released lies at or after the watermark: past the deadline
+        still = []
+        for ct, cs in waiting_creates:
+            if watermark_us >= ct + timeout_us:
+                found.append((cs, key[0], ct, None, "timeout"))
+            else:
+                still.append((ct, cs))
+        pt, ps, pc = buffer.columns_of(waiting, 3)
+        wt, ws = buffer.columns_of(still, 2)
+        state.update((pt, ps, pc, last_t, last_s, wt, ws))
+        timers = ([waiting[0][0]] if waiting else []) + [ct + timeout_us for ct, _ in still]
+        if timers:
+            state.setTimeoutTimestamp(min(timers) // 1000 + 1)
+        if found:
+            yield pd.DataFrame(found, columns=["create_seq", "order_id", "create_us", "pay_us", "status"])
+
+    return step
+
+
+def order_timeout_stream(
+    order_events: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    timeout: Duration = "15m",
+    delay: Duration = "5 seconds",
+    available_now: bool = False,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Each create takes the order's first later pay in event-time order:
+    'paid' when it comes strictly within ``timeout`` (to ``out_dir/paid``),
+    else 'timeout' (to ``out_dir/timeout``), decided as soon as the pay is
+    seen or the watermark passes the deadline."""
+    events = with_event_time_seconds(order_events).withWatermark("event_ts", spark_interval(delay))
+    flagged = events.select(
+        "seq", "order_id", "event_ts", code("event_type").alias("code"), F.unix_micros("event_ts").alias("event_us")
+    ).filter(F.col("code").isin("create", "pay"))
+    matched = flagged.groupBy("order_id").applyInPandasWithState(
+        _create_then_pay(to_micros(timeout)), FOLLOW_SCHEMA, FOLLOW_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    )
+    shaped = matched.select(
+        "create_seq",
+        "order_id",
+        F.timestamp_micros("create_us").alias("create_ts"),
+        F.timestamp_micros("pay_us").alias("pay_ts"),
+        "status",
+    )
+
+    def split(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            for status in ("paid", "timeout"):
+                write_batch(batch.filter(F.col("status") == status), os.path.join(out_dir, status), batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = shaped.writeStream.outputMode("append").foreachBatch(split)
+    return start_query(writer, checkpoint, available_now, processing_time).start()

@@ -25,6 +25,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from shopstream.functions.text import code
 from shopstream.functions.time import spark_interval
 from shopstream.sources.tables import with_event_time_seconds
+from shopstream.streaming import buffer
 from shopstream.streaming.store import start_query, write_batch
 
 ALERT_SCHEMA = "alert_seq long, user_id long, first_fail_ts timestamp, last_fail_ts timestamp"
@@ -216,3 +217,89 @@ def login_takeover_stream(
     return _ordered_pattern_stream(
         logins, results_path, checkpoint, 2, _takeover(within_us), columns, disorder, available_now, processing_time
     )
+
+
+# Pending events (t, seq, code) and the open burst.
+BURST_STATE_SCHEMA = (
+    "pend_t array<long>, pend_s array<long>, pend_c array<string>, last_t long, last_s long, "
+    "open boolean, anchor long, first long, last long, cnt long"
+)
+BURST_SCHEMA = "user_id long, first_us long, last_us long, fails long"
+
+
+def _bursts(within_us: int, min_fails: int):
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            pt, ps, pc, last_t, last_s, is_open, anchor, first, last, cnt = state.get
+        else:
+            pt, ps, pc, last_t, last_s, is_open, anchor, first, last, cnt = [], [], [], None, None, False, 0, 0, 0, 0
+        pending = buffer.events_of((pt, ps, pc))
+        frontier = (last_t, last_s) if last_t is not None else None
+        if not state.hasTimedOut:
+            buffer.add_rows(pending, batches, ["code"], frontier)
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        ready, waiting = buffer.release(pending, watermark_us)
+        found = []
+        for t, s, c in ready:
+            last_t, last_s = t, s
+            if is_open and t <= anchor + within_us:
+                if c == "fail":
+                    last, cnt = t, cnt + 1
+                else:
+                    is_open = False
+                continue
+            if is_open and cnt >= min_fails:
+                found.append((first, last, cnt))
+            is_open = c == "fail"
+            if is_open:
+                anchor, first, last, cnt = t, t, t, 1
+        # no event up to the deadline can still arrive once the watermark passed it
+        if is_open and watermark_us > anchor + within_us:
+            if cnt >= min_fails:
+                found.append((first, last, cnt))
+            is_open = False
+        pt, ps, pc = buffer.columns_of(waiting, 3)
+        state.update((pt, ps, pc, last_t, last_s, is_open, anchor, first, last, cnt))
+        timers = ([waiting[0][0]] if waiting else []) + ([anchor + within_us] if is_open else [])
+        if timers:
+            state.setTimeoutTimestamp(min(timers) // 1000 + 1)
+        if found:
+            out = pd.DataFrame(found, columns=["first_us", "last_us", "fails"])
+            out.insert(0, "user_id", key[0])
+            yield out
+
+    return step
+
+
+def login_fail_bursts_stream(
+    logins: DataFrame,
+    results_path: str,
+    checkpoint: str,
+    within_us: int = 2_000_000,
+    min_fails: int = 2,
+    disorder: str = "5 seconds",
+    available_now: bool = False,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Failure bursts per user: a failure opens a burst with deadline
+    ``within_us`` later, failures up to the deadline join, any other event
+    discards it; it alerts with ``min_fails`` or more failures when the
+    first later event arrives or the watermark passes the deadline."""
+    events = (
+        with_event_time_seconds(logins)
+        .withWatermark("event_ts", spark_interval(disorder))
+        .select("seq", "user_id", "event_ts", code("event_type").alias("code"), F.unix_micros("event_ts").alias("event_us"))
+    )
+    bursts = events.groupBy("user_id").applyInPandasWithState(
+        _bursts(within_us, min_fails), BURST_SCHEMA, BURST_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    )
+    shaped = bursts.select(
+        "user_id",
+        F.timestamp_micros("first_us").alias("first_fail_ts"),
+        F.timestamp_micros("last_us").alias("last_fail_ts"),
+        "fails",
+    )
+    writer = shaped.writeStream.outputMode("append").foreachBatch(
+        lambda batch, batch_id: write_batch(batch, results_path, batch_id)
+    )
+    return start_query(writer, checkpoint, available_now, processing_time).start()

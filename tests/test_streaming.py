@@ -235,3 +235,44 @@ def test_event_order_login_patterns_stream_equal_batch(spark, data_root, scratch
     got = read_batches(spark, out).drop("batch_id")
     want = getattr(logins, query)(spark, base)
     assert rows(got, want.columns) == rows(want)
+
+
+def test_failure_bursts_stream_equals_batch_across_restart(spark, data_root, scratch_dir):
+    base = os.path.join(data_root, "sf0.01")
+    src = os.path.join(base, "logins.parquet")
+    folder, out, cp = (os.path.join(scratch_dir, p) for p in ("in", "out", "cp"))
+    stage(spark, src, folder, ["ts", "seq"], 4, 0, 2)
+    feed = streams.read_folder_stream(spark, folder, streams.LOGINS_SCHEMA, 1)
+    patterns.login_fail_bursts_stream(feed, out, cp, available_now=True).awaitTermination()
+    last = pq.read_table(src).to_pandas()
+    # a far-future event moves the watermark past every open burst
+    sentinel = pd.DataFrame([{"seq": 10**12, "arrival_ts": last.arrival_ts.max(), "user_id": -1, "ip": None,
+                              "event_type": "success", "ts": int(last.ts.max()) + 86400}])
+    stage(spark, src, folder, ["ts", "seq"], 4, 2, 4, extra=sentinel)
+    feed = streams.read_folder_stream(spark, folder, streams.LOGINS_SCHEMA, 1)
+    patterns.login_fail_bursts_stream(feed, out, cp, available_now=True).awaitTermination()
+    got = read_batches(spark, out).drop("batch_id")
+    assert rows(got) == rows(logins.login_fail_bursts(spark, base))
+
+
+def test_order_timeout_stream_equals_batch(spark, data_root, scratch_dir):
+    from shopstream.streaming import keyed
+
+    base = os.path.join(data_root, "sf0.01")
+    src = os.path.join(base, "order_events.parquet")
+    last = pq.read_table(src).to_pandas()
+    sentinel = pd.DataFrame([{"seq": 10**12, "arrival_ts": last.arrival_ts.max(), "order_id": -1,
+                              "event_type": "pay", "tx_id": "", "ts": int(last.ts.max()) + 86400}])
+    folder, out, cp = (os.path.join(scratch_dir, p) for p in ("in", "out", "cp"))
+    stage(spark, src, folder, ["ts", "seq"], 4, 0, 2)
+    feed = streams.read_folder_stream(spark, folder, streams.ORDER_EVENTS_SCHEMA, 1)
+    keyed.order_timeout_stream(feed, out, cp, available_now=True).awaitTermination()
+    stage(spark, src, folder, ["ts", "seq"], 4, 2, 4, extra=sentinel)
+    feed = streams.read_folder_stream(spark, folder, streams.ORDER_EVENTS_SCHEMA, 1)
+    keyed.order_timeout_stream(feed, out, cp, available_now=True).awaitTermination()
+    got = None
+    for status in ("paid", "timeout"):
+        part = read_batches(spark, os.path.join(out, status))
+        if part is not None:
+            got = part.drop("batch_id") if got is None else got.unionByName(part.drop("batch_id"))
+    assert rows(got) == rows(orders.order_timeout_pattern(spark, base))
