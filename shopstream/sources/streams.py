@@ -52,6 +52,23 @@ ORDER_EVENTS_SCHEMA = _schema(
     ("tx_id", StringType()),
     ("ts", LongType()),
 )
+MARKETING_SCHEMA = _schema(
+    ("seq", LongType()),
+    ("arrival_ts", TimestampType()),
+    ("user_id", StringType()),
+    ("behavior", StringType()),
+    ("channel", StringType()),
+    ("ts_ms", LongType()),
+)
+AD_CLICKS_SCHEMA = _schema(
+    ("seq", LongType()),
+    ("arrival_ts", TimestampType()),
+    ("user_id", LongType()),
+    ("ad_id", LongType()),
+    ("province", StringType()),
+    ("city", StringType()),
+    ("ts", LongType()),
+)
 RECEIPTS_SCHEMA = _schema(
     ("seq", LongType()),
     ("arrival_ts", TimestampType()),

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shopstream.functions.text import code
 from shopstream.functions.time import Duration, spark_interval, to_micros
 from shopstream.operators.ranking import top_n
 from shopstream.sources.access_log import requests
@@ -182,3 +183,50 @@ def latest_ranking(spark: SparkSession, ranking_path: str) -> DataFrame:
     rows = read_batches(spark, ranking_path)
     newest = rows.groupBy("window_start").agg(F.max("batch_id").alias("batch_id"))
     return rows.join(newest, ["window_start", "batch_id"]).drop("batch_id")
+
+
+def windowed_counts_stream(
+    events: DataFrame,
+    keys: list[str],
+    size: Duration,
+    slide: Duration,
+    count_name: str,
+    results_path: str,
+    checkpoint: str,
+    watermark: str = ASCENDING,
+    available_now: bool = False,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Counts per sliding window and key of a stream with ``event_ts``,
+    one row per window and key once the watermark passed the window's end,
+    appended by the exactly-once file sink. State holds only open windows."""
+    timed = events.withWatermark("event_ts", watermark)
+    counts = timed.groupBy(_windowed(timed, size, slide).alias("w"), *keys).agg(F.count(F.lit(1)).alias(count_name))
+    out = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys, count_name)
+    writer = out.writeStream.format("parquet").outputMode("append")
+    return start_query(writer, checkpoint, available_now, processing_time).start(results_path)
+
+
+def marketing_by_channel_stream(
+    marketing: DataFrame, results_path: str, checkpoint: str, watermark: str = ASCENDING, **trigger
+) -> StreamingQuery:
+    """Promotion events per channel and action, 1 h windows sliding by 10 s,
+    uninstalls left out."""
+    events = marketing.withColumn("event_ts", F.timestamp_millis("ts_ms"))
+    events = events.withColumn("behavior", code("behavior")).withColumn("channel", code("channel"))
+    events = events.filter(F.col("behavior") != F.lit("UNINSTALL"))
+    return windowed_counts_stream(
+        events, ["channel", "behavior"], "1h", "10s", "event_count", results_path, checkpoint, watermark, **trigger
+    )
+
+
+def province_clicks_stream(
+    passed_clicks: DataFrame, results_path: str, checkpoint: str, watermark: str = ASCENDING, **trigger
+) -> StreamingQuery:
+    """Clicks per trimmed province, 1 h windows sliding by 5 s, over the
+    passed-click table that ``click_cap_stream`` writes (a separate query:
+    a windowed aggregate cannot follow keyed state in one query)."""
+    events = with_event_time_seconds(passed_clicks).withColumn("province", code("province"))
+    return windowed_counts_stream(
+        events, ["province"], "1h", "5s", "click_count", results_path, checkpoint, watermark, **trigger
+    )

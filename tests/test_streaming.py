@@ -276,3 +276,38 @@ def test_order_timeout_stream_equals_batch(spark, data_root, scratch_dir):
         if part is not None:
             got = part.drop("batch_id") if got is None else got.unionByName(part.drop("batch_id"))
     assert rows(got) == rows(orders.order_timeout_pattern(spark, base))
+
+
+def test_marketing_window_stream_equals_batch(spark, small, scratch_dir):
+    from shopstream.plans import marketing
+
+    src = os.path.join(small, "marketing_events.parquet")
+    last = pq.read_table(src).to_pandas()
+    sentinel = pd.DataFrame([{"seq": -1, "arrival_ts": last.arrival_ts.max(), "user_id": "~end",
+                              "behavior": "CLICK", "channel": "~end", "ts_ms": int(last.ts_ms.max()) + 86_400_000}])
+    folder, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
+    stage(spark, src, folder, ["ts_ms", "seq"], 3, extra=sentinel)
+    feed = streams.read_folder_stream(spark, folder, streams.MARKETING_SCHEMA, 1)
+    windows.marketing_by_channel_stream(feed, out, os.path.join(scratch_dir, "cp"), available_now=True).awaitTermination()
+    got = spark.read.parquet(out).filter(F.col("channel").isNull() | (F.col("channel") != "~end"))
+    assert rows(got) == rows(marketing.marketing_by_channel(spark, small))
+
+
+def test_capped_province_windows_chain_two_streams(spark, small, scratch_dir):
+    from shopstream.plans import ads
+    from shopstream.streaming import keyed
+
+    src = os.path.join(small, "ad_clicks.parquet")
+    last = pq.read_table(src).to_pandas()
+    sentinel = pd.DataFrame([{"seq": -1, "arrival_ts": last.arrival_ts.max(), "user_id": -1, "ad_id": -1,
+                              "province": "~end", "city": "x", "ts": int(last.ts.max()) + 3 * 86400}])
+    folder, capped = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "capped")
+    stage(spark, src, folder, ["ts", "seq"], 2, extra=sentinel)
+    feed = streams.read_folder_stream(spark, folder, streams.AD_CLICKS_SCHEMA, 1)
+    keyed.click_cap_stream(feed, capped, os.path.join(scratch_dir, "cp1"), available_now=True).awaitTermination()
+    passed_schema = "seq long, user_id long, ad_id long, province string, city string, ts long, batch_id long"
+    passed = spark.readStream.schema(passed_schema).parquet(os.path.join(capped, "passed"))
+    out = os.path.join(scratch_dir, "provinces")
+    windows.province_clicks_stream(passed, out, os.path.join(scratch_dir, "cp2"), available_now=True).awaitTermination()
+    got = spark.read.parquet(out).filter(F.col("province").isNull() | (F.col("province") != "~end"))
+    assert rows(got) == rows(ads.ad_clicks_by_province(spark, small))
