@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions.time import Duration
@@ -35,18 +36,9 @@ def windowed_top_n(
     return ranked.select("window_start", "window_end", *group, "rank", key, count_name)
 
 
-def report_line(template: str, key: str, count_name: str):
-    """``NO.<rank>: <label>=<key> count=<count>`` as a column, from a
-    template with ``{rank}``, ``{key}`` and ``{count}`` holes."""
-    parts = template.replace("{rank}", "\x00r\x00").replace("{key}", "\x00k\x00").replace("{count}", "\x00c\x00")
-    cols = []
-    for piece in parts.split("\x00"):
-        if piece == "r":
-            cols.append(F.col("rank").cast("string"))
-        elif piece == "k":
-            cols.append(F.col(key).cast("string"))
-        elif piece == "c":
-            cols.append(F.col(count_name).cast("string"))
-        elif piece:
-            cols.append(F.lit(piece))
-    return F.concat(*cols)
+def report_line(template: str, key: str, count_name: str) -> Column:
+    """One report line as a column, from a template with ``{rank}``,
+    ``{key}`` and ``{count}`` holes filled from the ranked row."""
+    holes = {"{rank}": F.col("rank"), "{key}": F.col(key), "{count}": F.col(count_name)}
+    parts = [p for p in re.split(r"(\{rank\}|\{key\}|\{count\})", template) if p]
+    return F.concat(*[holes[p].cast("string") if p in holes else F.lit(p) for p in parts])

@@ -37,6 +37,8 @@ TOP_ITEMS = 3
 HOUR = "1h"
 # Actions counted by the hourly action mix.
 ACTIONS = ("pv", "cart", "fav", "buy")
+# Line per rank in the text leaderboard of items.
+ITEM_REPORT_LINE = "NO.{rank}: item_id={key} count={count}"
 # Watermark of the live item leaderboard: ascending timestamps, 1 ms behind the maximum.
 ASCENDING_WATERMARK_DELAY_US = 1_000
 
@@ -83,7 +85,7 @@ def hot_items_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
 def hot_items_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """One text leaderboard per window, as the live job prints it."""
     ranked = hot_items(spark, base_dir)
-    line = report_line("NO.{rank}: item_id={key} count={count}", "item_id", "view_count")
+    line = report_line(ITEM_REPORT_LINE, "item_id", "view_count")
     return leaderboard_report(ranked, "window_end", "rank", line)
 
 

@@ -26,6 +26,8 @@ TOP_URLS = 5
 # window still accepts.
 LOG_DISORDER_US = 1_000_000
 ALLOWED_LATENESS = "60s"
+# Line per rank in the text leaderboard of paths.
+URL_REPORT_LINE = "NO.{rank}: url={key} count={count}"
 
 
 def _requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,7 +60,7 @@ def hot_referers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hot_urls_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """One text leaderboard of paths per window."""
-    line = report_line("NO.{rank}: url={key} count={count}", "path", "request_count")
+    line = report_line(URL_REPORT_LINE, "path", "request_count")
     return leaderboard_report(hot_urls(spark, base_dir), "window_end", "rank", line)
 
 

@@ -83,11 +83,29 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     return lines.select("seq", "source", "line", *cols, good.alias("is_good"))
 
 
-def typed_feed(landing: DataFrame, source: str) -> DataFrame:
-    """Good lines of ``source`` as typed rows: ``seq``, the layout's fields,
-    ``event_ts``. Redelivered lines stay separate rows."""
+def typed_feed(landing: DataFrame, source: str, on_error: str = "drop") -> DataFrame:
+    """Lines of ``source`` as typed rows: ``seq``, the layout's fields,
+    ``event_ts``. Redelivered lines stay separate rows.
+
+    ``on_error`` says what happens to bad lines: ``drop`` leaves them out
+    (``quarantine`` collects them), ``keep`` keeps them, with the fields that
+    did parse, plus ``is_good`` and the raw ``line``; ``fail`` stops the job
+    at the first bad line with an error naming its ``seq``.
+    """
     layout = LAYOUTS[source]
     parsed = parse_lines(landing.filter(F.col("source") == F.lit(source)), layout)
+    if on_error == "keep":
+        return parsed.select(*layout.columns, "is_good", "line")
+    if on_error == "fail":
+        checked = parsed.withColumn(
+            "is_good",
+            F.when(F.col("is_good"), F.lit(True)).otherwise(
+                F.raise_error(F.concat(F.lit(f"bad {source} line, seq "), F.col("seq").cast("string")))
+            ),
+        )
+        return checked.filter("is_good").select(*layout.columns)
+    if on_error != "drop":
+        raise ValueError(f"on_error must be 'fail', 'drop' or 'keep', not {on_error!r}")
     return parsed.filter("is_good").select(*layout.columns)
 
 

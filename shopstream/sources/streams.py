@@ -78,6 +78,17 @@ RECEIPTS_SCHEMA = _schema(
 )
 
 
+def read_lines(spark: SparkSession, path: str, streaming: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw text lines of a file or folder (one ``value`` row per line), as
+    a table or, with ``streaming``, as a stream of new files."""
+    if not streaming:
+        return spark.read.text(path)
+    reader = spark.readStream.option("latestFirst", "false")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.text(path)
+
+
 def read_folder_stream(
     spark: SparkSession, folder: str, schema: StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:

@@ -62,3 +62,28 @@ def test_log_lines_parse_afternoon_hours_and_zones(spark):
     assert out[2].is_good and out[2].bytes is None
     assert not out[3].is_good and not out[4].is_good
     assert parse_access_log(df).filter(F.col("is_good")).count() == 2
+
+
+def test_bad_line_policy(spark):
+    import pytest
+
+    lines = _landing(spark, [("login", "1, 192.0.2.9 ,fail,1772409600"), ("login", "oops,,fail,1772409600")])
+    assert [r.seq for r in typed_feed(lines, "login").collect()] == [0]
+    kept = sorted((r.seq, r.is_good, r.line) for r in typed_feed(lines, "login", on_error="keep").collect())
+    assert kept == [(0, True, "1, 192.0.2.9 ,fail,1772409600"), (1, False, "oops,,fail,1772409600")]
+    with pytest.raises(Exception, match="bad login line, seq 1"):
+        typed_feed(lines, "login", on_error="fail").collect()
+
+
+def test_text_lines_read_as_table_and_stream(spark, scratch_dir):
+    import os
+
+    from shopstream.sources.streams import read_lines
+
+    folder = os.path.join(scratch_dir, "lines")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-0.txt"), "w") as f:
+        f.write("1,2,3,pv,1772409600\n  4,5,6,buy,1772409601\n")
+    assert [r.value for r in read_lines(spark, folder).collect()] == ["1,2,3,pv,1772409600", "  4,5,6,buy,1772409601"]
+    stream = read_lines(spark, folder, streaming=True)
+    assert stream.isStreaming and stream.columns == ["value"]
