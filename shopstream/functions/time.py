@@ -54,12 +54,10 @@ def spark_interval(d: Duration) -> str:
     return f"{to_micros(d) // 1000} milliseconds" if to_micros(d) % 1000 == 0 else f"{to_micros(d)} microseconds"
 
 
-def from_epoch_seconds(c: Column | str) -> Column:
-    return F.timestamp_seconds(F.col(c) if isinstance(c, str) else c)
-
-
-def from_epoch_millis(c: Column | str) -> Column:
-    return F.timestamp_millis(F.col(c) if isinstance(c, str) else c)
+def floor_div(a: Column, b: int) -> Column:
+    """Exact floor of ``a / b`` for a BIGINT ``a`` and a positive constant
+    ``b`` (also below zero), in integer arithmetic."""
+    return F.call_function("div", a - F.pmod(a, F.lit(b)), F.lit(b))
 
 
 def micros(c: Column | str) -> Column:
@@ -67,23 +65,6 @@ def micros(c: Column | str) -> Column:
     return F.unix_micros(F.col(c) if isinstance(c, str) else c)
 
 
-def floor_div(a: Column, b: int) -> Column:
-    """Exact floor division of a BIGINT by a positive constant (also for
-    negative values, unlike Spark's truncating ``div``)."""
-    return ((a - F.pmod(a, F.lit(b))) / F.lit(b)).cast("long")
-
-
-def micros_to_ts(c: Column) -> Column:
-    return F.timestamp_micros(c)
-
-
-def tumbling_start(ts: Column, size: Duration) -> Column:
-    """Start of the epoch-aligned tumbling window holding ``ts``."""
-    size_us = to_micros(size)
-    us = micros(ts)
-    return F.timestamp_micros(us - F.pmod(us, F.lit(size_us)))
-
-
 class Panes:
     """Sliding-window geometry expressed as panes.
 
@@ -109,25 +90,22 @@ class Panes:
     def pane_of(self, ts: Column) -> Column:
         """Pane index of an event time."""
         us = micros(ts)
-        return ((us - F.pmod(us, F.lit(self.pane_us))) / F.lit(self.pane_us)).cast("long")
+        return floor_div(us, self.pane_us)
 
     def first_window(self, pane: Column) -> Column:
         """Index (start / slide) of the earliest window that contains the pane."""
         k, s = self.panes_per_window, self.panes_per_slide
         # ceil((pane + 1 - k) / s) with exact integer arithmetic
         num = pane + F.lit(1 - k) + F.lit(s - 1)
-        return ((num - F.pmod(num, F.lit(s))) / F.lit(s)).cast("long")
+        return floor_div(num, s)
 
     def last_window(self, pane: Column) -> Column:
         """Index of the latest window that contains the pane."""
         s = self.panes_per_slide
-        return ((pane - F.pmod(pane, F.lit(s))) / F.lit(s)).cast("long")
+        return floor_div(pane, s)
 
     def window_start(self, index: Column) -> Column:
         return F.timestamp_micros(index * F.lit(self.slide_us))
 
     def window_end(self, index: Column) -> Column:
         return F.timestamp_micros(index * F.lit(self.slide_us) + F.lit(self.size_us))
-
-    def window_end_micros(self, index: Column) -> Column:
-        return index * F.lit(self.slide_us) + F.lit(self.size_us)

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions.time import Duration, Panes, to_micros
+from shopstream.functions.time import Duration, Panes, floor_div, to_micros
 from shopstream.operators.sequence import running, time_bucket
 
 
@@ -46,10 +46,6 @@ def with_arrival_max(
     )
 
 
-def _floor_div(a: Column, b: int) -> Column:
-    return ((a - F.pmod(a, F.lit(b))) / F.lit(b)).cast("long")
-
-
 def windows_behind(panes: Panes, pane: Column, limit_us: Column) -> Column:
     """Index of the last window (by start / slide) whose end is at or
     before ``limit_us``, clamped to the windows holding ``pane``: one less
@@ -57,7 +53,7 @@ def windows_behind(panes: Panes, pane: Column, limit_us: Column) -> Column:
     NULL)."""
     lo = panes.first_window(pane)
     hi = panes.last_window(pane)
-    cut = _floor_div(limit_us - F.lit(panes.size_us), panes.slide_us)
+    cut = floor_div(limit_us - F.lit(panes.size_us), panes.slide_us)
     return F.when(limit_us.isNull(), lo - 1).otherwise(F.greatest(F.least(cut, hi), lo - 1))
 
 

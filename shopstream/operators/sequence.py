@@ -26,6 +26,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstream.functions.time import floor_div
+
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
@@ -183,4 +185,4 @@ def neighbours(
 def time_bucket(ts: Column, width_us: int) -> Column:
     """Bucket index of a timestamp: epoch microseconds floored to ``width_us``."""
     us = F.unix_micros(ts)
-    return ((us - F.pmod(us, F.lit(width_us))) / F.lit(width_us)).cast("long")
+    return floor_div(us, width_us)

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstream.functions.time import Duration, Panes, micros, to_micros
+from shopstream.functions.time import Duration, Panes, floor_div, micros, to_micros
 
 
 # Above this many windows per row, sliding measures are computed from prefix
@@ -104,7 +104,7 @@ def _windows_by_prefix(per_pane: DataFrame, panes: Panes, keys: list[str], measu
         *[F.sum(m).over(upto).alias(f"_S_{m}") for m in measures],
         *[F.col(m) for m in measures],
     )
-    prev_window = ((F.col("_prev") - F.pmod(F.col("_prev"), F.lit(s))) / F.lit(s)).cast("long") + 1
+    prev_window = floor_div(F.col("_prev"), s) + 1
     first = panes.first_window(F.col("_pane"))
     lo = F.when(F.col("_prev").isNull(), first).otherwise(F.greatest(first, prev_window))
     hi = panes.last_window(F.col("_pane"))

@@ -5,7 +5,6 @@ sliding by five seconds (720 windows per click, counted by panes)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopstream.functions.text import code
 from shopstream.operators.fraud import (

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions.text import code
-from shopstream.functions.time import Panes
+from shopstream.functions.time import Panes, floor_div
 from shopstream.operators.distinct import (
     running_unique_visitors as running_uv,
     unique_visitors,
@@ -213,7 +213,7 @@ def late_behavior_rows(spark: SparkSession, base_dir: str) -> DataFrame:
             "seq",
             "item_id",
             "event_ts",
-            ((lag_us - F.pmod(lag_us, F.lit(1_000_000))) / F.lit(1_000_000)).cast("long").alias("lag_seconds"),
+            floor_div(lag_us, 1_000_000).alias("lag_seconds"),
             lost.alias("lost_windows"),
         )
         .filter(F.col("lost_windows") > 0)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions.text import code, strip
+from shopstream.functions.time import floor_div
 from shopstream.operators.orders import deadline_verdicts, followed_by, pay_status
 from shopstream.operators.reconcile import earliest_per_id, interval_join, payments, reconcile
 from shopstream.operators.windows import tumbling_aggregate
@@ -139,7 +140,7 @@ def order_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
         "tx_id",
         "receipt_ts",
         stage.alias("stage"),
-        ((delay_us - F.pmod(delay_us, F.lit(1_000_000))) / F.lit(1_000_000)).cast("long").alias("pay_delay_seconds"),
+        floor_div(delay_us, 1_000_000).alias("pay_delay_seconds"),
     )
 
 

@@ -68,7 +68,3 @@ def route_lines(
     quarantine under ``out_dir``."""
     writer = lines.writeStream.foreachBatch(lambda df, _batch_id: route_batch(df, out_dir))
     return start_query(writer, checkpoint, available_now, processing_time).start()
-
-
-def typed_table_names() -> list[str]:
-    return [*TYPED_TABLES.values(), QUARANTINE]

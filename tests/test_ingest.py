@@ -87,3 +87,10 @@ def test_text_lines_read_as_table_and_stream(spark, scratch_dir):
     assert [r.value for r in read_lines(spark, folder).collect()] == ["1,2,3,pv,1772409600", "  4,5,6,buy,1772409601"]
     stream = read_lines(spark, folder, streaming=True)
     assert stream.isStreaming and stream.columns == ["value"]
+
+
+def test_unparsable_log_lines_are_quarantined_with_raw_text(spark):
+    from shopstream.sources.access_log import quarantined_lines
+
+    df = spark.createDataFrame([(1, "garbage line"), (2, "")], "seq long, line string")
+    assert sorted(tuple(r) for r in quarantined_lines(df).collect()) == [(1, "garbage line"), (2, "")]

@@ -311,3 +311,22 @@ def test_capped_province_windows_chain_two_streams(spark, small, scratch_dir):
     windows.province_clicks_stream(passed, out, os.path.join(scratch_dir, "cp2"), available_now=True).awaitTermination()
     got = spark.read.parquet(out).filter(F.col("province").isNull() | (F.col("province") != "~end"))
     assert rows(got) == rows(ads.ad_clicks_by_province(spark, small))
+
+
+def test_hourly_page_view_stream_equals_batch(spark, small, scratch_dir):
+    src = os.path.join(small, "user_behavior.parquet")
+    last = pq.read_table(src).to_pandas()
+    sentinel = pd.DataFrame([{"seq": -1, "arrival_ts": last.arrival_ts.max(), "user_id": 0, "item_id": 0,
+                              "category_id": 0, "behavior": "pv", "ts": int(last.ts.max()) + 86400}])
+    folder, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
+    stage(spark, src, folder, ["ts", "seq"], 3, extra=sentinel)
+    feed = streams.read_folder_stream(spark, folder, streams.BEHAVIOR_SCHEMA, 1)
+    windows.page_views_hourly_stream(feed, out, os.path.join(scratch_dir, "cp"), available_now=True).awaitTermination()
+    assert rows(spark.read.parquet(out)) == rows(behavior.page_views_hourly(spark, small))
+
+
+def test_results_print_under_a_label(spark, capsys):
+    from shopstream.streaming.store import print_results
+
+    print_results(spark.createDataFrame([(1, "a")], "n long, k string"), "hot items")
+    assert "hot items" in capsys.readouterr().out
