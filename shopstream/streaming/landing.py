@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shopstream.sources.access_log import parse_access_log
 from shopstream.sources.landing import typed_feed, with_validity
 from shopstream.streaming.store import merge_by_key, start_query
 
@@ -68,3 +69,29 @@ def route_lines(
     quarantine under ``out_dir``."""
     writer = lines.writeStream.foreachBatch(lambda df, _batch_id: route_batch(df, out_dir))
     return start_query(writer, checkpoint, available_now, processing_time).start()
+
+
+def access_log_batch(batch: DataFrame, out_dir: str) -> None:
+    """Writes one micro-batch of web-log lines: parsed requests to
+    ``requests`` and unparsable lines (seq and raw text) to ``quarantine``,
+    each merged by ``seq``."""
+    parsed = parse_access_log(batch).persist()
+    try:
+        good = parsed.filter("is_good").select("seq", "ip", "event_ts", "path", "bytes", "referer")
+        merge_by_key(good, os.path.join(out_dir, "requests"), "seq")
+        merge_by_key(parsed.filter(~F.col("is_good")).select("seq", "line"), os.path.join(out_dir, QUARANTINE), "seq")
+    finally:
+        parsed.unpersist()
+
+
+def ingest_access_log_stream(
+    lines: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    available_now: bool = False,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Parses a stream of web-log lines into a typed request table and a
+    quarantine under ``out_dir``; bad lines never fail the job."""
+    writer = lines.writeStream.foreachBatch(lambda df, _batch_id: access_log_batch(df, out_dir))
+    return start_query(writer, checkpoint, available_now, processing_time).start()

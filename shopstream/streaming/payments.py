@@ -77,3 +77,38 @@ def reconcile_stream(
 
     writer = out.writeStream.outputMode("append").foreachBatch(split)
     return start_query(writer, checkpoint, available_now, processing_time).start()
+
+
+def interval_join_stream(
+    order_events: DataFrame,
+    receipts: DataFrame,
+    results_path: str,
+    checkpoint: str,
+    tolerance: Duration = "5s",
+    delay: Duration = "5s",
+    available_now: bool = False,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Every pay-receipt pair with the same transaction id within
+    ``tolerance`` (both bounds inclusive), from two streams; each side's
+    rows are kept until the other side's watermark passes the range."""
+    wm = spark_interval(delay)
+    tol_s = to_micros(tolerance) // 1_000_000
+    pays = (
+        payments(with_event_time_seconds(order_events))
+        .withWatermark("event_ts", wm)
+        .select(F.col("seq").alias("pay_seq"), "order_id", "tx_id", F.col("event_ts").alias("pay_ts"))
+    )
+    recs = (
+        with_event_time_seconds(receipts)
+        .withWatermark("event_ts", wm)
+        .select(F.col("seq").alias("receipt_seq"), F.col("tx_id").alias("_rtx"), "pay_channel", F.col("event_ts").alias("receipt_ts"))
+    )
+    cond = F.expr(
+        f"tx_id = _rtx AND receipt_ts BETWEEN pay_ts - INTERVAL {tol_s} SECONDS AND pay_ts + INTERVAL {tol_s} SECONDS"
+    )
+    pairs = pays.join(recs, cond, "inner").select(
+        "pay_seq", "receipt_seq", "order_id", "tx_id", "pay_ts", "pay_channel", "receipt_ts"
+    )
+    writer = pairs.writeStream.format("parquet").outputMode("append")
+    return start_query(writer, checkpoint, available_now, processing_time).start(results_path)

@@ -230,3 +230,22 @@ def province_clicks_stream(
     return windowed_counts_stream(
         events, ["province"], "1h", "5s", "click_count", results_path, checkpoint, watermark, **trigger
     )
+
+
+def unique_visitors_hourly_stream(
+    behavior: DataFrame,
+    results_path: str,
+    checkpoint: str,
+    watermark: str = ASCENDING,
+    available_now: bool = False,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Exact distinct page-view users per hour, one row per hour once it
+    closed. (hour, user) pairs are de-duplicated in state kept until the
+    watermark passes the hour, then counted."""
+    views = page_views(with_event_time_seconds(behavior)).withColumn("hour", F.date_trunc("hour", "event_ts"))
+    firsts = views.withWatermark("hour", watermark).dropDuplicates(["hour", "user_id"])
+    hourly = firsts.groupBy(F.window("hour", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("uv"))
+    out = hourly.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "uv")
+    writer = out.writeStream.format("parquet").outputMode("append")
+    return start_query(writer, checkpoint, available_now, processing_time).start(results_path)

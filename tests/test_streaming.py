@@ -330,3 +330,43 @@ def test_results_print_under_a_label(spark, capsys):
 
     print_results(spark.createDataFrame([(1, "a")], "n long, k string"), "hot items")
     assert "hot items" in capsys.readouterr().out
+
+
+def test_interval_join_stream_equals_batch(spark, small, scratch_dir):
+    o_src, r_src = os.path.join(small, "order_events.parquet"), os.path.join(small, "receipts.parquet")
+    o_dir, r_dir, out = (os.path.join(scratch_dir, p) for p in ("orders", "receipts", "out"))
+    stage(spark, o_src, o_dir, ["ts", "seq"], 1)
+    stage(spark, r_src, r_dir, ["ts", "seq"], 1)
+    payments.interval_join_stream(
+        streams.read_folder_stream(spark, o_dir, streams.ORDER_EVENTS_SCHEMA),
+        streams.read_folder_stream(spark, r_dir, streams.RECEIPTS_SCHEMA),
+        out,
+        os.path.join(scratch_dir, "cp"),
+        available_now=True,
+    ).awaitTermination()
+    assert rows(spark.read.parquet(out)) == rows(orders.tx_interval_join(spark, small))
+
+
+def test_unique_visitors_stream_equals_batch(spark, small, scratch_dir):
+    src = os.path.join(small, "user_behavior.parquet")
+    last = pq.read_table(src).to_pandas()
+    sentinel = pd.DataFrame([{"seq": -1, "arrival_ts": last.arrival_ts.max(), "user_id": 0, "item_id": 0,
+                              "category_id": 0, "behavior": "pv", "ts": int(last.ts.max()) + 86400}])
+    folder, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
+    stage(spark, src, folder, ["ts", "seq"], 3, extra=sentinel)
+    feed = streams.read_folder_stream(spark, folder, streams.BEHAVIOR_SCHEMA, 1)
+    windows.unique_visitors_hourly_stream(feed, out, os.path.join(scratch_dir, "cp"), available_now=True).awaitTermination()
+    assert rows(spark.read.parquet(out)) == rows(behavior.unique_visitors_hourly(spark, small))
+
+
+def test_access_log_ingest_stream_equals_batch(spark, small, scratch_dir):
+    src = os.path.join(small, "access_log.parquet")
+    folder, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
+    stage(spark, src, folder, ["arrival_ts", "seq"], 3)
+    for run in ("cp1", "cp2"):  # a re-run from a fresh checkpoint adds nothing
+        feed = streams.read_folder_stream(spark, folder, streams.ACCESS_LOG_SCHEMA, 1)
+        landing_jobs.ingest_access_log_stream(feed, out, os.path.join(scratch_dir, run), available_now=True).awaitTermination()
+    assert rows(spark.read.parquet(os.path.join(out, "requests"))) == rows(web.ingest_access_log(spark, small))
+    quarantined = spark.read.parquet(os.path.join(out, "quarantine"))
+    total = spark.read.parquet(src).count()
+    assert quarantined.count() + web.ingest_access_log(spark, small).count() == total
