@@ -303,3 +303,72 @@ def login_fail_bursts_stream(
         lambda batch, batch_id: write_batch(batch, results_path, batch_id)
     )
     return start_query(writer, checkpoint, available_now, processing_time).start()
+
+
+# Pending events (t, seq, code, user) of an address and its last released event.
+BY_IP_STATE_SCHEMA = (
+    "pend_t array<long>, pend_s array<long>, pend_c array<string>, pend_u array<long>, "
+    "prev_t array<long>, prev_s array<long>, prev_c array<string>, prev_u array<long>"
+)
+BY_IP_SCHEMA = "first_seq long, last_seq long, ip string, first_us long, last_us long, users int"
+
+
+def _pairs_by_address(within_us: int):
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        cols = state.get if state.exists else ([],) * 8
+        pending, previous = buffer.events_of(cols[:4]), buffer.events_of(cols[4:])
+        frontier = (previous[-1][0], previous[-1][1]) if previous else None
+        if not state.hasTimedOut:
+            buffer.add_rows(pending, batches, ["code", "user_id"], frontier)
+        ready, waiting = buffer.release(pending, state.getCurrentWatermarkMs() * 1000)
+        found = []
+        for event in ready:
+            if previous:
+                t0, s0, c0, u0 = previous[-1]
+                t1, s1, c1, u1 = event
+                if c0 == "fail" and c1 == "fail" and t1 - t0 < within_us:
+                    found.append((s0, s1, key[0], t0, t1, 1 if u0 == u1 else 2))
+            previous = [event]
+        state.update((*buffer.columns_of(waiting, 4), *buffer.columns_of(previous, 4)))
+        if waiting:
+            state.setTimeoutTimestamp(waiting[0][0] // 1000 + 1)
+        if found:
+            yield pd.DataFrame(found, columns=["first_seq", "last_seq", "ip", "first_us", "last_us", "users"])
+
+    return step
+
+
+def login_fail_consecutive_by_ip_stream(
+    logins: DataFrame,
+    results_path: str,
+    checkpoint: str,
+    within_us: int = 2_000_000,
+    disorder: str = "5 seconds",
+    available_now: bool = False,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Two adjacent failures from one source address (trimmed, NULL left
+    out) in event-time order, less than ``within_us`` apart; ``users`` is 1
+    when both hit the same account, else 2."""
+    events = (
+        with_event_time_seconds(logins)
+        .withWatermark("event_ts", spark_interval(disorder))
+        .withColumn("ip", code("ip"))
+        .filter(F.col("ip").isNotNull())
+        .select("seq", "user_id", "ip", "event_ts", code("event_type").alias("code"), F.unix_micros("event_ts").alias("event_us"))
+    )
+    pairs = events.groupBy("ip").applyInPandasWithState(
+        _pairs_by_address(within_us), BY_IP_SCHEMA, BY_IP_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    )
+    shaped = pairs.select(
+        "first_seq",
+        "last_seq",
+        "ip",
+        F.timestamp_micros("first_us").alias("first_fail_ts"),
+        F.timestamp_micros("last_us").alias("last_fail_ts"),
+        "users",
+    )
+    writer = shaped.writeStream.outputMode("append").foreachBatch(
+        lambda batch, batch_id: write_batch(batch, results_path, batch_id)
+    )
+    return start_query(writer, checkpoint, available_now, processing_time).start()

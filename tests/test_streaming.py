@@ -370,3 +370,18 @@ def test_access_log_ingest_stream_equals_batch(spark, small, scratch_dir):
     quarantined = spark.read.parquet(os.path.join(out, "quarantine"))
     total = spark.read.parquet(src).count()
     assert quarantined.count() + web.ingest_access_log(spark, small).count() == total
+
+
+def test_by_address_pattern_stream_equals_batch(spark, data_root, scratch_dir):
+    base = os.path.join(data_root, "sf0.01")
+    src = os.path.join(base, "logins.parquet")
+    last = pq.read_table(src).to_pandas()
+    # a far-future event moves the watermark past every real event
+    sentinel = pd.DataFrame([{"seq": 10**12, "arrival_ts": last.arrival_ts.max(), "user_id": -1, "ip": "~end",
+                              "event_type": "success", "ts": int(last.ts.max()) + 86400}])
+    folder, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
+    stage(spark, src, folder, ["ts", "seq"], 3, extra=sentinel)
+    feed = streams.read_folder_stream(spark, folder, streams.LOGINS_SCHEMA, 1)
+    patterns.login_fail_consecutive_by_ip_stream(feed, out, os.path.join(scratch_dir, "cp"), available_now=True).awaitTermination()
+    got = read_batches(spark, out).drop("batch_id")
+    assert rows(got) == rows(logins.login_fail_consecutive_by_ip(spark, base))
