@@ -7,6 +7,7 @@ operations, whatever the number or length of the runs.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -85,6 +86,14 @@ def chunks(bounds: np.ndarray, most: int = CHUNK_BYTES):
         first = last
 
 
+def slices(batch: pa.RecordBatch, column: str, most: int = 4 * CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about ``most`` bytes of text each, so that the arrays
+    made from them stay small however long the texts are."""
+    _, bounds = text_data(batch.column(column))
+    for first, last in chunks(bounds, most):
+        yield batch.slice(first, last - first)
+
+
 def words_of(column: pa.Array, in_word: np.ndarray, fold: np.ndarray | None = None) -> Words:
     """Words of a string column: the longest runs of bytes that ``in_word`` marks,
     compared after ``fold``. Words never reach from one text into the next."""

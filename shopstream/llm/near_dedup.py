@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstream.llm.components import connected_components
-from shopstream.llm.hashing import LOWER, WORD_BYTES, mix, window_hashes, words_of
+from shopstream.llm.hashing import LOWER, WORD_BYTES, mix, slices, window_hashes, words_of
 from shopstream.llm.tables import keep, read
 
 SHINGLE = 5  # words
@@ -62,7 +62,7 @@ def sketch_texts(df: DataFrame, key: str, text: str) -> DataFrame:
     """Key, content (two hashes of the text) and sketches of each row."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "text")):
             words = words_of(batch.column("text"), WORD_BYTES, LOWER)
             sketches = [order_sketches(words.hashes[a:b]) for a, b in zip(words.bounds, words.bounds[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(sketches, pa.list_(pa.int64()))], ["key", "h1", "h2", "sketches"])
@@ -146,7 +146,7 @@ def verified(pairs: DataFrame, df: DataFrame, key: str, text: str) -> DataFrame:
     side = lambda name: df.select(F.col(key).cast("long").alias(name), F.col(text).alias(f"{name}_text"))
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "a_text")):
             a, b = (words_of(batch.column(c), WORD_BYTES, LOWER) for c in ("a_text", "b_text"))
             chosen = [similar(a.hashes[a.bounds[i] : a.bounds[i + 1]], b.hashes[b.bounds[i] : b.bounds[i + 1]]) for i in range(batch.num_rows)]
             yield batch.select(["a", "b"]).filter(pa.array(chosen, pa.bool_()))

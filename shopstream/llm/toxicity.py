@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopstream.llm.hashing import LOWER, WORD_BYTES, words_of
+from shopstream.llm.hashing import LOWER, WORD_BYTES, slices, words_of
 from shopstream.llm.language import held_out
 from shopstream.llm.tables import read, small_side
 
@@ -58,7 +58,7 @@ def count_pairs(labelled: DataFrame, text: str, toxic: str) -> DataFrame:
     """How often each pair of words stands in texts of either class."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "text")):
             _, pairs, bounds = numbered_words(batch.column("text"))
             label = np.repeat(batch.column("toxic").to_numpy(), np.diff(bounds))
             both, times = np.unique(pairs << 1 | label, return_counts=True)
@@ -161,7 +161,7 @@ def with_ratios(df: DataFrame, model: ToxicityModel, text: str) -> DataFrame:
     shared = df.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, text)):
             ratios = pa.array(passage_ratios(batch.column(text), shared.value))
             yield pa.RecordBatch.from_arrays([*batch.columns, ratios], [*batch.schema.names, "toxic_ratio"])
 
