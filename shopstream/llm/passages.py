@@ -7,12 +7,14 @@ these hits, windows of 50 words are compared, and where they repeat an earlier
 document they grow together into the longest repeated passages, which are cut.
 
 A window is looked up by its hash. Hashes travel packed: each task sends one row
-for each range of hashes, which costs a few bytes a word.
+for each range of hashes, and gets back one for each part of the documents, which
+costs a few bytes a word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +26,9 @@ from shopstream.llm.tables import read
 
 BLOCK = 25
 PASSAGE = 2 * BLOCK
-RANGE_BYTES = 16 << 20  # of text whose hashes fall into one range
+PART_BYTES = 16 << 20  # of text whose hashes fall into one range, or whose rows are read together
 PACKED = "range int, hashes binary, docs binary, counts binary, blocks binary"
-FOUND = "doc long, found binary"
+FOUND = "part int, docs binary, counts binary, hashes binary"
 
 
 def windows_of(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -46,39 +48,49 @@ def packed(hashes: np.ndarray, docs: np.ndarray, blocks: np.ndarray, n_ranges: i
     rows = []
     for part in np.split(order, cuts) if len(order) else ():
         own = docs[part]
-        first = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
-        counts = np.diff(np.append(first, len(own))).astype(np.uint32)
+        first, counts = runs(own)
         values = (hashes[part] >> np.uint64(64 - 8 * np.dtype(kind).itemsize)).astype(kind)
-        rows.append((int(ranges[part[0]]), values.tobytes(), own[first].tobytes(), counts.tobytes(), np.packbits(blocks[part]).tobytes()))
+        rows.append((int(ranges[part[0]]), values.tobytes(), own[first].tobytes(), counts.astype(np.uint32).tobytes(), np.packbits(blocks[part]).tobytes()))
     columns = list(zip(*rows)) or [()] * 5
     return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])], ["range", "hashes", "docs", "counts", "blocks"])
 
 
-def lookup(sent: DataFrame, kind: type, choose: Callable) -> DataFrame:
-    """The windows that ``choose`` picks, as (doc, list of packed hashes).
+def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal values begins, and its length."""
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.zeros(0, int)
+    return first, np.diff(np.append(first, len(values)))
+
+
+def lookup(sent: DataFrame, kind: type, choose: Callable, n_parts: int) -> DataFrame:
+    """The windows that ``choose`` picks: packed hashes by document, for each part
+    of the documents.
 
     ``choose`` gets, by window in order of their hashes: the document, whether it
     is a block, and where each group of equal hashes begins.
     """
 
     def find(rows: pa.Table) -> pa.Table:
-        read_all = lambda name, dtype: [np.frombuffer(x, dtype) for x in rows.column(name).to_pylist()]
-        hashes = read_all("hashes", kind)
-        docs = np.concatenate([np.repeat(d, n) for d, n in zip(read_all("docs", np.int64), read_all("counts", np.uint32))])
-        blocks = np.concatenate([np.unpackbits(b, count=len(h)) for b, h in zip(read_all("blocks", np.uint8), hashes)])
+        column = lambda name, dtype: [np.frombuffer(x, dtype) for x in rows.column(name).to_pylist()]
+        hashes = column("hashes", kind)
+        docs = np.concatenate([np.repeat(d, n) for d, n in zip(column("docs", np.int64), column("counts", np.uint32))])
+        blocks = np.concatenate([np.unpackbits(b, count=len(h)) for b, h in zip(column("blocks", np.uint8), hashes)])
         hashes = np.concatenate(hashes)
         order = hashes.argsort(kind="stable")
         hashes, docs = hashes[order], docs[order]
-        groups = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
-        chosen = choose(docs, blocks[order], groups)
+        chosen = choose(docs, blocks[order], runs(hashes)[0])
         hashes, docs = hashes[chosen], docs[chosen]
-        order = docs.argsort(kind="stable")
-        hashes, docs = hashes[order], docs[order]
-        first = np.flatnonzero(np.append(True, docs[1:] != docs[:-1])) if len(docs) else np.zeros(0, int)
-        found = [np.unique(x).tobytes() for x in np.split(hashes, first[1:])] if len(docs) else []
-        return pa.table([pa.array(docs[first], pa.int64()), pa.array(found, pa.binary())], ["doc", "found"])
+        parts = docs % n_parts
+        order = np.lexsort((docs, parts))
+        hashes, docs, parts = hashes[order], docs[order], parts[order]
+        found = []
+        for begin, length in zip(*runs(parts)):
+            own = slice(begin, begin + length)
+            first, counts = runs(docs[own])
+            found.append((int(parts[begin]), docs[own][first].tobytes(), counts.astype(np.uint32).tobytes(), hashes[own].tobytes()))
+        columns = list(zip(*found)) or [()] * 4
+        return pa.table([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])], ["part", "docs", "counts", "hashes"])
 
-    return sent.groupBy("range").applyInArrow(find, FOUND).groupBy("doc").agg(F.collect_list("found").alias("found"))
+    return sent.groupBy("range").applyInArrow(find, FOUND)
 
 
 def repeated_blocks(docs: np.ndarray, blocks: np.ndarray, groups: np.ndarray) -> np.ndarray:
@@ -97,18 +109,32 @@ def later_windows(docs: np.ndarray, _: np.ndarray, groups: np.ndarray) -> np.nda
     return docs > np.repeat(np.minimum.reduceat(docs, groups), np.diff(np.append(groups, len(docs))))
 
 
-def is_found(values: np.ndarray, owner: np.ndarray, found: pa.Array, kind: type) -> np.ndarray:
+def found_by_text(found: pa.Table, docs: list[int | None], kind: type) -> list[np.ndarray | None]:
+    """The packed hashes that were found for each document."""
+    by_doc: dict[int, list[np.ndarray]] = {}
+    for row in found.to_pylist():
+        ends = np.cumsum(np.frombuffer(row["counts"], np.uint32))[:-1]
+        for doc, own in zip(np.frombuffer(row["docs"], np.int64).tolist(), np.split(np.frombuffer(row["hashes"], kind), ends)):
+            by_doc.setdefault(doc, []).append(own)
+    return [np.concatenate(by_doc[doc]) if doc in by_doc else None for doc in docs]
+
+
+def is_found(values: np.ndarray, owner: np.ndarray, found: list[np.ndarray | None], kind: type) -> np.ndarray:
     """Whether each window's hash is among those found for its text."""
     result = np.zeros(len(values), bool)
     bounds = np.searchsorted(owner, np.arange(len(found) + 1))
     values = (values >> np.uint64(64 - 8 * np.dtype(kind).itemsize)).astype(kind)
-    for i, lists in enumerate(found.to_pylist()):
-        if lists:
-            own = slice(bounds[i], bounds[i + 1])
-            result[own] = np.isin(values[own], np.frombuffer(b"".join(lists), kind))
+    for i, own in enumerate(found):
+        if own is not None:
+            result[bounds[i] : bounds[i + 1]] = np.isin(values[bounds[i] : bounds[i + 1]], own)
     return result
 
 
+def text_parts(texts: pa.Table) -> Iterator[pa.RecordBatch]:
+    for batch in texts.combine_chunks().to_batches():
+        yield from slices(batch, "text")
+
+
 def cut_passages(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Key, ``n_words``, ``n_removed`` and ``kept_text`` of each row of ``df``.
 
@@ -119,46 +145,58 @@ def cut_passages(df: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     rows that repeat a key cut each other's text in no case. An empty table
     gives an empty result.
     """
-    documents = df.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     size = df.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    n_ranges = size // RANGE_BYTES + 1
+    n_parts = size // PART_BYTES | 1
+    doc, content = F.col(key).cast("long"), F.col(text)
+    part = F.pmod(F.coalesce(doc, F.xxhash64(content)), F.lit(n_parts)).cast("int")
+    documents = df.select(doc.alias("doc"), content.alias("text"), part.alias("part"))
 
     def send_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole, "text")):
+        for batch in (some for whole in batches for some in slices(whole, "text")):
             words = words_of(batch.column("text"), SOLID_BYTES)
             hashes, owner, starts = windows_of(words, BLOCK)
-            yield packed(hashes, batch.column("doc").to_numpy()[owner], (starts - words.bounds[owner]) % BLOCK == 0, n_ranges, np.uint32)
+            yield packed(hashes, batch.column("doc").to_numpy()[owner], (starts - words.bounds[owner]) % BLOCK == 0, n_parts, np.uint32)
 
-    def send_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole.filter(whole.column("found").is_valid()), "text")):
+    def send_passages(texts: pa.Table, anchors: pa.Table) -> pa.Table:
+        sent = []
+        texts = texts.filter(texts.column("doc").is_valid())
+        for batch in text_parts(texts) if len(anchors) else ():
+            found = found_by_text(anchors, batch.column("doc").to_pylist(), np.uint32)
             words = words_of(batch.column("text"), SOLID_BYTES)
             hashes, owner, starts = windows_of(words, BLOCK)
             hits = np.zeros(len(words.hashes) + 1, np.int64)
-            hits[starts[is_found(hashes, owner, batch.column("found"), np.uint32)] + 1] = 1
+            hits[starts[is_found(hashes, owner, found, np.uint32)] + 1] = 1
             hits = np.cumsum(hits)
             hashes, owner, starts = windows_of(words, PASSAGE)
             near = hits[starts + PASSAGE - BLOCK + 1] > hits[starts]
-            yield packed(hashes[near], batch.column("doc").to_numpy()[owner[near]], np.zeros(near.sum(), bool), n_ranges, np.uint64)
+            sent.append(packed(hashes[near], batch.column("doc").to_numpy()[owner[near]], np.zeros(near.sum(), bool), n_parts, np.uint64))
+        return pa.Table.from_batches(sent or [packed(*np.zeros((3, 0), np.uint64), n_parts, np.uint64)])
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole, "text")):
+    def cut(texts: pa.Table, repeats: pa.Table) -> pa.Table:
+        rows = []
+        for batch in text_parts(texts):
+            found = found_by_text(repeats, batch.column("doc").to_pylist(), np.uint64)
             words = words_of(batch.column("text"), SOLID_BYTES)
             hashes, owner, starts = windows_of(words, PASSAGE)
-            gone = starts[is_found(hashes, owner, batch.column("found"), np.uint64)]
+            gone = starts[is_found(hashes, owner, found, np.uint64)]
             change = np.bincount(gone, minlength=len(words.hashes) + 1) - np.bincount(gone + PASSAGE, minlength=len(words.hashes) + 1)
             keeps = np.cumsum(change)[: len(words.hashes)] == 0
             removed = np.concatenate([[0], np.cumsum(~keeps)])[words.bounds]
-            texts = []
+            kept = []
             for i, value in enumerate(batch.column("text")):
                 own = (value.as_py() or "").encode().split()
-                texts.append(b" ".join(w for w, k in zip(own, keeps[words.bounds[i] : words.bounds[i + 1]]) if k).decode())
+                kept.append(b" ".join(compress(own, keeps[words.bounds[i] : words.bounds[i + 1]])).decode())
             counts = (pa.array(np.diff(x), pa.int64()) for x in (words.bounds, removed))
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), *counts, pa.array(texts, pa.string())], ["doc", "n_words", "n_removed", "kept_text"])
-
-    anchors = lookup(documents.filter("doc is not null").mapInArrow(send_blocks, PACKED), np.uint32, repeated_blocks)
-    # Both joins have the same left side, whose texts are shuffled once.
-    passages = lookup(documents.join(anchors, "doc", "left").mapInArrow(send_passages, PACKED), np.uint64, later_windows)
-    result = documents.join(passages, "doc", "left").mapInArrow(cut, "doc long, n_words long, n_removed long, kept_text string")
+            rows.append(pa.RecordBatch.from_arrays([batch.column("doc"), *counts, pa.array(kept, pa.string())], ["doc", "n_words", "n_removed", "kept_text"]))
+        return pa.Table.from_batches(rows)
+
+    # Both times the texts meet what was found for them, they are dealt alike, so
+    # they are shuffled once.
+    texts = documents.groupBy("part")
+    anchors = lookup(documents.filter("doc is not null").mapInArrow(send_blocks, PACKED), np.uint32, repeated_blocks, n_parts)
+    passages = texts.cogroup(anchors.groupBy("part")).applyInArrow(send_passages, PACKED)
+    repeats = lookup(passages, np.uint64, later_windows, n_parts)
+    result = texts.cogroup(repeats.groupBy("part")).applyInArrow(cut, "doc long, n_words long, n_removed long, kept_text string")
     return result.withColumnRenamed("doc", key)
 
 
