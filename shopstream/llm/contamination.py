@@ -92,7 +92,8 @@ def find_phrases(
         .groupBy("key")
         .agg(F.count_distinct("item").cast("long").alias("near_items"))
     )
-    candidates = keep(exact.join(near, "key", "full_outer"))
+    both = exact.withColumn("near_items", F.lit(None).cast("long")).unionByName(near.withColumn("found", F.lit(None).cast(exact.schema["found"].dataType)))
+    candidates = keep(both.groupBy("key").agg(F.first("found", ignorenulls=True).alias("found"), F.max("near_items").alias("near_items")))
 
     def begins(found: Column) -> Column:
         """Where phrases of the item do occur, counted from the item's first word."""
@@ -107,7 +108,7 @@ def find_phrases(
         lambda h: F.size(h["at"]) > 0,
     )
     covered = lambda h: F.flatten(F.transform(h["at"], lambda at: F.sequence(h["begin"] + at, h["begin"] + at + h["span"] - 1)))
-    judged = documents.join(small_side(candidates.withColumnRenamed("key", "_key"), 20 * candidates.count()), F.col(key) == F.col("_key"), "left")
+    judged = documents.join(small_side(candidates.withColumnRenamed("key", "_key"), 20 * candidates.count()), F.col(key).eqNullSafe(F.col("_key")), "left")
     columns = [judged[c] for c in documents.columns]
     return (
         judged.select(*columns, "near_items", "found", words(F.col(text)).alias("_words"))
