@@ -60,6 +60,18 @@ def floor_div(a: Column, b: int) -> Column:
     return F.call_function("div", a - F.pmod(a, F.lit(b)), F.lit(b))
 
 
+def utc_day(ts: Column) -> Column:
+    """Calendar day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(floor_div(F.unix_micros(ts), 86_400_000_000).cast("int"))
+
+
+def utc_text(ts: Column) -> Column:
+    """A timestamp as ``yyyy-MM-dd HH:mm:ss`` in UTC, whatever the session's zone."""
+    second = F.pmod(floor_div(F.unix_micros(ts), 1_000_000), F.lit(86_400))
+    clock = (floor_div(second, 3600), F.pmod(floor_div(second, 60), F.lit(60)), F.pmod(second, F.lit(60)))
+    return F.concat_ws(" ", utc_day(ts).cast("string"), F.concat_ws(":", *(F.lpad(x.cast("string"), 2, "0") for x in clock)))
+
+
 def micros(c: Column | str) -> Column:
     """Timestamp as epoch microseconds."""
     return F.unix_micros(F.col(c) if isinstance(c, str) else c)

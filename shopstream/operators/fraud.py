@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstream.functions.time import utc_day
+
 MAX_CLICKS = 100
 # Text of the blacklist warning.
 BLACKLIST_MESSAGE = "Click over 100 time today."
@@ -19,7 +21,7 @@ BLACKLIST_MESSAGE = "Click over 100 time today."
 
 def with_click_day(clicks: DataFrame, ts: str = "event_ts") -> DataFrame:
     """Adds ``day``: the UTC calendar day of the click."""
-    return clicks.withColumn("day", F.to_date(F.col(ts)))
+    return clicks.withColumn("day", utc_day(F.col(ts)))
 
 
 def _numbered(clicks: DataFrame, max_clicks: int, ts: str, seq: str) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstream.functions.time import utc_text
+
 
 def top_n(
     df: DataFrame,
@@ -34,7 +36,7 @@ def leaderboard_report(
     header: str = "window_end: ",
 ) -> DataFrame:
     """One text report per window: a header line with the window end as
-    ``yyyy-MM-dd HH:mm:ss`` (session zone, UTC), then ``line`` for each
+    ``yyyy-MM-dd HH:mm:ss`` (UTC), then ``line`` for each
     rank in rank order, joined by single newlines.
 
     Input holds at most n rows per window, so gathering a window's lines
@@ -45,7 +47,7 @@ def leaderboard_report(
     )
     text = F.concat(
         F.lit(header),
-        F.date_format(F.col(window_end), "yyyy-MM-dd HH:mm:ss"),
+        utc_text(F.col(window_end)),
         F.lit("\n"),
         F.array_join(F.transform(F.col("_lines"), lambda x: x["t"]), "\n"),
     )

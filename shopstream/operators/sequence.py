@@ -14,7 +14,8 @@ through a small per-bucket table:
   (``lead``) each row; ``previous_rows`` is one direction of it.
 
 The carry table has one row per non-empty (key, bucket); its own window runs
-per key over buckets only. Spark's adaptive execution broadcasts it at run
+per key over buckets only. Keys must not be NULL, so that plain equality joins
+the carry table on the partitioning that the rows already have. Adaptive execution broadcasts it at run
 time when it is small and sort-merge joins it otherwise.
 """
 
@@ -42,7 +43,7 @@ def _by_key(keys: Sequence[str]) -> Window:
 def _join_carry(df: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
     on = ["_bk", *keys]
     renamed = carry.select(*[F.col(c).alias(f"_c_{c}") for c in on], *[c for c in carry.columns if c not in on])
-    cond = reduce(lambda a, b: a & b, [df[c].eqNullSafe(renamed[f"_c_{c}"]) for c in on])
+    cond = reduce(lambda a, b: a & b, [df[c] == renamed[f"_c_{c}"] for c in on])
     joined = df.join(renamed, cond, "left")
     return joined.drop(*[f"_c_{c}" for c in on])
 

@@ -36,7 +36,8 @@ def sliding_aggregate(
     sliding window and key.
 
     Returns ``window_start, window_end, *keys, count_name, *sums``; windows
-    a key has no rows in are absent. Both measures are additive, so rows are
+    a key has no rows in are absent. NULL values add nothing, and a window with
+    only NULL values has a NULL sum. Both measures are additive, so rows are
     first reduced to one row per key and pane (map-side partial
     aggregation). Then either
 
@@ -55,14 +56,19 @@ def sliding_aggregate(
     panes = Panes(size, slide)
     keys = list(keys)
     sums = dict(sums or {})
+    filled = {n: f"_filled_{n}" for n in sums}
     per_pane = (
         df.select(*keys, panes.pane_of(F.col(ts)).alias("_pane"), *[e.alias(n) for n, e in sums.items()])
         .groupBy(*keys, "_pane")
-        .agg(F.count(F.lit(1)).alias(count_name), *[F.sum(n).alias(n) for n in sums])
+        .agg(
+            F.count(F.lit(1)).alias(count_name),
+            *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in sums],
+            *[F.count(n).alias(f) for n, f in filled.items()],
+        )
     )
     if strategy == "auto":
         strategy = "prefix" if panes.windows_per_row >= PREFIX_STRATEGY_MIN_WINDOWS else "copy"
-    measures = [count_name, *sums.keys()]
+    measures = [count_name, *sums.keys(), *filled.values()]
     if strategy == "prefix":
         summed = _windows_by_prefix(per_pane, panes, keys, measures)
     else:
@@ -77,7 +83,7 @@ def sliding_aggregate(
         panes.window_end(F.col("_w")).alias("window_end"),
         *keys,
         F.col(count_name).cast("long").alias(count_name),
-        *sums.keys(),
+        *[F.when(F.col(f) > 0, F.col(n)).alias(n) for n, f in filled.items()],
     )
 
 
@@ -89,8 +95,7 @@ def _windows_by_prefix(per_pane: DataFrame, panes: Panes, keys: list[str], measu
     but not the previous pane; for those, the sum before the window is
     ``S`` just before ``p``. The sum up to the window's last pane is an
     as-of lookup: window rows and pane rows are merged in position order
-    per key and a running maximum of ``S`` (non-decreasing) is read at the
-    window's last pane.
+    per key and the last ``S`` so far is read at the window's last pane.
     """
     s = panes.panes_per_slide
     k = panes.panes_per_window
@@ -134,13 +139,13 @@ def _windows_by_prefix(per_pane: DataFrame, panes: Panes, keys: list[str], measu
         *[F.col(f"_S_{m}") for m in measures],
     )
     merged = pane_rows.unionByName(lookups)
-    running_max = by_key.orderBy("_pos", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = by_key.orderBy("_pos", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     looked_up = merged.select(
         *keys,
         "_kind",
         "_w",
         *[F.col(f"_lo_{m}") for m in measures],
-        *[F.max(f"_S_{m}").over(running_max).alias(f"_hi_{m}") for m in measures],
+        *[F.last(f"_S_{m}", ignorenulls=True).over(so_far).alias(f"_hi_{m}") for m in measures],
     ).filter(F.col("_kind") == 1)
     return looked_up.select("_w", *keys, *[(F.col(f"_hi_{m}") - F.col(f"_lo_{m}")).alias(m) for m in measures])
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions.text import code, strip
-from shopstream.functions.time import floor_div
+from shopstream.functions.time import floor_div, utc_day
 from shopstream.operators.orders import deadline_verdicts, followed_by, pay_status
 from shopstream.operators.reconcile import earliest_per_id, interval_join, payments, reconcile
 from shopstream.operators.windows import tumbling_aggregate
@@ -97,7 +97,7 @@ def receipt_match_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per receipt day and trimmed channel: kept receipts, matched and
     unmatched."""
     rec = tx_reconcile(spark, base_dir).filter(F.col("status") != "unmatched_pay")
-    rec = rec.withColumn("day", F.to_date("receipt_ts")).withColumn("pay_channel", strip("pay_channel"))
+    rec = rec.withColumn("day", utc_day(F.col("receipt_ts"))).withColumn("pay_channel", strip("pay_channel"))
     daily = rec.groupBy("day", "pay_channel").agg(
         F.count(F.lit(1)).alias("receipts"),
         F.count(F.when(F.col("status") == "matched", F.lit(1))).alias("matched"),
@@ -124,7 +124,14 @@ def order_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
     first_receipt = earliest_per_id(receipt_events(spark, base_dir), []).select(
         F.col("tx_id").alias("_rtx"), F.col("event_ts").alias("receipt_ts")
     )
-    joined = per_order.join(first_receipt, per_order["tx_id"] == first_receipt["_rtx"], "left")
+    # Orders without a transaction id match nothing; kept out of the join, they
+    # don't all meet in one task.
+    joined = (
+        per_order.filter(F.col("tx_id").isNotNull())
+        .join(first_receipt, F.col("tx_id") == F.col("_rtx"), "left")
+        .drop("_rtx")
+        .unionByName(per_order.filter(F.col("tx_id").isNull()), allowMissingColumns=True)
+    )
     settled = F.abs(F.unix_micros("receipt_ts") - F.unix_micros("pay_ts")) <= F.lit(5_000_000)
     stage = (
         F.when(F.col("create_ts").isNull(), F.lit("orphan_pay"))

@@ -6,8 +6,6 @@ bounds and UTC days are computed in that zone.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import SparkSession
 
 # Settings the library relies on: UTC session zone, adaptive execution
@@ -44,19 +42,10 @@ def build_session(
     return spark
 
 
-def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
-    """Shared folder for checkpoints and lineage-cutting tables.
-
-    Reads ``spark.checkpoint.dir`` from the session (the cluster names a
-    shared folder there). A fallback is only used when the setting is
-    absent (for example in a local test session); it then becomes the
-    context's checkpoint folder so every job of the session agrees on it.
-    """
-    current = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if current:
-        return current
-    if fallback is None:
-        raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
-    os.makedirs(fallback, exist_ok=True)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+def checkpoint_root(spark: SparkSession) -> str:
+    """Shared folder for checkpoints and lineage-cutting tables, which the
+    cluster names in ``spark.checkpoint.dir``."""
+    folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not folder:
+        raise ValueError("spark.checkpoint.dir is not set")
+    return folder

@@ -69,8 +69,9 @@ def _typed_columns(fields: Column, layout: Layout) -> tuple[list[Column], Column
             checks.append(value.isNotNull())
         cols.append(value.alias(name))
     ts = strict_integer(field(fields, len(layout.fields)), "bigint")
-    checks.append(ts.isNotNull() & (F.abs(ts) <= F.lit(MAX_EPOCH_SECONDS)))
-    event_ts = F.when(F.abs(ts) <= F.lit(MAX_EPOCH_SECONDS), F.timestamp_seconds(ts))
+    in_range = ts.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
+    checks.append(in_range)
+    event_ts = F.when(in_range, F.timestamp_seconds(ts))
     cols.append(event_ts.alias("event_ts"))
     good = reduce(lambda a, b: a & b, checks)
     return cols, F.coalesce(good, F.lit(False))

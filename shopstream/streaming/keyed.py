@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shopstream.functions.text import code
-from shopstream.functions.time import Duration, spark_interval, to_micros
+from shopstream.functions.time import Duration, spark_interval, to_micros, utc_day
 from shopstream.operators.fraud import BLACKLIST_MESSAGE, MAX_CLICKS
 from shopstream.sources.tables import with_event_time_seconds
 from shopstream.streaming import buffer
@@ -89,7 +89,7 @@ def click_cap_stream(
     """Writes clicks passed by the cap to ``out_dir/passed`` and one
     warning per (user, ad, day) over the cap to ``out_dir/warnings``."""
     events = with_event_time_seconds(clicks).withWatermark("event_ts", spark_interval(delay))
-    events = events.withColumn("day", F.to_date("event_ts"))
+    events = events.withColumn("day", utc_day(F.col("event_ts")))
     capped = events.groupBy("user_id", "ad_id", "day").applyInPandasWithState(
         _cap_clicks(max_clicks, message), CLICK_OUT_SCHEMA, CLICK_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
@@ -130,11 +130,14 @@ def _deadline(timeout_us: int):
                 first = int(creates.min())
                 create_us = first if create_us is None else min(create_us, first)
             pays += [int(x) for x in rows.loc[rows["is_pay"], "event_us"]]
-            state.update((create_us, pays))
-            horizon = (create_us if create_us is not None else max(pays, default=0)) + timeout_us
-            state.setTimeoutTimestamp(horizon // 1000 + 1)
-            return
-        state.remove()
+            horizon_ms = ((create_us if create_us is not None else max(pays, default=0)) + timeout_us) // 1000 + 1
+            if horizon_ms > state.getCurrentWatermarkMs():
+                state.update((create_us, pays))
+                state.setTimeoutTimestamp(horizon_ms)
+                return
+            # the deadline has passed already, with this order's timer still to fire
+        if state.exists:
+            state.remove()
         if create_us is None:
             return
         paid = any(abs(p - create_us) <= timeout_us for p in pays)

@@ -16,8 +16,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH_COLUMN = "batch_id"
 
@@ -41,17 +42,27 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
+def read_batches(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """All rows of a store, None if nothing was ever written. With the
+    ``schema`` of the rows, a store whose batches were all empty reads as an
+    empty table; without it, such a store has no columns to read."""
     if not _exists(spark, path):
         return None
-    return spark.read.parquet(path)
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())])).parquet(path)
 
 
-def latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame | None:
-    """The most recent row per key across all batches of a store."""
-    rows = read_batches(spark, path)
+def latest(
+    spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | None = None, only: Column | None = None
+) -> DataFrame | None:
+    """The most recent row per key across all batches of a store; ``only``
+    restricts the rows that are read."""
+    rows = read_batches(spark, path, schema)
     if rows is None:
         return None
+    if only is not None:
+        rows = rows.filter(only)
     values = [c for c in rows.columns if c not in (*keys, BATCH_COLUMN)]
     last = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
     return last.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])

@@ -13,9 +13,10 @@ Event time comes from the feed; watermarks bound the state Spark keeps:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from shopstream.functions.text import code
 from shopstream.functions.time import Duration, spark_interval, to_micros
@@ -27,6 +28,26 @@ from shopstream.streaming.store import latest, read_batches, start_query, write_
 ASCENDING = "1 millisecond"
 
 
+VISITOR_STORE = StructType().add("window_start", "timestamp").add("last_seq", "long").add("new_users", "long")
+RANKING = (
+    StructType()
+    .add("window_start", "timestamp")
+    .add("window_end", "timestamp")
+    .add("rank", "integer")
+    .add("path", "string")
+    .add("request_count", "long")
+)
+
+
+def _between_ends(df: DataFrame, column: str) -> Column:
+    """Condition that ``column`` lies within its range in ``df``: file
+    statistics then rule out the older files of a store."""
+    low, high = df.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
+    if low is None:
+        return F.lit(False)
+    return F.col(column).between(F.timestamp_micros(F.lit(low)), F.timestamp_micros(F.lit(high)))
+
+
 def _windowed(df: DataFrame, size: Duration, slide: Duration):
     return F.window("event_ts", spark_interval(size), spark_interval(slide))
 
@@ -49,7 +70,8 @@ def hot_items_stream(
     and ranks them on its own. Rankings go to ``results_path`` by batch id
     (a replayed batch rewrites its own partition).
     """
-    views = page_views(with_event_time_seconds(behavior)).withWatermark("event_ts", watermark)
+    # Every action moves the watermark on, not page views alone.
+    views = page_views(with_event_time_seconds(behavior).withWatermark("event_ts", watermark))
     counts = views.groupBy(_windowed(views, size, slide).alias("w"), "item_id").agg(F.count(F.lit(1)).alias("view_count"))
 
     def rank(batch: DataFrame, batch_id: int) -> None:
@@ -106,10 +128,12 @@ def visitor_store_stream(
         ).persist()
         try:
             pairs = hours.groupBy("window_start", "user_id").agg(F.max("seq").alias("seq"))
-            seen = read_batches(batch.sparkSession, seen_path)
+            known = pairs.select("window_start", "user_id")
+            seen = read_batches(batch.sparkSession, seen_path, known.schema)
             new = pairs
             if seen is not None:
-                earlier = seen.filter(F.col("batch_id") < batch_id).select("window_start", "user_id")
+                touched = _between_ends(hours, "window_start")
+                earlier = seen.filter(touched & (F.col("batch_id") < batch_id)).select("window_start", "user_id")
                 new = pairs.join(earlier, ["window_start", "user_id"], "left_anti")
             write_batch(new.select("window_start", "user_id"), seen_path, batch_id)
             delta = hours.groupBy("window_start").agg(F.max("seq").alias("last_seq")).join(
@@ -125,7 +149,7 @@ def visitor_store_stream(
 
 def visitor_store(spark: SparkSession, store_path: str) -> DataFrame:
     """Current content of the hourly visitor store."""
-    deltas = read_batches(spark, store_path)
+    deltas = read_batches(spark, store_path, VISITOR_STORE)
     hourly = deltas.groupBy("window_start").agg(
         F.sum("new_users").cast("long").alias("uv"), F.max("last_seq").alias("last_seq")
     )
@@ -169,7 +193,8 @@ def hot_urls_late_stream(
         )
         write_batch(flat, counts_path, batch_id)
         touched = flat.select("window_start").distinct()
-        current = latest(batch.sparkSession, counts_path, ["window_start", "path"]).join(touched, "window_start")
+        ends = _between_ends(touched, "window_start")
+        current = latest(batch.sparkSession, counts_path, ["window_start", "path"], flat.schema, ends).join(touched, "window_start")
         ranked = top_n(current, ["window_start"], [F.col("request_count").desc(), F.col("path").asc()], n)
         write_batch(ranked.select("window_start", "window_end", "rank", "path", "request_count"), ranking_path, batch_id)
 
@@ -180,7 +205,7 @@ def hot_urls_late_stream(
 def latest_ranking(spark: SparkSession, ranking_path: str) -> DataFrame:
     """The newest ranking of every window (a window's rows all come from
     the last batch that re-ranked it)."""
-    rows = read_batches(spark, ranking_path)
+    rows = read_batches(spark, ranking_path, RANKING)
     newest = rows.groupBy("window_start").agg(F.max("batch_id").alias("batch_id"))
     return rows.join(newest, ["window_start", "batch_id"]).drop("batch_id")
 
