@@ -28,10 +28,10 @@ from shopstream.llm.tables import read
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-CACHED_PIECES = 1_000_000
-CACHED_PAIRS = 2_000_000
+CACHED_PIECES = 300_000
+CACHED_PAIRS = 400_000
 REPLAYED_PIECES = 10_000
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 2_000_000
 
 
 class PairRanks(dict):
