@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
@@ -87,10 +88,10 @@ def chunks(bounds: np.ndarray, most: int = CHUNK_BYTES):
 
 
 def slices(batch: pa.RecordBatch, column: str, most: int = 4 * CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with about ``most`` bytes of text each, so that the arrays
-    made from them stay small however long the texts are."""
-    _, bounds = text_data(batch.column(column))
-    for first, last in chunks(bounds, most):
+    """Parts of a batch with about ``most`` bytes of text or binary data each, so that
+    the arrays made from them stay small however long the values are."""
+    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    for first, last in chunks(np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]), most):
         yield batch.slice(first, last - first)
 
 

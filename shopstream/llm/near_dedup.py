@@ -5,6 +5,10 @@ labelled with its occurrence, in the order in which the text has them. Two texts
 agree on a sketch about as often as they can be aligned, so reordered texts
 part where plain MinHash would not. Texts that share sketches are compared word
 by word: shingles they have in common, then an alignment within a band.
+
+A sketch that many texts share, such as that of a passage they all quote, can't
+have all of them compared. If they don't end up in one class, they are sketched
+again with longer samples, which tell them apart.
 """
 
 from __future__ import annotations
@@ -28,6 +32,10 @@ AGREEING = 2  # sketches that candidates have in common; similar texts miss it o
 NEIGHBOURS = 4
 PORTION = 2000
 SEEDS = np.random.default_rng(5).integers(1, 1 << 63, SKETCHES, dtype=np.uint64)
+# For texts in crowded groups. Similar ones share each of these with a chance of a
+# quarter or more, so that of three dozen they miss two about once in 4,000.
+FINE_SAMPLED = 6
+FINE_SEEDS = np.random.default_rng(6).integers(1, 1 << 63, 3 * SKETCHES, dtype=np.uint64)
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
@@ -35,8 +43,8 @@ def shingles(words: np.ndarray) -> np.ndarray:
     return window_hashes(words, min(SHINGLE, len(words))) if len(words) else words
 
 
-def order_sketches(words: np.ndarray) -> np.ndarray:
-    """Sketches of one text, none if it has no words."""
+def order_sketches(words: np.ndarray, seeds: np.ndarray = SEEDS, sampled: int = SAMPLED) -> np.ndarray:
+    """Sketches of one text, one for each seed; none if it has no words."""
     kmers = shingles(words)
     if not len(kmers):
         return np.zeros(0, np.int64)
@@ -47,24 +55,27 @@ def order_sketches(words: np.ndarray) -> np.ndarray:
     occurrence = np.empty(len(kmers), np.uint64)
     occurrence[order] = np.arange(len(kmers)) - np.repeat(starts, np.diff(np.append(starts, len(kmers))))
     labelled = kmers + occurrence * np.uint64(0x9E3779B97F4A7C15)
-    values = (labelled[None, :] ^ SEEDS[:, None]) * np.uint64(0xD6E8FEB86659FD93)
-    values ^= values >> np.uint64(32)
-    n = min(SAMPLED, len(kmers))
-    places = np.argpartition(values, n - 1, axis=1)[:, :n] if n < len(kmers) else np.tile(np.arange(n), (SKETCHES, 1))
-    places.sort(axis=1)
-    sketch = SEEDS.copy()
-    for k in range(n):
-        sketch = mix(sketch * np.uint64(31) + labelled[places[:, k]])
-    return sketch.view(np.int64)
-
-
-def sketch_texts(df: DataFrame, key: str, text: str) -> DataFrame:
+    n = min(sampled, len(kmers))
+    sketches = []
+    for some in np.split(seeds, len(seeds) // SKETCHES):
+        values = (labelled[None, :] ^ some[:, None]) * np.uint64(0xD6E8FEB86659FD93)
+        values ^= values >> np.uint64(32)
+        places = np.argpartition(values, n - 1, axis=1)[:, :n] if n < len(kmers) else np.tile(np.arange(n), (SKETCHES, 1))
+        places.sort(axis=1)
+        sketch = some.copy()
+        for k in range(n):
+            sketch = mix(sketch * np.uint64(31) + labelled[places[:, k]])
+        sketches.append(sketch)
+    return np.concatenate(sketches).view(np.int64)
+
+
+def sketch_texts(df: DataFrame, key: str, text: str, seeds: np.ndarray = SEEDS, sampled: int = SAMPLED) -> DataFrame:
     """Key, content (two hashes of the text) and sketches of each row."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text")):
             words = words_of(batch.column("text"), WORD_BYTES, LOWER)
-            sketches = [order_sketches(words.hashes[a:b]) for a, b in zip(words.bounds, words.bounds[1:])]
+            sketches = [order_sketches(words.hashes[a:b], seeds, sampled) for a, b in zip(words.bounds, words.bounds[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(sketches, pa.list_(pa.int64()))], ["key", "h1", "h2", "sketches"])
 
     content = F.coalesce(text, F.lit(""))
@@ -72,30 +83,44 @@ def sketch_texts(df: DataFrame, key: str, text: str) -> DataFrame:
     return rows.mapInArrow(sketch, "key long, h1 long, h2 long, sketches array<long>")
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of keys to compare, from different texts (key, sketches).
-
-    In every group that shares a sketch, all are compared with the text that has
-    the most company over all its sketches, as the original of many edited
-    copies does, and each with its next few in that order. So pairs grow with
-    the texts, not with the square of a group, and small groups are compared in
-    full.
-    """
+def sketch_groups(texts: DataFrame) -> DataFrame:
+    """One row for each sketch and key of ``texts`` (key, sketches) that share it with
+    others: sketch, ``size`` of the group, key and ``company``, the sizes of all
+    groups that the key is in."""
     rows = texts.select("key", F.explode("sketches").alias("sketch"))
     sizes = rows.groupBy("sketch").agg(F.count("*").alias("size")).filter("size > 1")
     shared = rows.join(sizes, "sketch")
     company = shared.groupBy("key").agg(F.sum("size").alias("company"))
-    shared = keep(shared.join(company, "key"))
-    leaders = shared.groupBy("sketch").agg(F.max_by("key", F.struct("company", -F.col("key"))).alias("other"))
+    return keep(shared.join(company, "key"))
+
+
+def candidate_pairs(groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of keys to compare, from different texts (key, sketches).
+
+    In every group, all are compared with the text that has the most company, as
+    the original of many edited copies does, and each with its next few in that
+    order. So pairs grow with the texts, not with the square of a group, and
+    small groups are compared in full.
+    """
+    leaders = groups.groupBy("sketch").agg(F.max_by("key", F.struct("company", -F.col("key"))).alias("other"))
     portion = F.pmod(F.xxhash64("key"), F.ceil(F.col("size") / PORTION))
     order = Window.partitionBy("sketch", portion).orderBy(F.desc("company"), "key")
     following = F.array(*(F.lead("key", k).over(order) for k in range(1, NEIGHBOURS + 1)))
-    near = shared.select("key", following.alias("others")).select("key", F.explode("others").alias("other"))
-    pairs = shared.join(leaders, "sketch").select("key", "other").union(near)
+    near = groups.select("key", following.alias("others")).select("key", F.explode("others").alias("other"))
+    pairs = groups.join(leaders, "sketch").select("key", "other").union(near)
     pairs = pairs.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).filter("a < b").distinct()
     side = lambda name: texts.select(F.col("key").alias(name), F.col("sketches").alias(f"{name}_sketches"))
     agreeing = F.size(F.array_intersect("a_sketches", "b_sketches"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").filter(agreeing >= AGREEING).select("a", "b")
+    return keep(pairs.join(side("a"), "a").join(side("b"), "b").filter(agreeing >= AGREEING).select("a", "b"))
+
+
+def undecided(groups: DataFrame, classes: DataFrame) -> DataFrame:
+    """Keys in groups that were too large to compare in full and whose texts are of
+    several classes (node, component)."""
+    crowded = groups.filter(F.col("size") > NEIGHBOURS + 1).select("sketch", "key")
+    placed = crowded.join(classes, F.col("key") == F.col("node"), "left").select("sketch", "key", F.coalesce("component", "key").alias("class"))
+    several = placed.groupBy("sketch").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high").select("sketch")
+    return placed.join(several, "sketch").select("key").distinct()
 
 
 def aligned_words(a: np.ndarray, b: np.ndarray) -> int:
@@ -167,8 +192,16 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     sketched = keep(sketch_texts(df, key, text))
     named = sketched.filter("key is not null")
     texts = keep(named.groupBy("h1", "h2").agg(F.min("key").alias("text_id"), F.min_by("sketches", "key").alias("sketches")))
-    pairs = keep(candidate_pairs(texts.select(F.col("text_id").alias("key"), "sketches").filter(F.size("sketches") > 0)))
-    classes = connected_components(verified(pairs, df, key, text))
+    sketches = texts.select(F.col("text_id").alias("key"), "sketches").filter(F.size("sketches") > 0)
+    groups = sketch_groups(sketches)
+    classes = connected_components(verified(candidate_pairs(groups, sketches), df, key, text))
+
+    crowd = keep(undecided(groups, classes)).withColumnRenamed("key", "_key")
+    again = df.select(key, text).join(crowd, F.col(key) == F.col("_key"), "left_semi")
+    finer = keep(sketch_texts(again, key, text, FINE_SEEDS, FINE_SAMPLED).groupBy("key").agg(F.min_by("sketches", "h1").alias("sketches")))
+    links = verified(candidate_pairs(sketch_groups(finer), finer), df, key, text)
+    classes = connected_components(links.union(classes.select("node", "component")))
+
     members = sketched.join(texts.select("h1", "h2", "text_id"), ["h1", "h2"], "left").withColumn("text_id", F.when(F.col("key").isNotNull(), F.col("text_id")))
     return members.join(classes, F.col("text_id") == F.col("node"), "left").select(
         F.col("key").alias(key), "text_id", F.coalesce("component", "text_id").alias("class_id")

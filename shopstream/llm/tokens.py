@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopstream.llm.hashing import slices
 from shopstream.llm.tables import read
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -166,7 +167,7 @@ def encode_texts(df: DataFrame, rank_file: str, text: str = "text", pattern: str
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(name, pattern)
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, text)):
             texts = (value.as_py() or "" for value in batch.column(text))
             ids = list(coder.encode(texts))
             counts = pa.array([len(x) // 4 for x in ids], pa.int64())
@@ -187,7 +188,7 @@ def decode_tokens(df: DataFrame, rank_file: str, token_ids: str = "token_ids") -
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(name, SPLIT_PATTERN)
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, token_ids)):
             decoded = pa.array([coder.decode(value.as_py() or b"") for value in batch.column(token_ids)], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, decoded], [*batch.schema.names, "decoded"])
 

@@ -140,6 +140,16 @@ def test_near_duplicates_equal_brute_force(documents):
     assert {i: r.class_id for i, r in got.items()} == {i: top(i) for i, _ in rows}
 
 
+def test_near_duplicates_within_a_crowd_that_shares_a_passage(documents):
+    passage = prose(130, 5)
+    rows = []
+    for i in range(150):
+        own = f"{passage} {prose(70, 100 + i)}"
+        rows += [(2 * i, own), (2 * i + 1, own.replace(own.split()[-20], f"new{i}", 1))]
+    got = by_id(near_dedup.near_duplicates(documents(rows)))
+    assert {i: r.class_id for i, r in got.items()} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_near_duplicates_of_odd_rows(documents):
     got = near_dedup.near_duplicates(documents(odd_rows() + [(20, "ONE!"), (21, "?!")])).collect()
     assert len(got) == len(odd_rows()) + 2
