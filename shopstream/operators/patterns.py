@@ -15,10 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions.time import Duration, to_micros
+from shopstream.functions.time import Duration, floor_div, to_micros
 from shopstream.operators.sequence import neighbours, running, time_bucket
 
 DEFAULT_BUCKET = "1m"
+# Instants of a run that are folded together, so that closed bursts are copied within a piece only.
+PIECE = 256
 
 
 def with_neighbours(
@@ -72,6 +74,7 @@ def failure_bursts(
     is_failure: Column,
     within: Duration = "2s",
     min_fails: int = 2,
+    distinct: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Bursts of failures per key, in (ts, seq) order.
 
@@ -89,7 +92,9 @@ def failure_bursts(
     how many failures it holds; the event that ends a run, if it is a
     non-failure, decides whether the run's last burst is discarded.
 
-    Returns ``key, first_fail_ts, last_fail_ts, fails``.
+    Returns ``key, first_fail_ts, last_fail_ts, fails``. With ``distinct`` (a
+    column of ``events`` and a new name) also how many values that column has
+    among a burst's failures.
     """
     w_us = to_micros(within)
     base = events.withColumn("_t", F.unix_micros(F.col(ts))).withColumn("_fail", is_failure)
@@ -147,15 +152,41 @@ def failure_bursts(
         )
         return F.when(joins, joined).otherwise(opened)
 
-    def finish(acc: Column) -> Column:
+    def start(state: Column) -> Column:
+        return F.struct(*(state[c].alias(c) for c in ("anchor", "first", "last", "cnt")), F.array().cast(burst_type).alias("out"))
+
+    def add_piece(states: Column, i: Column) -> Column:
+        piece = F.slice(F.col("_fails"), i * PIECE + 1, F.lit(PIECE))
+        return F.concat(states, F.array(F.aggregate(piece, start(F.element_at(states, -1)), step)))
+
+    def closed_bursts(states: Column) -> Column:
+        return F.concat(F.flatten(F.transform(states, lambda s: s["out"])), last_burst(F.element_at(states, -1)))
+
+    def last_burst(acc: Column) -> Column:
         ender_after = F.col("_ender").isNull() | (F.col("_ender") > acc["anchor"] + F.lit(w_us))
         keep = (acc["cnt"] >= min_fails) & ender_after
-        return F.when(keep, F.concat(acc["out"], current(acc))).otherwise(acc["out"])
-
-    bursts = grouped.select(key, F.explode(F.aggregate("_fails", init, step, finish)).alias("b"))
+        return F.when(keep, current(acc)).otherwise(F.array().cast(burst_type))
+
+    pieces = F.sequence(F.lit(0), floor_div(F.size("_fails") - F.lit(1), PIECE).cast("int"))
+    bursts = grouped.select(key, "_run", F.explode(F.aggregate(pieces, F.array(init), add_piece, closed_bursts)).alias("b"))
+    counted = []
+    if distinct:
+        # A burst is met by its failures in slots of its longest duration, so that
+        # a long run is spread over tasks.
+        slots = F.sequence(floor_div(F.col("b.first"), w_us), floor_div(F.col("b.last"), w_us))
+        members = runs.select(key, "_run", "_t", F.col(distinct[0]).alias("_value"), floor_div(F.col("_t"), w_us).alias("_slot"))
+        bursts = (
+            bursts.withColumn("_slot", F.explode(slots))
+            .join(members, [key, "_run", "_slot"])
+            .filter(F.col("_t").between(F.col("b.first"), F.col("b.last")))
+            .groupBy(key, "_run", "b")
+            .agg(F.count_distinct("_value").alias(distinct[1]))
+        )
+        counted = [distinct[1]]
     return bursts.select(
         key,
         F.timestamp_micros(F.col("b.first")).alias("first_fail_ts"),
         F.timestamp_micros(F.col("b.last")).alias("last_fail_ts"),
         F.col("b.cnt").alias("fails"),
+        *counted,
     )

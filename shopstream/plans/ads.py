@@ -5,8 +5,10 @@ sliding by five seconds (720 windows per click, counted by panes)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopstream.functions.text import code
+from shopstream.functions.time import floor_div
 from shopstream.operators.fraud import (
     MAX_CLICKS,
     blacklist_warnings,
@@ -19,6 +21,7 @@ from shopstream.sources.tables import read_table, with_event_time_seconds
 
 PROVINCE_WINDOW = "1h"
 PROVINCE_SLIDE = "5s"
+DAY_SECONDS = 86_400
 
 
 def click_events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -71,8 +74,44 @@ def ad_clicks_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.select("window_start", "window_end", "province", "city", "click_count")
 
 
+def ad_click_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per ad and UTC day of the click: clicks, buys that the clicking shoppers
+    made within 24 hours, and how many shoppers bought.
+
+    A shopper's clicks on an ad within one day are less than 24 hours apart, so
+    the times that they cover have no gap: the first and last click tell which
+    buys count. That leaves one row per shopper, ad and day for the join,
+    however often a bot clicks.
+    """
+    clicks = read_table(spark, base_dir, "ad_clicks").groupBy(
+        "user_id", "ad_id", floor_div(F.col("ts"), DAY_SECONDS).cast("int").alias("day")
+    )
+    clicks = clicks.agg(F.count("*").alias("clicks"), F.min("ts").alias("first_click"), F.max("ts").alias("last_click"))
+    buys = read_table(spark, base_dir, "user_behavior").filter(code("behavior") == F.lit("buy"))
+    buys = buys.groupBy(F.col("user_id").alias("buyer"), F.col("ts").alias("buy_ts")).agg(F.count("*").alias("n"))
+    followed = F.col("buy_ts").between(F.col("first_click"), F.col("last_click") + DAY_SECONDS)
+    per_shopper = (
+        clicks.join(buys, (F.col("user_id") == F.col("buyer")) & followed, "left")
+        .groupBy("user_id", "ad_id", "day", "clicks")
+        .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("buys"))
+    )
+    per_ad = per_shopper.groupBy("ad_id", F.date_from_unix_date("day").alias("day"))
+    return per_ad.agg(
+        F.sum("clicks").alias("clicks"), F.sum("buys").alias("buys"), F.count(F.when(F.col("buys") > 0, 1)).alias("buyers")
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 
+AD_CLICK_ATTRIBUTION_SQL = """
+WITH c AS (SELECT *, row_number() OVER () AS n FROM ad_clicks),
+b AS (SELECT *, row_number() OVER () AS n FROM user_behavior WHERE trim(behavior) = 'buy')
+SELECT c.ad_id, make_timestamp(c.ts * 1000000)::DATE AS day, count(DISTINCT c.n) AS clicks,
+       count(DISTINCT b.n) AS buys, count(DISTINCT b.user_id) AS buyers
+FROM c LEFT JOIN b ON b.user_id = c.user_id AND b.ts BETWEEN c.ts AND c.ts + 86400
+GROUP BY 1, 2
+"""
+
 _NUMBERED = """
 n AS (SELECT *, make_timestamp(ts * 1000000)::DATE AS day,
              row_number() OVER (PARTITION BY user_id, ad_id, make_timestamp(ts * 1000000)::DATE ORDER BY ts, seq) AS n

@@ -1,4 +1,4 @@
-"""Queries over login attempts (``logins``): failed-login alerts and the
+"""Queries over login attempts (``logins``, ``gateway_logins``): failed-login alerts and the
 account-takeover pattern.
 
 Only the trimmed, case-sensitive code 'fail' is a failure and 'success' a
@@ -36,6 +36,14 @@ def login_fail_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
     return failure_bursts(login_events(spark, base_dir), "user_id", "event_ts", "seq", _is_fail(), "2s", 2)
 
 
+def login_fail_bursts_by_ip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same bursts per source address, over all accounts that it tries, from
+    the sign-in gateway's feed; attempts without an address are left out."""
+    events = with_event_time_seconds(read_table(spark, base_dir, "gateway_logins"))
+    events = events.withColumn("_code", code("event_type")).withColumn("ip", code("ip")).filter(F.col("ip").isNotNull())
+    return failure_bursts(events, "ip", "event_ts", "seq", _is_fail(), "2s", 2, distinct=("user_id", "users"))
+
+
 def login_fail_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """In arrival order: a failure directly after a failure of the same
     user less than two seconds apart (either way) alerts at once."""

@@ -9,14 +9,14 @@ allowed lateness counts, re-ranks and drops.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstream.operators.lateness import counts_with_lateness, with_arrival_max
 from shopstream.operators.leaderboard import report_line, windowed_top_n
 from shopstream.operators.ranking import leaderboard_report, top_n
-from shopstream.operators.windows import sliding_count
-from shopstream.sources.access_log import requests
+from shopstream.operators.windows import sliding_count, tumbling_aggregate
+from shopstream.sources.access_log import parse_access_log, requests
 from shopstream.sources.tables import read_table
 
 URL_WINDOW = "10m"
@@ -94,8 +94,56 @@ def hot_urls_with_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
     return ranked.select("window_start", "window_end", "rank", "path", "request_count")
 
 
+def route_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per ten minutes and route: requests, server errors, bytes sent and the
+    95th-percentile response time.
+
+    A route is a path without its query, in which ``<id>`` stands for numbers.
+    The percentile is exact: requests are counted by response time, and the
+    counts added up in order.
+    """
+    tokens = F.split("line", " ", -1)
+    status, size, seconds = F.get(tokens, 8), F.get(tokens, 9), F.element_at(tokens, -1)
+    segments = F.split(F.substring_index(F.get(tokens, 6), "?", 1), "/", -1)
+    route = F.array_join(F.transform(segments, lambda s: F.when(s.rlike(r"\A[0-9]+\z"), F.lit("<id>")).otherwise(s)), "/")
+    timed = parse_access_log(read_table(spark, base_dir, "access_log")).filter(
+        F.col("is_good") & status.rlike(r"\A[0-9]{3}\z") & seconds.rlike(r"\A[0-9]+(\.[0-9]+)?\z")
+    )
+    lines = timed.select(
+        "event_ts",
+        route.alias("route"),
+        seconds.cast("double").alias("seconds"),
+        status.startswith("5").cast("long").alias("error"),
+        F.coalesce(F.when(size.rlike(r"\A[0-9]+\z"), size.try_cast("bigint")), F.lit(0)).alias("size"),
+    )
+    counts = {"n": F.count("*"), "errors": F.sum("error"), "size": F.sum("size")}
+    by_time = tumbling_aggregate(lines, "event_ts", ["route", "seconds"], URL_WINDOW, counts)
+    window = Window.partitionBy("window_start", "route")
+    reached = by_time.withColumn("up_to", F.sum("n").over(window.orderBy("seconds"))).withColumn("all", F.sum("n").over(window))
+    return reached.groupBy("window_start", "window_end", "route").agg(
+        F.sum("n").alias("requests"),
+        F.sum("errors").alias("errors"),
+        F.sum("size").alias("bytes_sent"),
+        F.min(F.when(100 * F.col("up_to") >= 95 * F.col("all"), F.col("seconds"))).alias("p95_seconds"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 
+ROUTE_HEALTH_SQL = r"""
+WITH t AS (SELECT string_split(line, ' ') AS t FROM access_log),
+p AS (SELECT epoch_us(try_strptime(regexp_extract(t[4] || ' ' || t[5], '^\[([^\]]*)\]$', 1), '%d/%b/%Y:%H:%M:%S %z')) // 600000000 AS w,
+             array_to_string(list_transform(string_split(split_part(t[7], '?', 1), '/'),
+                 lambda s: CASE WHEN regexp_full_match(s, '[0-9]+') THEN '<id>' ELSE s END), '/') AS route,
+             t[9] AS status, CASE WHEN regexp_full_match(t[10], '[0-9]+') THEN TRY_CAST(t[10] AS BIGINT) END AS size,
+             TRY_CAST(t[-1] AS DOUBLE) AS seconds
+      FROM t WHERE len(t) >= 12 AND regexp_full_match(t[9], '[0-9]{3}') AND regexp_full_match(t[-1], '[0-9]+(\.[0-9]+)?'))
+SELECT make_timestamp(w * 600000000) AS window_start, make_timestamp(w * 600000000 + 600000000) AS window_end, route,
+       count(*) AS requests, count(*) FILTER (WHERE status LIKE '5%') AS errors,
+       coalesce(sum(size), 0)::BIGINT AS bytes_sent, quantile_disc(seconds, 0.95) AS p95_seconds
+FROM p WHERE w IS NOT NULL GROUP BY w, route
+"""
+
 _PARSED = r"""
 tok AS (SELECT seq, arrival_ts, line, string_split(line, ' ') AS t FROM access_log),
 parsed AS (

@@ -21,6 +21,7 @@ FEEDS = (
     "marketing_events",
     "ad_clicks",
     "logins",
+    "gateway_logins",
     "order_events",
     "receipts",
 )

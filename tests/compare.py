@@ -16,6 +16,7 @@ FEED_TABLES = (
     "marketing_events",
     "ad_clicks",
     "logins",
+    "gateway_logins",
     "order_events",
     "receipts",
 )
