@@ -38,6 +38,21 @@ def bit_position(user_col, bits: int = BLOOM_BITS):
     return F.pmod(F.xxhash64(F.lit(BLOOM_SEED), user_col), F.lit(bits))
 
 
+def visitor_bitmaps(views: DataFrame, ts: str, user: str, size: Duration = "1h", bits: int = BLOOM_BITS) -> DataFrame:
+    """The chunks of each window's bitmap that have a bit set: ``window_us``
+    (its start), ``chunk`` and ``bitmap``. Bitmaps of parts of the views merge
+    by a bitwise or."""
+    size_us = to_micros(size)
+    us = F.unix_micros(F.col(ts))
+    pos = bit_position(F.col(user), bits)
+    placed = views.select(
+        (us - F.pmod(us, F.lit(size_us))).alias("window_us"),
+        F.bitmap_bucket_number(pos).alias("chunk"),
+        F.bitmap_bit_position(pos).alias("_bit"),
+    )
+    return placed.groupBy("window_us", "chunk").agg(F.bitmap_construct_agg("_bit").alias("bitmap"))
+
+
 def unique_visitors_bitmap(
     views: DataFrame, ts: str, user: str, size: Duration = "1h", bits: int = BLOOM_BITS
 ) -> DataFrame:
@@ -49,22 +64,11 @@ def unique_visitors_bitmap(
     per window and chunk), so one window's bitmap is spread over tasks by
     chunk; a window never needs more than ``bits / 8`` bytes.
     """
-    size_us = to_micros(size)
-    us = F.unix_micros(F.col(ts))
-    pos = bit_position(F.col(user), bits)
-    chunks = (
-        views.select(
-            (us - F.pmod(us, F.lit(size_us))).alias("_wstart"),
-            F.bitmap_bucket_number(pos).alias("_chunk"),
-            F.bitmap_bit_position(pos).alias("_bit"),
-        )
-        .groupBy("_wstart", "_chunk")
-        .agg(F.bitmap_count(F.bitmap_construct_agg("_bit")).alias("_set"))
-    )
-    per_window = chunks.groupBy("_wstart").agg(F.sum("_set").cast("long").alias("uv"))
+    chunks = visitor_bitmaps(views, ts, user, size, bits)
+    per_window = chunks.groupBy("window_us").agg(F.sum(F.bitmap_count("bitmap")).cast("long").alias("uv"))
     return per_window.select(
-        F.timestamp_micros("_wstart").alias("window_start"),
-        F.timestamp_micros(F.col("_wstart") + F.lit(size_us)).alias("window_end"),
+        F.timestamp_micros("window_us").alias("window_start"),
+        F.timestamp_micros(F.col("window_us") + F.lit(to_micros(size))).alias("window_end"),
         F.lit(bits).cast("long").alias("bits"),
         "uv",
     )

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 import pandas as pd
+from pyspark.sql.streaming.state import GroupState
 
 Event = tuple  # (t_us, seq, *fields)
 
@@ -36,6 +37,17 @@ def release(pending: list[Event], watermark_us: int) -> tuple[list[Event], list[
     return ready, waiting
 
 
+def settle(state: GroupState, values: tuple, timers: list[int]) -> None:
+    """Keeps a key's state until the earliest of ``timers`` (microseconds,
+    not behind the watermark). Without timers nothing in the state can matter
+    again, as Spark drops rows behind the watermark, so it is removed."""
+    if timers:
+        state.update(values)
+        state.setTimeoutTimestamp(min(timers) // 1000 + 1)
+    elif state.exists:
+        state.remove()
+
+
 def columns_of(events: list[Event], width: int) -> list[list]:
     """Events as ``width`` parallel lists, for array columns of state."""
     return [[e[i] for e in events] for i in range(width)]

@@ -13,6 +13,9 @@
   event-time order; events wait in state until the watermark passes them
   (``shopstream.streaming.buffer``), paid and timed-out creates go to
   separate outputs.
+- ``order_pay_status_stream``: the order's earliest create and pay as a pair,
+  or each alone; what was told is remembered for a while, so that repeated
+  events of the order tell nothing new.
 
 Within a micro-batch a key's rows are taken in (ts, seq) order; across
 micro-batches they are taken as they arrive.
@@ -229,10 +232,8 @@ def _create_then_pay(timeout_us: int):
                 still.append((ct, cs))
         pt, ps, pc = buffer.columns_of(waiting, 3)
         wt, ws = buffer.columns_of(still, 2)
-        state.update((pt, ps, pc, last_t, last_s, wt, ws))
         timers = ([waiting[0][0]] if waiting else []) + [ct + timeout_us for ct, _ in still]
-        if timers:
-            state.setTimeoutTimestamp(min(timers) // 1000 + 1)
+        buffer.settle(state, (pt, ps, pc, last_t, last_s, wt, ws), timers)
         if found:
             yield pd.DataFrame(found, columns=["create_seq", "order_id", "create_us", "pay_us", "status"])
 
@@ -277,3 +278,83 @@ def order_timeout_stream(
 
     writer = shaped.writeStream.outputMode("append").foreachBatch(split)
     return start_query(writer, checkpoint, available_now, processing_time).start()
+
+
+STATUS_SCHEMA = "order_id long, status string, create_us long, pay_us long"
+STATUS_STATE_SCHEMA = "create_us long, pay_us long, create_told boolean, pay_told boolean"
+
+
+def _pay_status(timeout_us: int, grace_us: int, remember_us: int):
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        create, pay, create_told, pay_told = state.get if state.exists else (None, None, False, False)
+        if not state.hasTimedOut:
+            rows = pd.concat(list(batches))
+            creates = rows.loc[rows["code"] == "create", "event_us"].tolist()
+            pays = rows.loc[rows["code"] == "pay", "event_us"].tolist()
+            if not create_told:
+                create = min(creates + ([] if create is None else [create]), default=None)
+            if not pay_told:
+                pay = min(pays + ([] if pay is None else [pay]), default=None)
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        new_create, new_pay = create is not None and not create_told, pay is not None and not pay_told
+        found, timers = [], []
+        if new_create and new_pay and create - grace_us <= pay <= create + timeout_us + grace_us:
+            if watermark_us > max(create, pay):
+                found.append((key[0], "paid" if pay < create + timeout_us else "paid_late", create, pay))
+                create_told = pay_told = True
+            else:
+                timers.append(max(create, pay))
+        else:
+            if new_create and watermark_us > create + timeout_us + grace_us:
+                found.append((key[0], "timeout", create, None))
+                create_told = True
+            elif new_create:
+                timers.append(create + timeout_us + grace_us)
+            if new_pay and watermark_us > pay + grace_us:
+                found.append((key[0], "pay_without_create", None, pay))
+                pay_told = True
+            elif new_pay:
+                timers.append(pay + grace_us)
+        forget = max(t for t in (create, pay) if t is not None) + timeout_us + grace_us + remember_us
+        if forget > watermark_us:
+            timers.append(forget)
+        buffer.settle(state, (create, pay, create_told, pay_told), timers)
+        if found:
+            yield pd.DataFrame(found, columns=["order_id", "status", "create_us", "pay_us"])
+
+    return step
+
+
+def order_pay_status_stream(
+    order_events: DataFrame,
+    results_path: str,
+    checkpoint: str,
+    timeout: Duration = "15m",
+    grace: Duration = 0,
+    remember: Duration = "1d",
+    delay: Duration = "5 seconds",
+    available_now: bool = False,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Earliest create and pay of each order, in either arrival order: 'paid',
+    'paid_late', 'timeout' or 'pay_without_create', written once the watermark
+    has passed all that could change it. For ``remember`` after that, repeated
+    creates and pays of the order are ignored; then its state is removed."""
+    events = with_event_time_seconds(order_events).withWatermark("event_ts", spark_interval(delay))
+    coded = events.select(
+        "order_id", "event_ts", code("event_type").alias("code"), F.unix_micros("event_ts").alias("event_us")
+    ).filter(F.col("code").isin("create", "pay"))
+    statuses = coded.groupBy("order_id").applyInPandasWithState(
+        _pay_status(to_micros(timeout), to_micros(grace), to_micros(remember)),
+        STATUS_SCHEMA,
+        STATUS_STATE_SCHEMA,
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )
+    shaped = statuses.select(
+        "order_id", "status", F.timestamp_micros("create_us").alias("create_ts"), F.timestamp_micros("pay_us").alias("pay_ts")
+    )
+    writer = shaped.writeStream.outputMode("append").foreachBatch(
+        lambda batch, batch_id: write_batch(batch, results_path, batch_id)
+    )
+    return start_query(writer, checkpoint, available_now, processing_time).start()

@@ -92,11 +92,12 @@ ORDERED_STATE_SCHEMA = (
 MATCH_SCHEMA = "first_seq long, last_seq long, user_id long, first_us long, last_us long, last_ip string"
 
 
-def _ordered_matches(context_size: int, match):
+def _ordered_matches(context_size: int, within_us: int, match):
     """Buffers a user's events until the watermark passes them, then walks
     them in (ts, seq) order after the kept context; ``match(events, i)``
     returns a match ending at position ``i`` or None. Events arriving behind
-    what was already released are dropped, as a stream drops late rows."""
+    what was already released are dropped, as a stream drops late rows. The
+    context is forgotten once no match within ``within_us`` can follow it."""
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         pt, ps, pc, pi, ct, cs, cc, ci = (list(x or []) for x in state.get) if state.exists else ([],) * 8
@@ -119,14 +120,12 @@ def _ordered_matches(context_size: int, match):
         events += [(pt[j], ps[j], pc[j], pi[j]) for j in ready]
         found = [m for i in range(start, len(events)) if (m := match(events, i)) is not None]
         keep = events[-context_size:] if context_size else []
-        state.update(
-            (
-                [pt[j] for j in waiting], [ps[j] for j in waiting], [pc[j] for j in waiting], [pi[j] for j in waiting],
-                [e[0] for e in keep], [e[1] for e in keep], [e[2] for e in keep], [e[3] for e in keep],
-            )
+        timers = [pt[j] for j in waiting[:1]] + [e[0] + within_us for e in keep[-1:] if e[0] + within_us > watermark_us]
+        values = (
+            [pt[j] for j in waiting], [ps[j] for j in waiting], [pc[j] for j in waiting], [pi[j] for j in waiting],
+            [e[0] for e in keep], [e[1] for e in keep], [e[2] for e in keep], [e[3] for e in keep],
         )
-        if waiting:
-            state.setTimeoutTimestamp(pt[waiting[0]] // 1000 + 1)
+        buffer.settle(state, values, timers)
         if found:
             out = pd.DataFrame(found, columns=["first_seq", "last_seq", "first_us", "last_us", "last_ip"])
             out.insert(2, "user_id", key[0])
@@ -159,7 +158,7 @@ def _takeover(within_us: int):
     return match
 
 
-def _ordered_pattern_stream(logins, results_path, checkpoint, context_size, match, columns, disorder, available_now, processing_time):
+def _ordered_pattern_stream(logins, results_path, checkpoint, context_size, within_us, match, columns, disorder, available_now, processing_time):
     events = (
         with_event_time_seconds(logins)
         .withWatermark("event_ts", spark_interval(disorder))
@@ -168,7 +167,7 @@ def _ordered_pattern_stream(logins, results_path, checkpoint, context_size, matc
         )
     )
     matches = events.groupBy("user_id").applyInPandasWithState(
-        _ordered_matches(context_size, match), MATCH_SCHEMA, ORDERED_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+        _ordered_matches(context_size, within_us, match(within_us)), MATCH_SCHEMA, ORDERED_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
     shaped = matches.select(
         *[
@@ -197,7 +196,7 @@ def login_fail_consecutive_stream(
     columns = [("first_seq", "first_seq"), ("last_seq", "last_seq"), ("user_id", "user_id"),
                ("first_us", "first_fail_ts"), ("last_us", "last_fail_ts")]
     return _ordered_pattern_stream(
-        logins, results_path, checkpoint, 1, _consecutive_failures(within_us), columns, disorder, available_now, processing_time
+        logins, results_path, checkpoint, 1, within_us, _consecutive_failures, columns, disorder, available_now, processing_time
     )
 
 
@@ -215,7 +214,7 @@ def login_takeover_stream(
     columns = [("first_seq", "first_seq"), ("last_seq", "success_seq"), ("user_id", "user_id"),
                ("first_us", "first_fail_ts"), ("last_us", "success_ts"), ("last_ip", "success_ip")]
     return _ordered_pattern_stream(
-        logins, results_path, checkpoint, 2, _takeover(within_us), columns, disorder, available_now, processing_time
+        logins, results_path, checkpoint, 2, within_us, _takeover, columns, disorder, available_now, processing_time
     )
 
 
@@ -259,10 +258,8 @@ def _bursts(within_us: int, min_fails: int):
                 found.append((first, last, cnt))
             is_open = False
         pt, ps, pc = buffer.columns_of(waiting, 3)
-        state.update((pt, ps, pc, last_t, last_s, is_open, anchor, first, last, cnt))
         timers = ([waiting[0][0]] if waiting else []) + ([anchor + within_us] if is_open else [])
-        if timers:
-            state.setTimeoutTimestamp(min(timers) // 1000 + 1)
+        buffer.settle(state, (pt, ps, pc, last_t, last_s, is_open, anchor, first, last, cnt), timers)
         if found:
             out = pd.DataFrame(found, columns=["first_us", "last_us", "fails"])
             out.insert(0, "user_id", key[0])
@@ -320,7 +317,8 @@ def _pairs_by_address(within_us: int):
         frontier = (previous[-1][0], previous[-1][1]) if previous else None
         if not state.hasTimedOut:
             buffer.add_rows(pending, batches, ["code", "user_id"], frontier)
-        ready, waiting = buffer.release(pending, state.getCurrentWatermarkMs() * 1000)
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        ready, waiting = buffer.release(pending, watermark_us)
         found = []
         for event in ready:
             if previous:
@@ -329,9 +327,8 @@ def _pairs_by_address(within_us: int):
                 if c0 == "fail" and c1 == "fail" and t1 - t0 < within_us:
                     found.append((s0, s1, key[0], t0, t1, 1 if u0 == u1 else 2))
             previous = [event]
-        state.update((*buffer.columns_of(waiting, 4), *buffer.columns_of(previous, 4)))
-        if waiting:
-            state.setTimeoutTimestamp(waiting[0][0] // 1000 + 1)
+        timers = [e[0] for e in waiting[:1]] + [e[0] + within_us for e in previous if e[0] + within_us > watermark_us]
+        buffer.settle(state, (*buffer.columns_of(waiting, 4), *buffer.columns_of(previous, 4)), timers)
         if found:
             yield pd.DataFrame(found, columns=["first_seq", "last_seq", "ip", "first_us", "last_us", "users"])
 

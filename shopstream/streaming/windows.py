@@ -20,15 +20,18 @@ from pyspark.sql.types import StructType
 
 from shopstream.functions.text import code
 from shopstream.functions.time import Duration, spark_interval, to_micros
+from shopstream.operators.distinct import BLOOM_BITS, visitor_bitmaps
 from shopstream.operators.ranking import top_n
+from shopstream.plans.marketing import TOTAL_BEHAVIOR, TOTAL_CHANNEL
 from shopstream.sources.access_log import requests
 from shopstream.sources.tables import page_views, with_event_time_seconds
-from shopstream.streaming.store import latest, read_batches, start_query, write_batch
+from shopstream.streaming.store import BATCH_COLUMN, latest, read_batches, start_query, write_batch
 
 ASCENDING = "1 millisecond"
 
 
 VISITOR_STORE = StructType().add("window_start", "timestamp").add("last_seq", "long").add("new_users", "long")
+BITMAP_COUNTS = StructType().add("window_start", "timestamp").add("uv", "long")
 RANKING = (
     StructType()
     .add("window_start", "timestamp")
@@ -158,6 +161,45 @@ def visitor_store(spark: SparkSession, store_path: str) -> DataFrame:
     )
 
 
+def bitmap_visitors_stream(
+    behavior: DataFrame,
+    counts_path: str,
+    bitmaps_path: str,
+    checkpoint: str,
+    bits: int = BLOOM_BITS,
+    available_now: bool = False,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Keeps the latest fixed-memory visitor count per hour, from one bitmap of
+    ``bits`` bits an hour; ``bitmap_visitors`` reads it.
+
+    Each micro-batch writes the bitmap chunks of its own page views, then merges
+    those of the hours it touched and writes their counts. Both go under the
+    batch id, so a replayed batch changes nothing. Late rows count, whatever
+    their lateness.
+    """
+    views = page_views(with_event_time_seconds(behavior))
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        chunks = visitor_bitmaps(batch, "event_ts", "user_id", "1h", bits)
+        chunks = chunks.select(F.timestamp_micros("window_us").alias("window_start"), "chunk", "bitmap")
+        write_batch(chunks, bitmaps_path, batch_id)
+        stored = read_batches(batch.sparkSession, bitmaps_path, chunks.schema).filter(F.col(BATCH_COLUMN) <= batch_id)
+        hours = stored.filter(F.col(BATCH_COLUMN) == batch_id).select("window_start").distinct()
+        touched = stored.filter(_between_ends(hours, "window_start")).join(hours, "window_start", "left_semi")
+        merged = touched.groupBy("window_start", "chunk").agg(F.bitmap_count(F.bitmap_or_agg("bitmap")).alias("n"))
+        write_batch(merged.groupBy("window_start").agg(F.sum("n").cast("long").alias("uv")), counts_path, batch_id)
+
+    writer = views.writeStream.foreachBatch(upsert)
+    return start_query(writer, checkpoint, available_now, processing_time).start()
+
+
+def bitmap_visitors(spark: SparkSession, counts_path: str) -> DataFrame:
+    """Current content of the hourly bitmap visitor counts."""
+    counts = latest(spark, counts_path, ["window_start"], BITMAP_COUNTS)
+    return counts.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "uv")
+
+
 def hot_urls_late_stream(
     access_log: DataFrame,
     counts_path: str,
@@ -232,14 +274,29 @@ def windowed_counts_stream(
     return start_query(writer, checkpoint, available_now, processing_time).start(results_path)
 
 
+def _promotions(marketing: DataFrame) -> DataFrame:
+    """Promotion events with trimmed codes and event time, uninstalls left out."""
+    events = marketing.withColumn("event_ts", F.timestamp_millis("ts_ms"))
+    events = events.withColumn("behavior", code("behavior")).withColumn("channel", code("channel"))
+    return events.filter(F.col("behavior") != F.lit("UNINSTALL"))
+
+
+def marketing_total_stream(
+    marketing: DataFrame, results_path: str, checkpoint: str, watermark: str = ASCENDING, **trigger
+) -> StreamingQuery:
+    """Promotion events over all channels, 1 h windows sliding by 10 s."""
+    events = _promotions(marketing).withColumns({"channel": F.lit(TOTAL_CHANNEL), "behavior": F.lit(TOTAL_BEHAVIOR)})
+    return windowed_counts_stream(
+        events, ["channel", "behavior"], "1h", "10s", "event_count", results_path, checkpoint, watermark, **trigger
+    )
+
+
 def marketing_by_channel_stream(
     marketing: DataFrame, results_path: str, checkpoint: str, watermark: str = ASCENDING, **trigger
 ) -> StreamingQuery:
     """Promotion events per channel and action, 1 h windows sliding by 10 s,
     uninstalls left out."""
-    events = marketing.withColumn("event_ts", F.timestamp_millis("ts_ms"))
-    events = events.withColumn("behavior", code("behavior")).withColumn("channel", code("channel"))
-    events = events.filter(F.col("behavior") != F.lit("UNINSTALL"))
+    events = _promotions(marketing)
     return windowed_counts_stream(
         events, ["channel", "behavior"], "1h", "10s", "event_count", results_path, checkpoint, watermark, **trigger
     )

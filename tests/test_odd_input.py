@@ -84,6 +84,28 @@ def test_late_pay_gives_one_timeout(spark, scratch_dir):
     assert spark.read.parquet(os.path.join(out, "timeout")).filter("order_id = 1").count() == 1
 
 
+def test_late_events_of_a_decided_order_change_nothing(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "in")
+    order = lambda seq, number, kind, second: (seq, at(second), number, kind, "", T0 + second)
+    steps = [
+        [order(1, 1, "create", 0), order(2, 1, "pay", 60)],
+        [order(3, 2, "create", 3000)],
+        [order(4, 3, "create", 9000)],
+        [order(5, 1, "create", 10), order(6, 4, "create", 9500)],  # the first is far behind the watermark
+        [order(7, 5, "create", 20000)],
+        [order(8, 6, "create", 40000)],
+    ]
+    write_steps(spark, folder, streams.ORDER_EVENTS_SCHEMA, steps)
+    feed = streams.read_folder_stream(spark, folder, streams.ORDER_EVENTS_SCHEMA, 1)
+    out, checkpoint = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "cp")
+    keyed.order_timeout_stream(feed, out, checkpoint, available_now=True).awaitTermination()
+    assert [r.create_seq for r in spark.read.parquet(os.path.join(out, "paid")).collect()] == [1]
+    timeouts = spark.read.parquet(os.path.join(out, "timeout")).collect()
+    assert sorted(r.create_seq for r in timeouts if r.create_seq != 8) == [3, 4, 6, 7]
+    state = spark.read.format("statestore").load(checkpoint)
+    assert [r.order_id for r in state.select("key.order_id").collect()] == [6]
+
+
 def test_visitor_store_after_a_batch_without_page_views(spark, scratch_dir):
     folder, store, seen, cp = (os.path.join(scratch_dir, p) for p in ("in", "store", "seen", "cp"))
     action = lambda seq, user, kind, second: (seq, at(second), user, 1, 1, kind, T0 + second)

@@ -385,3 +385,50 @@ def test_by_address_pattern_stream_equals_batch(spark, data_root, scratch_dir):
     patterns.login_fail_consecutive_by_ip_stream(feed, out, os.path.join(scratch_dir, "cp"), available_now=True).awaitTermination()
     got = read_batches(spark, out).drop("batch_id")
     assert rows(got) == rows(logins.login_fail_consecutive_by_ip(spark, base))
+
+
+def test_marketing_total_stream_equals_batch(spark, small, scratch_dir):
+    from shopstream.plans import marketing
+
+    src = os.path.join(small, "marketing_events.parquet")
+    last = pq.read_table(src).to_pandas()
+    end = int(last.ts_ms.max())
+    sentinel = pd.DataFrame([{"seq": -1, "arrival_ts": last.arrival_ts.max(), "user_id": "~end",
+                              "behavior": "CLICK", "channel": "~end", "ts_ms": end + 86_400_000}])
+    folder, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
+    stage(spark, src, folder, ["ts_ms", "seq"], 3, extra=sentinel)
+    feed = streams.read_folder_stream(spark, folder, streams.MARKETING_SCHEMA, 1)
+    windows.marketing_total_stream(feed, out, os.path.join(scratch_dir, "cp"), available_now=True).awaitTermination()
+    assert rows(spark.read.parquet(out)) == rows(marketing.marketing_total(spark, small))
+
+
+def test_bitmap_visitors_equal_batch_across_restart(spark, small, scratch_dir):
+    src = os.path.join(small, "user_behavior.parquet")
+    folder, counts, bitmaps = (os.path.join(scratch_dir, p) for p in ("in", "counts", "bitmaps"))
+    expected = rows(behavior.unique_visitors_bloom(spark, small), ["window_start", "window_end", "uv"])
+    # the last run reads all files again from a fresh checkpoint, and so rewrites its batches
+    for start, stop, checkpoint in ((0, 3, "cp"), (3, 5, "cp"), (0, 0, "again")):
+        stage(spark, src, folder, ["arrival_ts", "seq"], 5, start, stop)
+        feed = streams.read_folder_stream(spark, folder, streams.BEHAVIOR_SCHEMA, 1)
+        windows.bitmap_visitors_stream(
+            feed, counts, bitmaps, os.path.join(scratch_dir, checkpoint), available_now=True
+        ).awaitTermination()
+        if stop != 3:
+            assert rows(windows.bitmap_visitors(spark, counts)) == expected
+
+
+def test_order_pay_status_stream_equals_batch(spark, small, scratch_dir):
+    from shopstream.streaming import keyed
+
+    src = os.path.join(small, "order_events.parquet")
+    last = pq.read_table(src).to_pandas()
+    sentinel = pd.DataFrame([{"seq": -1, "arrival_ts": last.arrival_ts.max(), "order_id": -1,
+                              "event_type": "create", "tx_id": "", "ts": int(last.ts.max()) + 86400}])
+    folder, out, cp = (os.path.join(scratch_dir, p) for p in ("in", "out", "cp"))
+    for start, stop in ((0, 3), (3, 6)):
+        stage(spark, src, folder, ["ts", "seq"], 6, start, stop, extra=sentinel)
+        feed = streams.read_folder_stream(spark, folder, streams.ORDER_EVENTS_SCHEMA, 1)
+        keyed.order_pay_status_stream(feed, out, cp, remember="30d", available_now=True).awaitTermination()
+    got = read_batches(spark, out).drop("batch_id")
+    key = lambda found: sorted(map(repr, found.collect()))
+    assert key(got) == key(orders.order_pay_status(spark, small))
