@@ -7,8 +7,8 @@ part where plain MinHash would not. Texts that share sketches are compared word
 by word: shingles they have in common, then an alignment within a band.
 
 A sketch that many texts share, such as that of a passage they all quote, can't
-have all of them compared. If they don't end up in one class, they are sketched
-again with longer samples, which tell them apart.
+have all of them compared. If they don't end up in one class, all pairs of those
+texts that can be similar are found by their rare shingles instead.
 """
 
 from __future__ import annotations
@@ -32,10 +32,7 @@ AGREEING = 2  # sketches that candidates have in common; similar texts miss it o
 NEIGHBOURS = 4
 PORTION = 2000
 SEEDS = np.random.default_rng(5).integers(1, 1 << 63, SKETCHES, dtype=np.uint64)
-# For texts in crowded groups. Similar ones share each of these with a chance of a
-# quarter or more, so that of three dozen they miss two about once in 4,000.
-FINE_SAMPLED = 6
-FINE_SEEDS = np.random.default_rng(6).integers(1, 1 << 63, 3 * SKETCHES, dtype=np.uint64)
+CELL_BITS = 22  # of a shingle's hash, to count how common it is
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
@@ -43,7 +40,7 @@ def shingles(words: np.ndarray) -> np.ndarray:
     return window_hashes(words, min(SHINGLE, len(words))) if len(words) else words
 
 
-def order_sketches(words: np.ndarray, seeds: np.ndarray = SEEDS, sampled: int = SAMPLED) -> np.ndarray:
+def order_sketches(words: np.ndarray) -> np.ndarray:
     """Sketches of one text, one for each seed; none if it has no words."""
     kmers = shingles(words)
     if not len(kmers):
@@ -55,27 +52,24 @@ def order_sketches(words: np.ndarray, seeds: np.ndarray = SEEDS, sampled: int =
     occurrence = np.empty(len(kmers), np.uint64)
     occurrence[order] = np.arange(len(kmers)) - np.repeat(starts, np.diff(np.append(starts, len(kmers))))
     labelled = kmers + occurrence * np.uint64(0x9E3779B97F4A7C15)
-    n = min(sampled, len(kmers))
-    sketches = []
-    for some in np.split(seeds, len(seeds) // SKETCHES):
-        values = (labelled[None, :] ^ some[:, None]) * np.uint64(0xD6E8FEB86659FD93)
-        values ^= values >> np.uint64(32)
-        places = np.argpartition(values, n - 1, axis=1)[:, :n] if n < len(kmers) else np.tile(np.arange(n), (SKETCHES, 1))
-        places.sort(axis=1)
-        sketch = some.copy()
-        for k in range(n):
-            sketch = mix(sketch * np.uint64(31) + labelled[places[:, k]])
-        sketches.append(sketch)
-    return np.concatenate(sketches).view(np.int64)
-
-
-def sketch_texts(df: DataFrame, key: str, text: str, seeds: np.ndarray = SEEDS, sampled: int = SAMPLED) -> DataFrame:
+    n = min(SAMPLED, len(kmers))
+    values = (labelled[None, :] ^ SEEDS[:, None]) * np.uint64(0xD6E8FEB86659FD93)
+    values ^= values >> np.uint64(32)
+    places = np.argpartition(values, n - 1, axis=1)[:, :n] if n < len(kmers) else np.tile(np.arange(n), (SKETCHES, 1))
+    places.sort(axis=1)
+    sketch = SEEDS.copy()
+    for k in range(n):
+        sketch = mix(sketch * np.uint64(31) + labelled[places[:, k]])
+    return sketch.view(np.int64)
+
+
+def sketch_texts(df: DataFrame, key: str, text: str) -> DataFrame:
     """Key, content (two hashes of the text) and sketches of each row."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text")):
             words = words_of(batch.column("text"), WORD_BYTES, LOWER)
-            sketches = [order_sketches(words.hashes[a:b], seeds, sampled) for a, b in zip(words.bounds, words.bounds[1:])]
+            sketches = [order_sketches(words.hashes[a:b]) for a, b in zip(words.bounds, words.bounds[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(sketches, pa.list_(pa.int64()))], ["key", "h1", "h2", "sketches"])
 
     content = F.coalesce(text, F.lit(""))
@@ -115,12 +109,80 @@ def candidate_pairs(groups: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def undecided(groups: DataFrame, classes: DataFrame) -> DataFrame:
-    """Keys in groups that were too large to compare in full and whose texts are of
-    several classes (node, component)."""
+    """Keys, with their class, in groups that were too large to compare in full and
+    whose texts are of several classes (node, component)."""
     crowded = groups.filter(F.col("size") > NEIGHBOURS + 1).select("sketch", "key")
     placed = crowded.join(classes, F.col("key") == F.col("node"), "left").select("sketch", "key", F.coalesce("component", "key").alias("class"))
     several = placed.groupBy("sketch").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high").select("sketch")
-    return placed.join(several, "sketch").select("key").distinct()
+    return placed.join(several, "sketch").select("key", "class").distinct()
+
+
+def distinct_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Parts of the batches, with the shingles of each text."""
+    for batch in (part for whole in batches for part in slices(whole, "text")):
+        words = words_of(batch.column("text"), WORD_BYTES, LOWER)
+        yield batch, [np.unique(shingles(words.hashes[a:b])) for a, b in zip(words.bounds, words.bounds[1:])]
+
+
+def cells(found: np.ndarray) -> np.ndarray:
+    return (found >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+
+
+def commonness(texts: DataFrame) -> np.ndarray:
+    """How many of ``texts`` have a shingle, by its cell. Shingles that share a cell
+    count together, so the number is never too small."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, found in distinct_shingles(batches):
+            cell, n = np.unique(cells(np.concatenate(found)), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(n)], ["cell", "n"])
+
+    table = texts.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).filter("n > 1").toPandas()
+    common = np.ones(1 << CELL_BITS, np.int64)
+    common[table["cell"].to_numpy(np.int64)] = table["n"].to_numpy(np.int64)
+    return common
+
+
+def crossing_pairs(texts: DataFrame) -> DataFrame:
+    """All pairs (a, b) of keys of ``texts`` (key, class, text) that are of different
+    classes and can be similar.
+
+    Sort the shingles of every text from rare to common. Two texts with four fifths
+    of them in common then share one that is in the first fifth of the longer text
+    and in the first ninth of the shorter. What a whole family of texts has in common
+    comes later, unless nearly all of a text is that.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(commonness(texts))
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["shingle", "key", "class", "size", "before", "after", "first"]
+        for batch, found in distinct_shingles(batches):
+            rows = []
+            for i, own in enumerate(found):
+                common = shared.value[cells(own)]
+                order = np.lexsort((own, common))
+                size, single = len(own), int((common == 1).sum())
+                # Rounded down, so that no pair is lost to the last digit.
+                least, least_short = (int(np.ceil(share * size - 1e-6)) for share in (SIMILARITY, 2 * SIMILARITY / (1 + SIMILARITY)))
+                # Those that no other text has come first and can't be shared.
+                place = np.arange(single, size - least + 1 if size else 0)
+                rows.append((own[order[place]].view(np.int64), np.full(len(place), i), np.full(len(place), size), place - single, size - place, place <= size - least_short))
+            shingle, row, size, before, after, first = (np.concatenate(x) for x in zip(*rows))
+            key, of = (batch.column(c).take(pa.array(row)) for c in ("key", "class"))
+            yield pa.RecordBatch.from_arrays([pa.array(shingle), key, of, *(pa.array(x) for x in (size, before, after, first))], names)
+
+    found = keep(texts.select("key", "class", "text").mapInArrow(rare, "shingle long, key long, class long, size long, before long, after long, first boolean"))
+    # Texts of a shingle's largest class only meet those of other classes.
+    by_class = found.groupBy("shingle", "class").agg(F.count("*").alias("n")).groupBy("shingle")
+    largest = by_class.agg(F.max_by("class", F.struct("n", "class")).alias("largest"), F.count("*").alias("classes")).filter("classes > 1")
+    placed = keep(found.join(largest.drop("classes"), "shingle").withColumn("main", F.col("class") == F.col("largest")).drop("largest"))
+    meets = F.when(F.col("main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    short = placed.filter("first").withColumn("main", F.explode(meets)).alias("s")
+    common = F.least("s.before", "l.before") + F.least("s.after", "l.after")
+    similar_at_best = common * (1 + SIMILARITY) + 1e-6 >= SIMILARITY * (F.col("s.size") + F.col("l.size"))
+    together = (F.col("s.shingle") == F.col("l.shingle")) & (F.col("s.main") == F.col("l.main")) & (F.col("s.class") != F.col("l.class"))
+    pairs = short.join(placed.alias("l"), together & (F.col("s.size") <= F.col("l.size")) & similar_at_best)
+    return keep(pairs.select(F.least("s.key", "l.key").alias("a"), F.greatest("s.key", "l.key").alias("b")).distinct())
 
 
 def aligned_words(a: np.ndarray, b: np.ndarray) -> int:
@@ -196,10 +258,9 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     groups = sketch_groups(sketches)
     classes = connected_components(verified(candidate_pairs(groups, sketches), df, key, text))
 
-    crowd = keep(undecided(groups, classes)).withColumnRenamed("key", "_key")
-    again = df.select(key, text).join(crowd, F.col(key) == F.col("_key"), "left_semi")
-    finer = keep(sketch_texts(again, key, text, FINE_SEEDS, FINE_SAMPLED).groupBy("key").agg(F.min_by("sketches", "h1").alias("sketches")))
-    links = verified(candidate_pairs(sketch_groups(finer), finer), df, key, text)
+    crowd = keep(undecided(groups, classes))
+    crowded = keep(df.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).join(crowd, "key"))
+    links = verified(crossing_pairs(crowded), df, key, text)
     classes = connected_components(links.union(classes.select("node", "component")))
 
     members = sketched.join(texts.select("h1", "h2", "text_id"), ["h1", "h2"], "left").withColumn("text_id", F.when(F.col("key").isNotNull(), F.col("text_id")))

@@ -150,6 +150,17 @@ def test_near_duplicates_within_a_crowd_that_shares_a_passage(documents):
     assert {i: r.class_id for i, r in got.items()} == {i: i - i % 2 for i, _ in rows}
 
 
+def test_near_duplicates_within_a_family_that_is_nearly_similar(documents):
+    template = prose(200, 6)
+    rows = []
+    for i in range(600):
+        own = prose(30, 1000 + i).split()
+        near = [f"new{i}" if k % 7 == 3 else word for k, word in enumerate(own)]
+        rows += [(2 * i, f"{template} {' '.join(own)}"), (2 * i + 1, f"{template} {' '.join(near)}")]
+    got = by_id(near_dedup.near_duplicates(documents(rows)))
+    assert {i: r.class_id for i, r in got.items()} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_near_duplicates_of_odd_rows(documents):
     got = near_dedup.near_duplicates(documents(odd_rows() + [(20, "ONE!"), (21, "?!")])).collect()
     assert len(got) == len(odd_rows()) + 2
