@@ -3,8 +3,9 @@
 Parser events cut a page into lines, at the elements that browsers start on a
 new line. A line's ratio is its text per tag; the ratios are smoothed with a
 Gaussian so that short paragraphs rise with their neighbours, and lines above a
-threshold form content clusters. The innermost element that holds most of the
-clustered text is the article; its lines are the result.
+threshold form content clusters. The element that holds most of the clustered text
+may be one long list or table of the article, so the result is all lines of the
+``article`` or ``main`` around it, or else of what encloses all clusters.
 """
 
 from __future__ import annotations
@@ -51,6 +52,7 @@ class PageLines(HTMLParser):
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.open: list[tuple[str, int, bool]] = []  # name, number, whether its text is skipped
         self.path: tuple[int, ...] = ()
+        self.names: dict[int, str] = {}
         self.elements = 0
         self.text: list[str] = []
         self.tags = 0
@@ -76,6 +78,7 @@ class PageLines(HTMLParser):
         if tag in HOLDERS or skipped != around:
             self.elements += 1
             self.open.append((tag, self.elements, skipped))
+            self.names[self.elements] = tag
             self.path = tuple(number for _, number, _ in self.open)
 
     def handle_endtag(self, tag: str) -> None:
@@ -117,8 +120,12 @@ def main_text(html: str) -> str:
             for element in path:
                 inside[element] = inside.get(element, 0) + n
     # Elements are numbered as they open, so of those that hold enough the last is the innermost.
-    article = max((e for e, n in inside.items() if n >= CONTENT_SHARE * size[content].sum()), default=None)
-    return " ".join(text for (text, _, path), chosen in zip(lines, content) if (article in path if article else chosen))
+    densest = max((e for e, n in inside.items() if n >= CONTENT_SHARE * size[content].sum()), default=None)
+    around = next((path[: path.index(densest) + 1] for _, _, path in lines if densest in path), ())
+    named = [next((e for e in around if page.names[e] == name), None) for name in ("article", "main")]
+    everything = max((e for e, n in inside.items() if n == size[content].sum()), default=None)
+    article = named[0] or named[1] or everything
+    return " ".join(text for text, _, path in lines if article is None or article in path)
 
 
 def extract_text(df: DataFrame, html: str = "html") -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 
 import pyarrow as pa
+import pytest
 
 from shopstream.llm import language, toxicity
 from shopstream.llm.extraction import extract_text, main_text
@@ -79,6 +80,14 @@ def test_article_without_its_surroundings():
     assert main_text(page) == f"Fish & chips {BODY} Short. bold new line {BODY}"
 
 
+@pytest.mark.parametrize("outer", ["article", "main", "div"])
+@pytest.mark.parametrize("inner", ["ul><li", "table><tr><td", "blockquote><p", "section><p", "div><p"])
+def test_article_with_one_long_part(outer, inner):
+    ends = "".join(f"</{tag}>" for tag in reversed(inner.split("><")))
+    page = f"<body><nav>Home</nav><{outer}><h1>Title</h1><p>{BODY}</p><{inner}>{f'{BODY}<br>' * 9}{ends}<section><h2>More</h2><p>{BODY}</p></section></{outer}><footer>us</footer>"
+    assert main_text(page) == " ".join(["Title", BODY, *[BODY] * 9, "More", BODY])
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "<p"), (4, f"<div><p>{BODY}"), (5, "<nav>menu</nav>"), (6, "<p>" * 3000 + BODY)]
     got = {r.page_id: r.main_text for r in extract_text(spark.createDataFrame(rows, "page_id long, html string")).collect()}
