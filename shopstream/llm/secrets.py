@@ -2,9 +2,9 @@
 
 Fixed patterns find passwords, access keys and long hexadecimal values. Long
 mixed values without such a form are candidates too. Over the whole corpus,
-each value is counted by the owners and repositories in which it stands: one
-that many owners share is a copied example, one that a single owner has looks
-like a live credential. Candidates without a fixed form are reported only if
+each value is counted by the owners and repositories in which it stands, where
+identical texts count once: one that several of both share is a copied example,
+any other looks like a live credential. Candidates without a fixed form are reported only if
 they look live.
 """
 
@@ -24,7 +24,7 @@ PATTERNS = (
     ("bare", r"(?<![A-Za-z0-9_-])((?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{32,}+)", 1, 32),
 )
 FIXED_KINDS = 3
-MOST_OWNERS = 1
+MOST_OWNERS = MOST_REPOSITORIES = 1
 
 
 def matches(text: Column, kind: int) -> Column:
@@ -62,9 +62,10 @@ def joined(spans: Column) -> Column:
 
 def find_secrets(df: DataFrame, key: str = "doc_id", text: str = "text", owner: str = "source") -> DataFrame:
     """One row for each row of ``df``: the key, ``spans`` (structs of start, kind,
-    end, owners, live) and ``n_live``.
+    end, owners, repositories, live) and ``n_live``.
 
-    A row is a repository of its owner. The whole text is searched; a null text
+    A row is a repository of its owner; rows with the same text are one, of the
+    alphabetically first owner. The whole text is searched; a null text
     has no secrets. Matches of a kind are the leftmost ones that don't overlap;
     different kinds may. Rows without an owner count as one owner together.
     Repeated rows are each reported. An empty table gives an empty result.
@@ -75,11 +76,13 @@ def find_secrets(df: DataFrame, key: str = "doc_id", text: str = "text", owner:
         .select("key", "owner", F.xxhash64("text").alias("content"), spans.alias("spans"))
     )
     each = found.select("key", "content", "owner", F.explode_outer("spans").alias("span")).withColumn("value", F.xxhash64("span.value"))
-    # Distinct owners first, so a value with many copies is counted in parts.
-    owners = each.filter("span is not null").groupBy("value", "owner").agg(F.count("*").alias("n")).groupBy("value").agg(F.count("*").alias("owners"))
+    # Distinct texts and owners first, so a value with many copies is counted in parts.
+    texts = each.filter("span is not null").groupBy("value", "content").agg(F.min("owner").alias("owner"))
+    owners = texts.groupBy("value", "owner").agg(F.count("*").alias("n")).groupBy("value").agg(F.count("*").alias("owners"), F.sum("n").alias("repositories"))
+    copied = (F.col("owners") > MOST_OWNERS) & (F.col("repositories") > MOST_REPOSITORIES)
     judged = F.when(
         F.col("span").isNotNull(),
-        F.struct("span.start", "span.kind", "span.end", "owners", (F.col("owners") <= MOST_OWNERS).alias("live")),
+        F.struct("span.start", "span.kind", "span.end", "owners", "repositories", (~copied).alias("live")),
     )
     rows = (
         each.join(owners, "value", "left")

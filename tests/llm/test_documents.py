@@ -260,6 +260,14 @@ def test_secrets_are_found_and_judged(documents):
     assert [s[0] for s in got[4][0]] == ["access"]
 
 
+def test_copy_of_a_text_by_another_owner_is_no_example(documents):
+    # Made-up credentials.
+    live, example = "Xw5" * 12, "Vt4" * 12
+    rows = [(1, f"a {live}", None, "a"), (2, f"a {live}", None, "b"), (3, f"c {example}", None, "a"), (4, f"d {example}", None, "b")]
+    got = {r.doc_id: [(s.owners, s.repositories, s.live) for s in r.spans] for r in secrets.find_secrets(documents(rows)).collect()}
+    assert got == {1: [(1, 1, True)], 2: [(1, 1, True)], 3: [], 4: []}
+
+
 def test_checksum_of_shards_is_unsigned(spark, documents, scratch_dir):
     documents([(1, "é"), (2, None)]).write.parquet(f"{scratch_dir}/documents.parquet")
     got = by_id(sharding.shard_documents(spark, scratch_dir))
