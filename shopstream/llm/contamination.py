@@ -84,8 +84,11 @@ def find_phrases(
     meets = moved.groupBy("key", "item", "begin").agg(F.count_distinct("offset").alias("met"))
     exact = meets.join(phrases, "item").filter(F.col("met") >= needed).groupBy("key").agg(F.collect_list(F.struct("item", "terms", "span", "begin")).alias("found"))
     total = anchors.groupBy("item").agg(F.count_distinct("offset").alias("anchors"))
+    # Zones overlap by half, so that every span of SLACK places lies whole in one.
+    zone = F.floor(F.col("begin") / SLACK)
     near = (
-        moved.groupBy("key", "item", F.floor(F.col("begin") / SLACK).alias("zone"))
+        moved.select("key", "item", "offset", F.explode(F.array(zone, zone + 1)).alias("zone"))
+        .groupBy("key", "item", "zone")
         .agg(F.count_distinct("offset").alias("met"))
         .join(total, "item")
         .filter((F.col("met") >= ANCHORS) & (2 * F.col("met") >= F.col("anchors")))

@@ -206,6 +206,13 @@ def test_contamination_equals_brute_force(documents, spark):
     assert got == sorted(expected, key=repr)
 
 
+def test_edited_phrase_is_near_wherever_it_stands(documents, spark):
+    item = "first ka lo mi nu last"
+    rows = [(i, f"{'so ' * i}first ka lo or mi nu last {'ka lo mi nu ' * 5}") for i in range(16)]
+    found = contamination.find_phrases(documents(rows), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {r.doc_id: (r.n_hit, r.near_items) for r in found.collect()} == {i: (0, 1) for i in range(16)}
+
+
 def test_contamination_without_items(documents, spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert {r.n_hit for r in contamination.find_phrases(documents(odd_rows()), none).collect()} == {0}
