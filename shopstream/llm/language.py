@@ -3,8 +3,8 @@
 A text becomes a TF-IDF vector of its character n-grams. Each language has
 several centroids, found by spherical k-means over sample texts, as one language
 holds several kinds of text. A text gets the language of the centroid with the
-highest cosine, and is rejected if even that one is farther away than nearly all
-sample texts are from theirs.
+highest cosine, and is rejected if even that one is farther away than sample texts
+of that language and length are from centroids that were found without them.
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ NGRAMS = (1, 2, 3)
 CENTROIDS = 4
 SAMPLE_TEXTS = 500  # per language, whole texts
 SCORED_TOGETHER = 256
+LENGTHS = 16  # classes of text length, each twice as long as the one before
+ENOUGH = 20  # texts to tell how far away those of a length are
+SPREAD = 6.0  # standard deviations that a text may be farther away than the mean
 UNKNOWN = "und"
 
 
@@ -32,7 +35,7 @@ class LanguageModel(NamedTuple):
     languages: list[str]  # of each centroid
     centroids: np.ndarray
     idf: np.ndarray
-    least: float  # a text whose best cosine is lower is rejected
+    least: np.ndarray  # by centroid and length: a text whose best cosine is lower is rejected
 
 
 def ngram_counts(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -64,6 +67,43 @@ def unit_vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
+def length_classes(counts: np.ndarray) -> np.ndarray:
+    return np.log2(np.maximum(counts.sum(axis=1), 1)).astype(int).clip(0, LENGTHS - 1)
+
+
+def find_centroids(vectors: np.ndarray) -> np.ndarray:
+    """Centroids of one language, by spherical k-means."""
+    random = np.random.default_rng(7)
+    means = vectors[random.choice(len(vectors), min(CENTROIDS, len(vectors)), replace=False)]
+    for _ in range(12):
+        own = (vectors @ means.T).argmax(axis=1)
+        means = np.stack([vectors[own == k].mean(axis=0) if (own == k).any() else means[k] for k in range(len(means))])
+        means /= np.maximum(np.linalg.norm(means, axis=1, keepdims=True), 1e-9)
+    return means
+
+
+def least_cosines(texts: list[str], vectors: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """For each length, the lowest cosine that texts of a language are expected to have.
+
+    Each half of the texts, whole and cut to all shorter lengths, is held against
+    centroids of the other half. Lengths that few texts have take the limit of the next
+    shorter one; without texts to compare, nothing is too far away.
+    """
+    lengths, cosines = [np.zeros(0, int)], [np.zeros(0)]
+    for half in (0, 1) if len(texts) > 1 else ():
+        means = find_centroids(vectors[1 - half :: 2])
+        pieces = [t[:n] for t in texts[half::2] for n in (*(1 << k for k in range(2, LENGTHS) if 1 << k < len(t)), len(t))]
+        for _, counts in ngram_counts(pa.array([t for t in pieces if any(map(str.isalpha, t))], pa.string())):
+            lengths.append(length_classes(counts))
+            cosines.append((unit_vectors(counts, idf) @ means.T).max(axis=1))
+    length, cosine = np.concatenate(lengths), np.concatenate(cosines)
+    least = np.zeros(LENGTHS)
+    for k in range(LENGTHS):
+        same = cosine[length == k]
+        least[k] = max(0.0, same.mean() - SPREAD * same.std()) if len(same) >= ENOUGH else least[max(0, k - 1)]
+    return least
+
+
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id") -> LanguageModel:
     """Fit on at most ``SAMPLE_TEXTS`` texts a language, those with the smallest
     hashes of their key, so the sample is spread over all labelled rows.
@@ -81,27 +121,25 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", k
         .select(lang, text)
         .toPandas()
     )
-    names = sorted(sample[lang].unique())
+    return fit_samples({name: texts.tolist() for name, texts in sample.groupby(lang)[text]})
+
+
+def fit_samples(samples: dict[str, list[str]]) -> LanguageModel:
+    """Fit on texts with letters, by language."""
+    names = sorted(samples)
     if not names:
-        return LanguageModel([], np.zeros((0, FEATURES), np.float32), np.ones(FEATURES, np.float32), 1.0)
-    counts = [np.concatenate([c for _, c in ngram_counts(pa.array(sample.loc[sample[lang] == name, text]))]) for name in names]
+        return LanguageModel([], np.zeros((0, FEATURES), np.float32), np.ones(FEATURES, np.float32), np.zeros((0, LENGTHS)))
+    counts = [np.concatenate([c for _, c in ngram_counts(pa.array(samples[name], pa.string()))]) for name in names]
     n = sum(map(len, counts))
     idf = np.log((1 + n) / (1 + sum((c > 0).sum(axis=0) for c in counts))).astype(np.float32) + 1
-    centroids, languages, nearest = [], [], []
+    centroids, languages, least = [], [], []
     for name, rows in zip(names, counts):
         vectors = unit_vectors(rows, idf)
-        random = np.random.default_rng(7)
-        means = vectors[random.choice(len(vectors), min(CENTROIDS, len(vectors)), replace=False)]
-        for _ in range(12):
-            own = (vectors @ means.T).argmax(axis=1)
-            means = np.stack([vectors[own == k].mean(axis=0) if (own == k).any() else means[k] for k in range(len(means))])
-            means /= np.maximum(np.linalg.norm(means, axis=1, keepdims=True), 1e-9)
+        means = find_centroids(vectors)
         centroids.append(means)
         languages += [name] * len(means)
-        nearest.append((vectors @ means.T).max(axis=1))
-    # Half of what the farthest thousandth of the sample still reach.
-    least = float(np.quantile(np.concatenate(nearest), 0.001)) / 2
-    return LanguageModel(languages, np.concatenate(centroids).astype(np.float32), idf, least)
+        least += [least_cosines(samples[name], vectors, idf)] * len(means)
+    return LanguageModel(languages, np.concatenate(centroids).astype(np.float32), idf, np.stack(least))
 
 
 def has_letter(text: Column) -> Column:
@@ -124,17 +162,18 @@ def identify_languages(df: DataFrame, model: LanguageModel, text: str = "text")
         names = np.array([*languages, UNKNOWN], object)
         for batch in batches:
             best = np.full(batch.num_rows, len(languages))
-            score = np.zeros(batch.num_rows)
+            score, limit = np.zeros((2, batch.num_rows))
             if languages:
                 for first, counts in ngram_counts(batch.column("_text")):
                     cosines = unit_vectors(counts, idf) @ centroids.T
                     best[first : first + len(counts)] = cosines.argmax(axis=1)
                     score[first : first + len(counts)] = cosines.max(axis=1).clip(0, 1)
+                    limit[first : first + len(counts)] = least[cosines.argmax(axis=1), length_classes(counts)]
             letters = batch.column("_letters").to_numpy(zero_copy_only=False)
             best[~letters], score[~letters] = len(languages), 0
             kept = batch.drop_columns(["_text", "_letters"])
             yield pa.RecordBatch.from_arrays(
-                [*kept.columns, pa.array(names[best], pa.string()), pa.array(score), pa.array(letters & (score >= least))],
+                [*kept.columns, pa.array(names[best], pa.string()), pa.array(score), pa.array(letters & bool(languages) & (score >= limit))],
                 [*kept.schema.names, "lang_pred", "lang_score", "lang_accepted"],
             )
 

@@ -28,6 +28,14 @@ def test_language_of_held_out_and_odd_texts(documents):
     assert got[4].lang_pred == "bb"
 
 
+def test_unknown_language_is_rejected_and_short_texts_are_not(documents, monkeypatch):
+    monkeypatch.setitem(SYLLABLES, "dd", ["ka", "ri", "mo"])  # the letters of the first one
+    model = language.fit_languages(documents([(i, invented(lang, 1 + i // 2 % 40, i), lang) for i, lang in enumerate(["aa", "bb"] * 80)]))
+    rows = [(i, invented(lang, 4 + i % 40, i)) for i, lang in enumerate(["aa", "bb", "dd"] * 20, 1000)]
+    got = {r.doc_id: r.lang_accepted for r in language.identify_languages(documents(rows), model).collect()}
+    assert got == {i: (i - 1000) % 3 != 2 for i, _ in rows}
+
+
 def test_language_model_without_labels(documents):
     model = language.fit_languages(documents([(1, "abc")]))
     assert [r.lang_pred for r in language.identify_languages(documents([(1, "abc")]), model).collect()] == ["und"]
