@@ -3,32 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import math
 import os
 
 import duckdb
 import pandas as pd
 
-FEED_TABLES = (
-    "user_behavior",
-    "landing_lines",
-    "access_log",
-    "marketing_events",
-    "ad_clicks",
-    "logins",
-    "gateway_logins",
-    "order_events",
-    "receipts",
-)
-
-
 def duckdb_result(sql: str, base_dir: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in FEED_TABLES:
-        path = os.path.join(base_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for path in glob.glob(os.path.join(base_dir, "*.parquet")):
+        name = os.path.splitext(os.path.basename(path))[0]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).df()
 
 
