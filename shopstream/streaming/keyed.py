@@ -1,4 +1,4 @@
-"""Streaming jobs with custom keyed state (``applyInPandasWithState``).
+"""Streaming jobs with custom keyed state.
 
 - ``click_cap_stream``: the click-fraud cap per (user, ad, UTC day). State is
   the day's click count and whether the warning was sent; the day is part of
@@ -7,8 +7,8 @@
   warnings go to separate outputs.
 - ``order_deadline_stream``: one verdict per created order once the
   watermark passes create + timeout: 'paid' when a pay lies within the
-  timeout of the create on either side, else 'timeout'. State holds the
-  earliest create and the order's pay times until the verdict.
+  timeout of the create on either side, else 'timeout'. One timer of an order
+  brings the verdict, another forgets the order later.
 - ``order_timeout_stream``: each create takes the first later pay in
   event-time order; events wait in state until the watermark passes them
   (``shopstream.streaming.buffer``), paid and timed-out creates go to
@@ -30,6 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shopstream.functions.text import code
@@ -119,41 +120,72 @@ def click_cap_stream(
 
 
 VERDICT_SCHEMA = "order_id long, create_ts timestamp, verdict_ts timestamp, status string"
-ORDER_STATE_SCHEMA = "create_us long, pays array<long>"
 
 
-def _deadline(timeout_us: int):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        create_us, pays = state.get if state.exists else (None, [])
-        pays = list(pays or [])
-        if not state.hasTimedOut:
-            rows = pd.concat(list(batches))
-            creates = rows.loc[rows["is_create"], "event_us"]
+class OrderVerdict(StatefulProcessor):
+    """One verdict for each created order, at its deadline.
+
+    An order has up to two timers: its deadline, and the moment from which no event
+    of it is expected any more. Until then a decided order stays known, so that a
+    repeated create gives no second verdict. Pays without a create are forgotten
+    after the same time.
+    """
+
+    def __init__(self, timeout_us: int, memory_us: int):
+        self.timeout_us = timeout_us
+        self.memory_us = memory_us
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.order = handle.getValueState("order", "create_us long, deadline_ms long, forget_ms long, decided boolean")
+        self.pays = handle.getListState("pays", "pay_us long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        create_us, deadline_ms, forget_ms, decided = self.order.get() if self.order.exists() else (None, None, None, False)
+        events = pd.concat(list(rows))
+        if not decided:
+            creates = events.loc[events["is_create"], "event_us"]
             if len(creates):
-                first = int(creates.min())
-                create_us = first if create_us is None else min(create_us, first)
-            pays += [int(x) for x in rows.loc[rows["is_pay"], "event_us"]]
-            horizon_ms = ((create_us if create_us is not None else max(pays, default=0)) + timeout_us) // 1000 + 1
-            if horizon_ms > state.getCurrentWatermarkMs():
-                state.update((create_us, pays))
-                state.setTimeoutTimestamp(horizon_ms)
-                return
-            # the deadline has passed already, with this order's timer still to fire
-        if state.exists:
-            state.remove()
-        if create_us is None:
-            return
-        paid = any(abs(p - create_us) <= timeout_us for p in pays)
-        yield pd.DataFrame(
-            {
-                "order_id": [key[0]],
-                "create_ts": [pd.Timestamp(create_us, unit="us")],
-                "verdict_ts": [pd.Timestamp(create_us + timeout_us, unit="us")],
-                "status": ["paid" if paid else "timeout"],
-            }
-        )
+                create_us = int(creates.min()) if create_us is None else min(create_us, int(creates.min()))
+            for pay_us in events.loc[events["is_pay"], "event_us"]:
+                self.pays.appendValue((int(pay_us),))
+            # A create whose deadline has passed is decided by the next watermark.
+            due = None if create_us is None else max((create_us + self.timeout_us) // 1000 + 1, timerValues.getCurrentWatermarkInMs() + 1)
+            deadline_ms = self._move(deadline_ms, due)
+        forgotten = (int(events["event_us"].max()) + self.memory_us) // 1000
+        forget_ms = self._move(forget_ms, max(forgotten, (deadline_ms or 0) + 1, forget_ms or 0))
+        self.order.update((create_us, deadline_ms, forget_ms, decided))
+        return iter(())
+
+    def _move(self, timer: int | None, due: int | None) -> int | None:
+        if due != timer:
+            if timer is not None:
+                self.handle.deleteTimer(timer)
+            if due is not None:
+                self.handle.registerTimer(due)
+        return due
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        create_us, deadline_ms, forget_ms, decided = self.order.get()
+        fired = expiredTimerInfo.getExpiryTimeInMs()
+        if fired == deadline_ms and not decided:
+            paid = any(abs(pay_us - create_us) <= self.timeout_us for (pay_us,) in self.pays.get())
+            self.pays.clear()
+            self.order.update((create_us, None, forget_ms, True))
+            yield pd.DataFrame(
+                {
+                    "order_id": [key[0]],
+                    "create_ts": [pd.Timestamp(create_us, unit="us")],
+                    "verdict_ts": [pd.Timestamp(create_us + self.timeout_us, unit="us")],
+                    "status": ["paid" if paid else "timeout"],
+                }
+            )
+        elif fired == forget_ms:
+            self.pays.clear()
+            self.order.clear()
 
-    return step
+    def close(self) -> None:
+        pass
 
 
 def order_deadline_stream(
@@ -161,13 +193,15 @@ def order_deadline_stream(
     out_dir: str,
     checkpoint: str,
     timeout: Duration = "15m",
-    delay: Duration = "1 minute",
+    delay: Duration = "15m",
+    memory: Duration = "1d",
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Emits each created order's verdict once the watermark passes its
-    deadline; paid orders go to ``out_dir/paid`` and timeouts to
-    ``out_dir/timeout``."""
+    """Emits one verdict for each created order once the watermark (``delay``
+    behind the newest event) passes its deadline; paid orders go to
+    ``out_dir/paid`` and timeouts to ``out_dir/timeout``. Events of an order that
+    follow its last one within ``memory`` change nothing about its verdict."""
     events = with_event_time_seconds(order_events).withWatermark("event_ts", spark_interval(delay))
     flagged = events.select(
         "order_id",
@@ -176,8 +210,8 @@ def order_deadline_stream(
         (code("event_type") == F.lit("create")).alias("is_create"),
         (code("event_type") == F.lit("pay")).alias("is_pay"),
     ).filter(F.col("is_create") | F.col("is_pay"))
-    verdicts = flagged.groupBy("order_id").applyInPandasWithState(
-        _deadline(to_micros(timeout)), VERDICT_SCHEMA, ORDER_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    verdicts = flagged.groupBy("order_id").transformWithStateInPandas(
+        OrderVerdict(to_micros(timeout), to_micros(memory)), VERDICT_SCHEMA, "append", "EventTime"
     )
 
     def split(batch: DataFrame, batch_id: int) -> None:

@@ -3,8 +3,10 @@ hourly visitor store, and the path leaderboard that re-ranks on late lines.
 
 Event time comes from the feed; watermarks bound the state Spark keeps:
 
-- the item leaderboard uses an ascending watermark (1 ms behind the maximum
-  event time seen) and emits each window's ranking once the window closed;
+- windows whose every event counts close once the watermark, by default as far
+  behind the newest event as the feeds' latest rows, has passed their end; with
+  the watermark ``ASCENDING`` the item leaderboard closes at once and loses late
+  page views, as ``hot_items_with_watermark`` shows;
 - the path leaderboard allows a 1 s disorder plus 60 s of lateness: Spark
   keeps a window's count open until the watermark passes its end by the
   lateness, emitting updated counts each micro-batch, and every update
@@ -27,7 +29,10 @@ from shopstream.sources.access_log import requests
 from shopstream.sources.tables import page_views, with_event_time_seconds
 from shopstream.streaming.store import BATCH_COLUMN, latest, read_batches, start_query, write_batch
 
+#: No event is taken to come after a newer one.
 ASCENDING = "1 millisecond"
+#: The feeds deliver some events over two hours late; windows wait for them.
+FEED_DISORDER = "3 hours"
 
 
 VISITOR_STORE = StructType().add("window_start", "timestamp").add("last_seq", "long").add("new_users", "long")
@@ -62,7 +67,7 @@ def hot_items_stream(
     n: int = 3,
     size: Duration = "1h",
     slide: Duration = "5m",
-    watermark: str = ASCENDING,
+    watermark: str = FEED_DISORDER,
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
@@ -92,7 +97,7 @@ def page_views_hourly_stream(
     behavior: DataFrame,
     results_path: str,
     checkpoint: str,
-    watermark: str = ASCENDING,
+    watermark: str = FEED_DISORDER,
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
@@ -260,7 +265,7 @@ def windowed_counts_stream(
     count_name: str,
     results_path: str,
     checkpoint: str,
-    watermark: str = ASCENDING,
+    watermark: str = FEED_DISORDER,
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
@@ -282,7 +287,7 @@ def _promotions(marketing: DataFrame) -> DataFrame:
 
 
 def marketing_total_stream(
-    marketing: DataFrame, results_path: str, checkpoint: str, watermark: str = ASCENDING, **trigger
+    marketing: DataFrame, results_path: str, checkpoint: str, watermark: str = FEED_DISORDER, **trigger
 ) -> StreamingQuery:
     """Promotion events over all channels, 1 h windows sliding by 10 s."""
     events = _promotions(marketing).withColumns({"channel": F.lit(TOTAL_CHANNEL), "behavior": F.lit(TOTAL_BEHAVIOR)})
@@ -292,7 +297,7 @@ def marketing_total_stream(
 
 
 def marketing_by_channel_stream(
-    marketing: DataFrame, results_path: str, checkpoint: str, watermark: str = ASCENDING, **trigger
+    marketing: DataFrame, results_path: str, checkpoint: str, watermark: str = FEED_DISORDER, **trigger
 ) -> StreamingQuery:
     """Promotion events per channel and action, 1 h windows sliding by 10 s,
     uninstalls left out."""
@@ -303,7 +308,7 @@ def marketing_by_channel_stream(
 
 
 def province_clicks_stream(
-    passed_clicks: DataFrame, results_path: str, checkpoint: str, watermark: str = ASCENDING, **trigger
+    passed_clicks: DataFrame, results_path: str, checkpoint: str, watermark: str = FEED_DISORDER, **trigger
 ) -> StreamingQuery:
     """Clicks per trimmed province, 1 h windows sliding by 5 s, over the
     passed-click table that ``click_cap_stream`` writes (a separate query:
@@ -318,7 +323,7 @@ def unique_visitors_hourly_stream(
     behavior: DataFrame,
     results_path: str,
     checkpoint: str,
-    watermark: str = ASCENDING,
+    watermark: str = FEED_DISORDER,
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
