@@ -1,5 +1,4 @@
-"""Sequence patterns over a key's events: adjacent-event matches and
-failure bursts.
+"""Sequence patterns over a key's events: adjacent-event matches.
 
 Adjacency needs each event's neighbours in the key's order. They come from
 ``previous_rows``, which splits every key's events into time buckets (one
@@ -15,12 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions.time import Duration, floor_div, to_micros
-from shopstream.operators.sequence import neighbours, running, time_bucket
+from shopstream.functions.time import Duration, to_micros
+from shopstream.operators.sequence import neighbours, time_bucket
 
 DEFAULT_BUCKET = "1m"
-# Instants of a run that are folded together, so that closed bursts are copied within a piece only.
-PIECE = 256
 
 
 def with_neighbours(
@@ -64,129 +61,3 @@ def consecutive_pairs(
     gap = F.col(ts_us) - F.col("prev1")[ts_us]
     gap = F.abs(gap) if absolute else gap
     return with_prev.filter(F.col("_then") & F.col("prev1")["_first"] & (gap < F.lit(within_us)))
-
-
-def failure_bursts(
-    events: DataFrame,
-    key: str,
-    ts: str,
-    seq: str,
-    is_failure: Column,
-    within: Duration = "2s",
-    min_fails: int = 2,
-    distinct: tuple[str, str] | None = None,
-) -> DataFrame:
-    """Bursts of failures per key, in (ts, seq) order.
-
-    With no burst open, a failure opens one with deadline = its time +
-    ``within``. Events up to the deadline (inclusive) belong to it: a
-    failure joins, any other event discards the burst. The first event
-    after the deadline, or the end of input, closes it, alerting when it
-    holds ``min_fails`` or more failures.
-
-    The failures are cut into runs at every non-failure and at every gap
-    over ``within`` (such a gap always passes the open deadline). Each run
-    is then folded in order with ``aggregate`` on the JVM over its distinct
-    instants and their failure counts (failures at one instant share a
-    burst), so the folded array is bounded by the run's duration, not by
-    how many failures it holds; the event that ends a run, if it is a
-    non-failure, decides whether the run's last burst is discarded.
-
-    Returns ``key, first_fail_ts, last_fail_ts, fails``. With ``distinct`` (a
-    column of ``events`` and a new name) also how many values that column has
-    among a burst's failures.
-    """
-    w_us = to_micros(within)
-    base = events.withColumn("_t", F.unix_micros(F.col(ts))).withColumn("_fail", is_failure)
-    nb = with_neighbours(base, key, [ts, seq], ts, ["_fail", "_t"], back=1, ahead=1)
-    prev, nxt = F.col("prev1"), F.col("next1")
-    starts_run = prev.isNull() | ~prev["_fail"] | (F.col("_t") - prev["_t"] > F.lit(w_us))
-    marked = nb.withColumn("_start", F.when(F.col("_fail") & starts_run, F.struct(F.col("_t"), F.col(seq))))
-    runs = running(
-        marked,
-        keys=[key],
-        order=[ts, seq],
-        bucket=time_bucket(F.col(ts), to_micros(DEFAULT_BUCKET)),
-        value=F.col("_start"),
-        how="max",
-        out="_run",
-    ).filter(F.col("_fail"))
-    ender = F.when(nxt.isNotNull() & ~nxt["_fail"], nxt["_t"])
-    # failures at one instant always fall in the same burst, so the fold
-    # walks distinct instants with their failure counts
-    per_instant = runs.groupBy(key, "_run", "_t").agg(
-        F.count(F.lit(1)).alias("_n"), F.max(ender).alias("_ender")
-    )
-    grouped = per_instant.groupBy(key, "_run").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("_t").alias("t"), F.col("_n").alias("n")))).alias("_fails"),
-        F.max("_ender").alias("_ender"),
-    )
-    burst_type = "array<struct<first:bigint,last:bigint,cnt:bigint>>"
-    init = F.struct(
-        F.lit(None).cast("long").alias("anchor"),
-        F.lit(None).cast("long").alias("first"),
-        F.lit(None).cast("long").alias("last"),
-        F.lit(0).cast("long").alias("cnt"),
-        F.array().cast(burst_type).alias("out"),
-    )
-
-    def current(acc: Column) -> Column:
-        return F.array(F.struct(acc["first"].alias("first"), acc["last"].alias("last"), acc["cnt"].alias("cnt")))
-
-    def step(acc: Column, x: Column) -> Column:
-        joins = (acc["cnt"] > 0) & (x["t"] <= acc["anchor"] + F.lit(w_us))
-        closed = F.when(acc["cnt"] >= min_fails, F.concat(acc["out"], current(acc))).otherwise(acc["out"])
-        joined = F.struct(
-            acc["anchor"].alias("anchor"),
-            acc["first"].alias("first"),
-            x["t"].alias("last"),
-            (acc["cnt"] + x["n"]).alias("cnt"),
-            acc["out"].alias("out"),
-        )
-        opened = F.struct(
-            x["t"].alias("anchor"),
-            x["t"].alias("first"),
-            x["t"].alias("last"),
-            x["n"].alias("cnt"),
-            closed.alias("out"),
-        )
-        return F.when(joins, joined).otherwise(opened)
-
-    def start(state: Column) -> Column:
-        return F.struct(*(state[c].alias(c) for c in ("anchor", "first", "last", "cnt")), F.array().cast(burst_type).alias("out"))
-
-    def add_piece(states: Column, i: Column) -> Column:
-        piece = F.slice(F.col("_fails"), i * PIECE + 1, F.lit(PIECE))
-        return F.concat(states, F.array(F.aggregate(piece, start(F.element_at(states, -1)), step)))
-
-    def closed_bursts(states: Column) -> Column:
-        return F.concat(F.flatten(F.transform(states, lambda s: s["out"])), last_burst(F.element_at(states, -1)))
-
-    def last_burst(acc: Column) -> Column:
-        ender_after = F.col("_ender").isNull() | (F.col("_ender") > acc["anchor"] + F.lit(w_us))
-        keep = (acc["cnt"] >= min_fails) & ender_after
-        return F.when(keep, current(acc)).otherwise(F.array().cast(burst_type))
-
-    pieces = F.sequence(F.lit(0), floor_div(F.size("_fails") - F.lit(1), PIECE).cast("int"))
-    bursts = grouped.select(key, "_run", F.explode(F.aggregate(pieces, F.array(init), add_piece, closed_bursts)).alias("b"))
-    counted = []
-    if distinct:
-        # A burst is met by its failures in slots of its longest duration, so that
-        # a long run is spread over tasks.
-        slots = F.sequence(floor_div(F.col("b.first"), w_us), floor_div(F.col("b.last"), w_us))
-        members = runs.select(key, "_run", "_t", F.col(distinct[0]).alias("_value"), floor_div(F.col("_t"), w_us).alias("_slot"))
-        bursts = (
-            bursts.withColumn("_slot", F.explode(slots))
-            .join(members, [key, "_run", "_slot"])
-            .filter(F.col("_t").between(F.col("b.first"), F.col("b.last")))
-            .groupBy(key, "_run", "b")
-            .agg(F.count_distinct("_value").alias(distinct[1]))
-        )
-        counted = [distinct[1]]
-    return bursts.select(
-        key,
-        F.timestamp_micros(F.col("b.first")).alias("first_fail_ts"),
-        F.timestamp_micros(F.col("b.last")).alias("last_fail_ts"),
-        F.col("b.cnt").alias("fails"),
-        *counted,
-    )

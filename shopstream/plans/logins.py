@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions.text import code
-from shopstream.operators.patterns import consecutive_pairs, failure_bursts, with_neighbours
+from shopstream.operators.bursts import failure_bursts
+from shopstream.operators.patterns import consecutive_pairs, with_neighbours
 from shopstream.sources.tables import read_table, with_event_time_seconds
 
 FAIL = "fail"

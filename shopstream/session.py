@@ -6,7 +6,9 @@ bounds and UTC days are computed in that zone.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the library relies on: UTC session zone, adaptive execution
 # (runtime broadcast of small carry tables, partition coalescing, skew
@@ -51,3 +53,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not folder:
         raise ValueError("spark.checkpoint.dir is not set")
     return folder
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` computed once and read from the shared checkpoint folder from then on, so
+    that loops don't repeat earlier steps and lost executors cost no recomputation.
+
+    The folder is the one in ``spark.checkpoint.dir``. Only a local session may go
+    without that setting; it gets a folder of its own.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        folder = context.getConf().get("spark.checkpoint.dir")
+        if not folder and (not context.master.startswith("local") or context.master.startswith("local-cluster")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="shopstream-checkpoints-"))
+    return df.checkpoint()

@@ -218,56 +218,72 @@ def login_takeover_stream(
     )
 
 
-# Pending events (t, seq, code) and the open burst.
+# Pending events (t, seq, code, user), the last released one, and the open burst.
 BURST_STATE_SCHEMA = (
-    "pend_t array<long>, pend_s array<long>, pend_c array<string>, last_t long, last_s long, "
-    "open boolean, anchor long, first long, last long, cnt long"
+    "pend_t array<long>, pend_s array<long>, pend_c array<string>, pend_u array<long>, last_t long, last_s long, "
+    "first long, last long, fails long, users array<long>"
 )
-BURST_SCHEMA = "user_id long, first_us long, last_us long, fails long"
+BURST_SCHEMA = "first_us long, last_us long, fails long, users long"
 
 
-def _bursts(within_us: int, min_fails: int):
+def _bursts(key_name: str, within_us: int, min_fails: int):
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            pt, ps, pc, last_t, last_s, is_open, anchor, first, last, cnt = state.get
-        else:
-            pt, ps, pc, last_t, last_s, is_open, anchor, first, last, cnt = [], [], [], None, None, False, 0, 0, 0, 0
-        pending = buffer.events_of((pt, ps, pc))
+        pt, ps, pc, pu, last_t, last_s, first, last, fails, users = state.get if state.exists else (*([],) * 4, *(None,) * 6)
+        pending, users = buffer.events_of((pt, ps, pc, pu)), set(users or [])
         frontier = (last_t, last_s) if last_t is not None else None
         if not state.hasTimedOut:
-            buffer.add_rows(pending, batches, ["code"], frontier)
+            buffer.add_rows(pending, batches, ["code", "user_id"], frontier)
         watermark_us = state.getCurrentWatermarkMs() * 1000
         ready, waiting = buffer.release(pending, watermark_us)
         found = []
-        for t, s, c in ready:
+
+        def close() -> None:
+            if first is not None and fails >= min_fails:
+                found.append((key[0], first, last, fails, len(users)))
+
+        for t, s, c, user in ready:
             last_t, last_s = t, s
-            if is_open and t <= anchor + within_us:
+            if first is not None and t <= first + within_us:
                 if c == "fail":
-                    last, cnt = t, cnt + 1
+                    last, fails = t, fails + 1
+                    users.add(user)
                 else:
-                    is_open = False
+                    first = None
                 continue
-            if is_open and cnt >= min_fails:
-                found.append((first, last, cnt))
-            is_open = c == "fail"
-            if is_open:
-                anchor, first, last, cnt = t, t, t, 1
+            close()
+            first = None
+            if c == "fail":
+                first, last, fails, users = t, t, 1, {user}
         # no event up to the deadline can still arrive once the watermark passed it
-        if is_open and watermark_us > anchor + within_us:
-            if cnt >= min_fails:
-                found.append((first, last, cnt))
-            is_open = False
-        pt, ps, pc = buffer.columns_of(waiting, 3)
-        timers = ([waiting[0][0]] if waiting else []) + ([anchor + within_us] if is_open else [])
-        buffer.settle(state, (pt, ps, pc, last_t, last_s, is_open, anchor, first, last, cnt), timers)
+        if first is not None and watermark_us > first + within_us:
+            close()
+            first = None
+        timers = [waiting[0][0]] if waiting else []
+        timers += [first + within_us] if first is not None else []
+        held = sorted(int(user) for user in users if user == user and user is not None) if first is not None else []
+        buffer.settle(state, (*buffer.columns_of(waiting, 4), last_t, last_s, first, last, fails, held), timers)
         if found:
-            out = pd.DataFrame(found, columns=["first_us", "last_us", "fails"])
-            out.insert(0, "user_id", key[0])
-            yield out
+            yield pd.DataFrame(found, columns=[key_name, "first_us", "last_us", "fails", "users"])
 
     return step
 
 
+def _bursts_stream(
+    events: DataFrame, key: str, columns: list[str], results_path: str, checkpoint: str, within_us: int, min_fails: int, disorder: str, **trigger
+) -> StreamingQuery:
+    """Writes closed bursts by micro-batch, so that a replayed one changes nothing."""
+    timed = events.withWatermark("event_ts", spark_interval(disorder)).select(
+        *dict.fromkeys(["seq", "user_id", key, "event_ts"]), code("event_type").alias("code"), F.unix_micros("event_ts").alias("event_us")
+    )
+    schema = f"{key} {events.schema[key].dataType.simpleString()}, {BURST_SCHEMA}"
+    bursts = timed.groupBy(key).applyInPandasWithState(
+        _bursts(key, within_us, min_fails), schema, BURST_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    )
+    shaped = bursts.withColumns({"first_fail_ts": F.timestamp_micros("first_us"), "last_fail_ts": F.timestamp_micros("last_us")}).select(columns)
+    writer = shaped.writeStream.outputMode("append").foreachBatch(lambda batch, batch_id: write_batch(batch, results_path, batch_id))
+    return start_query(writer, checkpoint, **trigger).start()
+
+
 def login_fail_bursts_stream(
     logins: DataFrame,
     results_path: str,
@@ -275,31 +291,30 @@ def login_fail_bursts_stream(
     within_us: int = 2_000_000,
     min_fails: int = 2,
     disorder: str = "5 seconds",
-    available_now: bool = False,
-    processing_time: str | None = None,
+    **trigger,
 ) -> StreamingQuery:
     """Failure bursts per user: a failure opens a burst with deadline
     ``within_us`` later, failures up to the deadline join, any other event
     discards it; it alerts with ``min_fails`` or more failures when the
     first later event arrives or the watermark passes the deadline."""
-    events = (
-        with_event_time_seconds(logins)
-        .withWatermark("event_ts", spark_interval(disorder))
-        .select("seq", "user_id", "event_ts", code("event_type").alias("code"), F.unix_micros("event_ts").alias("event_us"))
-    )
-    bursts = events.groupBy("user_id").applyInPandasWithState(
-        _bursts(within_us, min_fails), BURST_SCHEMA, BURST_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    shaped = bursts.select(
-        "user_id",
-        F.timestamp_micros("first_us").alias("first_fail_ts"),
-        F.timestamp_micros("last_us").alias("last_fail_ts"),
-        "fails",
-    )
-    writer = shaped.writeStream.outputMode("append").foreachBatch(
-        lambda batch, batch_id: write_batch(batch, results_path, batch_id)
-    )
-    return start_query(writer, checkpoint, available_now, processing_time).start()
+    columns = ["user_id", "first_fail_ts", "last_fail_ts", "fails"]
+    return _bursts_stream(with_event_time_seconds(logins), "user_id", columns, results_path, checkpoint, within_us, min_fails, disorder, **trigger)
+
+
+def login_fail_bursts_by_ip_stream(
+    gateway_logins: DataFrame,
+    results_path: str,
+    checkpoint: str,
+    within_us: int = 2_000_000,
+    min_fails: int = 2,
+    disorder: str = "5 seconds",
+    **trigger,
+) -> StreamingQuery:
+    """The same bursts per source address (trimmed, NULL left out), over all accounts
+    that it tries; ``users`` is how many those were."""
+    events = with_event_time_seconds(gateway_logins).withColumn("ip", code("ip")).filter("ip is not null")
+    columns = ["ip", "first_fail_ts", "last_fail_ts", "fails", "users"]
+    return _bursts_stream(events, "ip", columns, results_path, checkpoint, within_us, min_fails, disorder, **trigger)
 
 
 # Pending events (t, seq, code, user) of an address and its last released event.

@@ -10,6 +10,7 @@ import os
 import duckdb
 import pandas as pd
 
+
 def duckdb_result(sql: str, base_dir: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

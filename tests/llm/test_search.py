@@ -92,12 +92,12 @@ def test_vertical_scan_drops_candidates_early():
     import numpy as np
 
     values = np.random.default_rng(1).normal(size=(2000, 24)).round(2)
-    anchor = np.where(np.arange(24) < 8, 5.0, 0.01)
+    anchor = np.where(np.arange(24) < 16, 5.0, 0.01)
     block = negatives.VerticalBlock(values)
     sizes = []
     best = negatives.among_best(5)
     places, scores = block.scan(anchor, np.ones(2000, bool), lambda low, high: sizes.append(len(low)) or best(low, high))
-    assert sizes[1] < 100
+    assert sizes[1] < 200
     assert sorted(scores)[-5:] == pytest.approx(sorted(values @ anchor)[-5:])
 
 

@@ -15,7 +15,8 @@ from shopstream.operators.fraud import blacklist_warnings, cap_clicks
 from shopstream.operators.lateness import counts_with_lateness
 from shopstream.operators.leaderboard import windowed_top_n
 from shopstream.operators.orders import deadline_verdicts, followed_by, pay_status
-from shopstream.operators.patterns import consecutive_pairs, failure_bursts
+from shopstream.operators.bursts import failure_bursts
+from shopstream.operators.patterns import consecutive_pairs
 from shopstream.operators.reconcile import interval_join, reconcile
 from shopstream.operators.windows import tumbling_aggregate
 

@@ -7,9 +7,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from shopstream.plans import behavior, marketing, orders, shoppers
+from shopstream.plans import behavior, logins, marketing, orders, shoppers
 from shopstream.sources import streams
-from shopstream.streaming import keyed, visits, windows
+from shopstream.streaming import keyed, patterns, visits, windows
 from shopstream.streaming.store import read_batches
 
 DAY = 86_400
@@ -88,3 +88,11 @@ def test_a_decided_order_gets_no_second_verdict(spark, scratch_dir):
         keyed.order_deadline_stream(feed, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint", available_now=True).awaitTermination()
     found = sorted((r.order_id, int(r.create_ts.timestamp()) - BEGIN, r.status) for r in verdicts(spark, f"{scratch_dir}/out").collect())
     assert found == [(1, 0, "timeout"), (1, 4 * DAY, "timeout"), (2, 0, "paid")]
+
+
+def test_bursts_by_address_in_order_of_arrival(spark, data_root, scratch_dir):
+    base = f"{data_root}/sf0.001"
+    start = lambda *args, **options: patterns.login_fail_bursts_by_ip_stream(*args, disorder="2m", **options)
+    run_twice(spark, f"{base}/gateway_logins.parquet", streams.LOGINS_SCHEMA, scratch_dir, start, {"ip": "-", "event_type": "success"})
+    want = logins.login_fail_bursts_by_ip(spark, base)
+    assert rows(read_batches(spark, f"{scratch_dir}/out"), want.columns) == rows(want, want.columns)

@@ -3,7 +3,7 @@ failures. All rows are made up for the tests."""
 
 from pyspark.sql import functions as F
 
-from shopstream.operators.patterns import failure_bursts
+from shopstream.operators.bursts import failure_bursts
 from shopstream.plans import logins, shoppers
 
 DAY = 86_400
