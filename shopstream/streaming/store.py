@@ -10,17 +10,24 @@ the same rows. Two write patterns make replays harmless:
 - ``merge_by_key``: rows whose key is already in the target are skipped
   before appending, so re-running a job over the same input adds nothing.
   Only target files whose key range overlaps the batch are read.
+
+A store of many batches is read quickly if it is written by ``write_merged``: every
+tenth batch merges the last ten into one part, every hundredth the last ten such
+parts, and so on. A row is so rewritten once per level, and a read opens at most nine
+parts of each. Merged parts lie beside the batches in a folder that plain reads skip.
+The batches under a merged part are not read again and may be cleared away.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH_COLUMN = "batch_id"
+MERGED_AT_ONCE = 10
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -53,6 +60,68 @@ def read_batches(spark: SparkSession, path: str, schema: StructType | None = Non
     return spark.read.schema(StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())])).parquet(path)
 
 
+def _part(path: str, level: int, number: int) -> str:
+    """Folder of a batch (level 0) or of a merged part."""
+    return f"{path}/{BATCH_COLUMN}={number}" if level == 0 else f"{path}/_merged/level={level}/part={number}"
+
+
+def _written(spark: SparkSession, part: str) -> bool:
+    return _exists(spark, f"{part}/_SUCCESS")
+
+
+def _count_batches(spark: SparkSession, path: str) -> int:
+    """How many batches a store has, found by halving."""
+    low, high = 0, 1
+    while _written(spark, _part(path, 0, high - 1)):
+        low, high = high, 2 * high
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (middle, high) if _written(spark, _part(path, 0, middle - 1)) else (low, middle)
+    return low
+
+
+def store_parts(spark: SparkSession, path: str, start: int = 0, stop: int | None = None) -> tuple[list[str], list[str]]:
+    """The fewest folders that hold the batches of a store from ``start`` to before
+    ``stop``: single batches, and merged parts that were completely written."""
+    stop = _count_batches(spark, path) if stop is None else stop
+    parts: tuple[list[str], list[str]] = [], []
+    while start < stop:
+        level = 0
+        while start % (wider := MERGED_AT_ONCE ** (level + 1)) == 0 and start + wider <= stop:
+            level += 1
+        while level and not _written(spark, _part(path, level, start // MERGED_AT_ONCE**level)):
+            level -= 1
+        parts[level > 0].append(_part(path, level, start // MERGED_AT_ONCE**level))
+        start += MERGED_AT_ONCE**level
+    return parts
+
+
+def read_merged(spark: SparkSession, path: str, schema: StructType, start: int = 0, stop: int | None = None) -> DataFrame:
+    """Rows of a store that ``write_merged`` keeps, with their ``batch_id``; only the
+    batches from ``start`` to before ``stop`` if given. ``schema`` is that of the
+    written rows."""
+    whole = StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())])
+    single, merged = store_parts(spark, path, start, stop)
+    parts = [spark.read.schema(whole).option("basePath", path).parquet(*single)] if single else []
+    parts += [spark.read.schema(whole).parquet(*merged)] if merged else []
+    rows = parts[0] if parts else spark.createDataFrame([], whole)
+    return rows.unionByName(parts[1]) if len(parts) > 1 else rows
+
+
+def write_merged(df: DataFrame, path: str, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Writes a micro-batch's rows to a folder of their own, then merges full groups of
+    parts. ``merge`` turns rows of several batches into fewer that mean the same, and
+    keeps a ``batch_id`` of each. A store belongs to one checkpoint, whose batches
+    count from 0."""
+    df.write.mode("overwrite").parquet(_part(path, 0, batch_id))
+    spark, stop, level, width = df.sparkSession, batch_id + 1, 1, MERGED_AT_ONCE
+    while stop % width == 0:
+        part = _part(path, level, stop // width - 1)
+        if not _written(spark, part):
+            merge(read_merged(spark, path, df.schema, stop - width, stop)).write.mode("overwrite").parquet(part)
+        level, width = level + 1, width * MERGED_AT_ONCE
+
+
 def latest(
     spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | None = None, only: Column | None = None
 ) -> DataFrame | None:

@@ -24,10 +24,11 @@ from shopstream.functions.text import code
 from shopstream.functions.time import Duration, spark_interval, to_micros
 from shopstream.operators.distinct import BLOOM_BITS, visitor_bitmaps
 from shopstream.operators.ranking import top_n
+from shopstream.operators.windows import sliding_aggregate
 from shopstream.plans.marketing import TOTAL_BEHAVIOR, TOTAL_CHANNEL
 from shopstream.sources.access_log import requests
 from shopstream.sources.tables import page_views, with_event_time_seconds
-from shopstream.streaming.store import BATCH_COLUMN, latest, read_batches, start_query, write_batch
+from shopstream.streaming.store import BATCH_COLUMN, latest, read_batches, read_merged, start_query, write_batch, write_merged
 
 #: No event is taken to come after a newer one.
 ASCENDING = "1 millisecond"
@@ -110,6 +111,12 @@ def page_views_hourly_stream(
     return start_query(writer, checkpoint, available_now, processing_time).start(results_path)
 
 
+def _summed_visitors(deltas: DataFrame) -> DataFrame:
+    return deltas.groupBy("window_start").agg(
+        F.sum("new_users").alias("new_users"), F.max("last_seq").alias("last_seq"), F.max(BATCH_COLUMN).alias(BATCH_COLUMN)
+    )
+
+
 def visitor_store_stream(
     behavior: DataFrame,
     store_path: str,
@@ -137,17 +144,14 @@ def visitor_store_stream(
         try:
             pairs = hours.groupBy("window_start", "user_id").agg(F.max("seq").alias("seq"))
             known = pairs.select("window_start", "user_id")
-            seen = read_batches(batch.sparkSession, seen_path, known.schema)
-            new = pairs
-            if seen is not None:
-                touched = _between_ends(hours, "window_start")
-                earlier = seen.filter(touched & (F.col("batch_id") < batch_id)).select("window_start", "user_id")
-                new = pairs.join(earlier, ["window_start", "user_id"], "left_anti")
-            write_batch(new.select("window_start", "user_id"), seen_path, batch_id)
+            seen = read_merged(batch.sparkSession, seen_path, known.schema, stop=batch_id)
+            earlier = seen.filter(_between_ends(hours, "window_start")).select("window_start", "user_id")
+            new = pairs.join(earlier, ["window_start", "user_id"], "left_anti")
+            write_merged(new.select("window_start", "user_id"), seen_path, batch_id, lambda rows: rows)
             delta = hours.groupBy("window_start").agg(F.max("seq").alias("last_seq")).join(
                 new.groupBy("window_start").agg(F.count(F.lit(1)).alias("new_users")), "window_start", "left"
             )
-            write_batch(delta.fillna(0, ["new_users"]), store_path, batch_id)
+            write_merged(delta.fillna(0, ["new_users"]), store_path, batch_id, _summed_visitors)
         finally:
             hours.unpersist()
 
@@ -157,13 +161,9 @@ def visitor_store_stream(
 
 def visitor_store(spark: SparkSession, store_path: str) -> DataFrame:
     """Current content of the hourly visitor store."""
-    deltas = read_batches(spark, store_path, VISITOR_STORE)
-    hourly = deltas.groupBy("window_start").agg(
-        F.sum("new_users").cast("long").alias("uv"), F.max("last_seq").alias("last_seq")
-    )
-    return hourly.select(
-        "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "uv", "last_seq"
-    )
+    hourly = _summed_visitors(read_merged(spark, store_path, VISITOR_STORE))
+    window_end = (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end")
+    return hourly.select("window_start", window_end, F.col("new_users").alias("uv"), "last_seq")
 
 
 def bitmap_visitors_stream(
@@ -184,12 +184,13 @@ def bitmap_visitors_stream(
     their lateness.
     """
     views = page_views(with_event_time_seconds(behavior))
+    merge = lambda chunks: chunks.groupBy("window_start", "chunk").agg(F.bitmap_or_agg("bitmap").alias("bitmap"), F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         chunks = visitor_bitmaps(batch, "event_ts", "user_id", "1h", bits)
         chunks = chunks.select(F.timestamp_micros("window_us").alias("window_start"), "chunk", "bitmap")
-        write_batch(chunks, bitmaps_path, batch_id)
-        stored = read_batches(batch.sparkSession, bitmaps_path, chunks.schema).filter(F.col(BATCH_COLUMN) <= batch_id)
+        write_merged(chunks, bitmaps_path, batch_id, merge)
+        stored = read_merged(batch.sparkSession, bitmaps_path, chunks.schema, stop=batch_id + 1)
         hours = stored.filter(F.col(BATCH_COLUMN) == batch_id).select("window_start").distinct()
         touched = stored.filter(_between_ends(hours, "window_start")).join(hours, "window_start", "left_semi")
         merged = touched.groupBy("window_start", "chunk").agg(F.bitmap_count(F.bitmap_or_agg("bitmap")).alias("n"))
@@ -269,14 +270,36 @@ def windowed_counts_stream(
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Counts per sliding window and key of a stream with ``event_ts``,
-    one row per window and key once the watermark passed the window's end,
-    appended by the exactly-once file sink. State holds only open windows."""
-    timed = events.withWatermark("event_ts", watermark)
-    counts = timed.groupBy(_windowed(timed, size, slide).alias("w"), *keys).agg(F.count(F.lit(1)).alias(count_name))
-    out = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys, count_name)
-    writer = out.writeStream.format("parquet").outputMode("append")
-    return start_query(writer, checkpoint, available_now, processing_time).start(results_path)
+    """Counts per sliding window and key of a stream with ``event_ts``, one row per
+    window and key, written by micro-batch once the window has closed.
+
+    A micro-batch is reduced to one count for each key and slice of ``slide``, in each
+    task first, so no event is copied into windows. Slices are kept in a store beside
+    the results. A window closes when the newest slice is ``watermark`` past its end,
+    and is then summed from its slices: late events count in all windows that are
+    still open.
+    """
+    delay_us = to_micros(watermark)
+    kept = f"{results_path}/_slices"
+    merge = lambda slices: slices.groupBy("slice", *keys).agg(F.sum("events").alias("events"), F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
+
+    def close(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        slices = batch.groupBy(F.window("event_ts", spark_interval(slide))["start"].alias("slice"), *keys).agg(F.count("*").alias("events"))
+        write_merged(slices, kept, batch_id, merge)
+        newest = lambda stop: read_merged(spark, kept, slices.schema, stop=stop).agg(F.unix_micros(F.max("slice"))).first()[0]
+        before, now = newest(batch_id), newest(batch_id + 1)
+        ends = F.unix_micros("window_end")
+        closing = (ends <= (now or 0) - delay_us) & (ends > (before - delay_us if before is not None else F.lit(-(1 << 62))))
+        needed = read_merged(spark, kept, slices.schema, stop=batch_id + 1)
+        if before is not None:
+            needed = needed.filter(F.col("slice") >= F.timestamp_micros(F.lit(before - delay_us - to_micros(size))))
+        needed = needed.filter(F.col("slice") < F.timestamp_micros(F.lit((now or 0) - delay_us)))
+        counts = sliding_aggregate(needed, "slice", keys, size, slide, "_slices", {count_name: F.col("events")})
+        write_batch(counts.filter(closing).select("window_start", "window_end", *keys, count_name), results_path, batch_id)
+
+    writer = events.writeStream.foreachBatch(close)
+    return start_query(writer, checkpoint, available_now, processing_time).start()
 
 
 def _promotions(marketing: DataFrame) -> DataFrame:

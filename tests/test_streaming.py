@@ -289,7 +289,7 @@ def test_marketing_window_stream_equals_batch(spark, small, scratch_dir):
     stage(spark, src, folder, ["ts_ms", "seq"], 3, extra=sentinel)
     feed = streams.read_folder_stream(spark, folder, streams.MARKETING_SCHEMA, 1)
     windows.marketing_by_channel_stream(feed, out, os.path.join(scratch_dir, "cp"), available_now=True).awaitTermination()
-    got = spark.read.parquet(out).filter(F.col("channel").isNull() | (F.col("channel") != "~end"))
+    got = read_batches(spark, out).drop("batch_id").filter(F.col("channel").isNull() | (F.col("channel") != "~end"))
     assert rows(got) == rows(marketing.marketing_by_channel(spark, small))
 
 
@@ -309,7 +309,7 @@ def test_capped_province_windows_chain_two_streams(spark, small, scratch_dir):
     passed = spark.readStream.schema(passed_schema).parquet(os.path.join(capped, "passed"))
     out = os.path.join(scratch_dir, "provinces")
     windows.province_clicks_stream(passed, out, os.path.join(scratch_dir, "cp2"), available_now=True).awaitTermination()
-    got = spark.read.parquet(out).filter(F.col("province").isNull() | (F.col("province") != "~end"))
+    got = read_batches(spark, out).drop("batch_id").filter(F.col("province").isNull() | (F.col("province") != "~end"))
     assert rows(got) == rows(ads.ad_clicks_by_province(spark, small))
 
 
@@ -399,7 +399,7 @@ def test_marketing_total_stream_equals_batch(spark, small, scratch_dir):
     stage(spark, src, folder, ["ts_ms", "seq"], 3, extra=sentinel)
     feed = streams.read_folder_stream(spark, folder, streams.MARKETING_SCHEMA, 1)
     windows.marketing_total_stream(feed, out, os.path.join(scratch_dir, "cp"), available_now=True).awaitTermination()
-    assert rows(spark.read.parquet(out)) == rows(marketing.marketing_total(spark, small))
+    assert rows(read_batches(spark, out).drop("batch_id")) == rows(marketing.marketing_total(spark, small))
 
 
 def test_bitmap_visitors_equal_batch_across_restart(spark, small, scratch_dir):
