@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.text import code
 from shopstream.functions.time import Panes, floor_div
+from shopstream.operators import reach
 from shopstream.operators.distinct import (
     running_unique_visitors as running_uv,
     unique_visitors,
@@ -125,6 +126,12 @@ def unique_visitors_bloom(spark: SparkSession, base_dir: str) -> DataFrame:
     return unique_visitors_bitmap(page_view_events(spark, base_dir), "event_ts", "user_id", HOUR)
 
 
+def visitor_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    """At the end of every hour, about how many shoppers viewed a page within the last
+    day and the last week."""
+    return reach.visitor_reach(reach.hourly_sketches(page_view_events(spark, base_dir)))
+
+
 def unique_visitors_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct users per hour from a HyperLogLog++ sketch."""
     return unique_visitors_sketch(page_view_events(spark, base_dir), "event_ts", "user_id", HOUR)

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.text import code
 from shopstream.functions.time import floor_div
+from shopstream.operators.affinity import recommend, related_items
 from shopstream.operators.sessions import idle_sessions
+from shopstream.session import cut_lineage
 from shopstream.sources.tables import read_table
 
 ACTIONS = ("pv", "cart", "fav", "buy")
@@ -41,6 +43,23 @@ def unknown_actions(behavior: DataFrame) -> DataFrame:
     return behavior.filter(~F.coalesce(code("behavior").isin(*ACTIONS), F.lit(False)))
 
 
+def known_actions(behavior: DataFrame) -> DataFrame:
+    """All other rows, with the trimmed action."""
+    return behavior.withColumn("behavior", code("behavior")).filter(F.col("behavior").isin(*ACTIONS))
+
+
+def common_categories(rows: DataFrame) -> DataFrame:
+    """The ``common_category`` of each item: that of most rows, the smallest of equally
+    common ones."""
+    return (
+        rows.filter(F.col("category_id").isNotNull())
+        .groupBy("item_id", "category_id")
+        .agg(F.count("*").alias("rows"))
+        .groupBy("item_id")
+        .agg(F.max_by("category_id", F.struct("rows", -F.col("category_id"))).alias("common_category"))
+    )
+
+
 def curate(behavior: DataFrame) -> DataFrame:
     """One row per known action: redelivered copies (equal shopper, item, action
     and second) are merged into the one that arrived first.
@@ -49,21 +68,14 @@ def curate(behavior: DataFrame) -> DataFrame:
     the smallest of equally common ones. Both steps count before they shuffle, so
     a promoted item costs one row per task and category.
     """
-    known = behavior.withColumn("behavior", code("behavior")).filter(F.col("behavior").isin(*ACTIONS))
+    known = known_actions(behavior)
     arrival = F.struct("arrival_ts", "seq", "category_id")
     actions = known.groupBy("user_id", "item_id", "behavior", "ts").agg(
         F.min(arrival)["seq"].alias("seq"),
         F.min(F.when(F.col("category_id").isNotNull(), arrival))["category_id"].alias("own_category"),
         F.count("*").alias("copies"),
     )
-    common = (
-        known.filter(F.col("category_id").isNotNull())
-        .groupBy("item_id", "category_id")
-        .agg(F.count("*").alias("rows"))
-        .groupBy("item_id")
-        .agg(F.max_by("category_id", F.struct("rows", -F.col("category_id"))).alias("common_category"))
-    )
-    return actions.join(common, "item_id", "left").select(
+    return actions.join(common_categories(known), "item_id", "left").select(
         "seq",
         "user_id",
         "item_id",
@@ -80,6 +92,27 @@ def curated_behavior(spark: SparkSession, base_dir: str) -> DataFrame:
     return curate(read_table(spark, base_dir, "user_behavior"))
 
 
+# ------------------------------------------------------------- recommended items
+
+
+def wanted_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each shopper put in the cart, marked as a favourite or bought."""
+    return shopper_actions(spark, base_dir).filter(F.col("behavior").isin("cart", "fav", "buy")).select("user_id", "item_id").distinct()
+
+
+def recommended_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Up to ten items for every shopper, wanted by others who share their taste."""
+    wants = cut_lineage(wanted_items(spark, base_dir))
+    return recommend(wants, related_items(wants))
+
+
+def write_recommendations(spark: SparkSession, base_dir: str, related_path: str, recommended_path: str) -> None:
+    """Replaces the table of each item's related items and that of the recommendations."""
+    wants = cut_lineage(wanted_items(spark, base_dir))
+    related_items(wants).write.mode("overwrite").parquet(related_path)
+    recommend(wants, spark.read.parquet(related_path)).write.mode("overwrite").parquet(recommended_path)
+
+
 # ---------------------------------------------------------- purchase propensity
 
 
@@ -159,3 +192,18 @@ SELECT seq, user_id, a.item_id, coalesce(own, c.category_id) AS category_id, beh
        make_timestamp(ts * 1000000) AS event_ts, copies
 FROM a LEFT JOIN c ON c.item_id = a.item_id AND c.place = 1
 """
+
+RECOMMENDED_ITEMS_SQL = """
+WITH w AS (SELECT DISTINCT user_id, item_id FROM user_behavior WHERE trim(behavior) IN ('cart', 'fav', 'buy')),
+n AS (SELECT item_id, count(*) AS n FROM w GROUP BY item_id),
+p AS (SELECT a.item_id, b.item_id AS other, count(*) AS shared FROM w a JOIN w b USING (user_id)
+      WHERE a.item_id <> b.item_id GROUP BY a.item_id, b.item_id),
+s AS (SELECT p.item_id, other, shared / (x.n + y.n - shared) AS similarity
+      FROM p JOIN n x ON x.item_id = p.item_id JOIN n y ON y.item_id = other),
+r AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, other) <= 10),
+c AS (SELECT user_id, other AS item_id, count(*) AS matches, max(similarity) AS similarity
+      FROM w JOIN r USING (item_id) GROUP BY user_id, other)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY matches DESC, similarity DESC, item_id) AS rank,
+       item_id, matches, similarity
+FROM c ANTI JOIN w USING (user_id, item_id) QUALIFY rank <= 10
+"""

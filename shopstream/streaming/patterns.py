@@ -1,10 +1,8 @@
 """Streaming failed-login alerts with keyed state.
 
 The arrival-order alert needs, per user, only the previous event: whether it
-was a failure and its event time. ``applyInPandasWithState`` keeps that one
-small row per user in Spark's state store (checkpointed, so a restart
-resumes where it stopped) and hands each micro-batch's events of a user to a
-pandas function in arrival order.
+was a failure and its event time. That one small row per user leaves the
+state when the user has been idle for a while.
 
 The event-order patterns (two adjacent failures, fail-fail-success) buffer
 each user's events in state until the watermark passes them, then walk them
@@ -20,40 +18,56 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shopstream.functions.text import code
-from shopstream.functions.time import spark_interval
+from shopstream.functions.time import Duration, spark_interval
 from shopstream.sources.tables import with_event_time_seconds
 from shopstream.streaming import buffer
 from shopstream.streaming.store import start_query, write_batch
 
 ALERT_SCHEMA = "alert_seq long, user_id long, first_fail_ts timestamp, last_fail_ts timestamp"
-STATE_SCHEMA = "last_fail boolean, last_us long"
 
 
-def _pairs_in_arrival_order(within_us: int):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches)).sort_values(["arrival_ts", "seq"])
-        last_fail, last_us = state.get if state.exists else (False, None)
+class LoginPairs(StatefulProcessor):
+    """Compares each login attempt of a user with the one that arrived before it. The
+    last attempt leaves the state once the watermark has passed it: the next one can't
+    be near it any more."""
+
+    def __init__(self, within_us: int):
+        self.within_us = within_us
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.last = handle.getValueState("last", "fail boolean, event_us long")
+
+    def _forget_ms(self, event_us: int) -> int:
+        return (event_us + self.within_us) // 1000 + 1
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        events = pd.concat(list(rows)).sort_values(["arrival_ts", "seq"])
+        last_fail, last_us = False, None
+        if self.last.exists():
+            last_fail, last_us = self.last.get()
+            self.handle.deleteTimer(self._forget_ms(last_us))
         alerts = []
-        for seq, fail, us in zip(rows["seq"], rows["is_fail"], rows["event_us"]):
-            if fail and last_fail and last_us is not None and abs(us - last_us) < within_us:
+        for seq, fail, us in zip(events["seq"], events["is_fail"], events["event_us"]):
+            if fail and last_fail and abs(us - last_us) < self.within_us:
                 alerts.append((seq, key[0], last_us, us))
             last_fail, last_us = bool(fail), int(us)
-        state.update((last_fail, last_us))
+        self.last.update((last_fail, last_us))
+        self.handle.registerTimer(self._forget_ms(last_us))
         if alerts:
-            out = pd.DataFrame(alerts, columns=["alert_seq", "user_id", "first_us", "last_us"])
-            yield pd.DataFrame(
-                {
-                    "alert_seq": out["alert_seq"].astype("int64"),
-                    "user_id": out["user_id"].astype("int64"),
-                    "first_fail_ts": pd.to_datetime(out["first_us"], unit="us"),
-                    "last_fail_ts": pd.to_datetime(out["last_us"], unit="us"),
-                }
-            )
+            out = pd.DataFrame(alerts, columns=["alert_seq", "user_id", "first_fail_ts", "last_fail_ts"])
+            yield out.assign(**{c: pd.to_datetime(out[c], unit="us") for c in ("first_fail_ts", "last_fail_ts")})
 
-    return step
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        self.last.clear()
+        return iter(())
+
+    def close(self) -> None:
+        pass
 
 
 def login_fail_pairs_stream(
@@ -61,21 +75,24 @@ def login_fail_pairs_stream(
     results_path: str,
     checkpoint: str,
     within_us: int = 2_000_000,
+    disorder: Duration = "1h",
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Alerts at once when a user's failure directly follows a failure (in
     arrival order) less than ``within_us`` apart; alerts are written by
-    micro-batch to ``results_path``."""
-    events = with_event_time_seconds(logins).select(
+    micro-batch to ``results_path``. Attempts further behind the newest one than
+    ``disorder`` are lost; idle users are forgotten after that time."""
+    events = with_event_time_seconds(logins).withWatermark("event_ts", spark_interval(disorder)).select(
         "seq",
         "user_id",
+        "event_ts",
         "arrival_ts",
         (code("event_type") == F.lit("fail")).alias("is_fail"),
         F.unix_micros("event_ts").alias("event_us"),
     )
-    alerts = events.groupBy("user_id").applyInPandasWithState(
-        _pairs_in_arrival_order(within_us), ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    alerts = events.groupBy("user_id").transformWithStateInPandas(
+        LoginPairs(within_us), ALERT_SCHEMA, "append", "EventTime"
     )
     writer = alerts.writeStream.outputMode("append").foreachBatch(
         lambda batch, batch_id: write_batch(batch, results_path, batch_id)

@@ -150,6 +150,20 @@ def merge_by_key(df: DataFrame, path: str, key: str = "seq") -> None:
     df.write.mode("append").parquet(path)
 
 
+def update_partitions(df: DataFrame, path: str, partition: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Merges ``df`` into the table at ``path`` (creating it when missing) and writes only
+    the partitions anew that ``df`` has rows of.
+
+    ``merge`` gets the old and new rows of those partitions together. If it gives the
+    same for rows that come twice, a batch can be repeated after a failure.
+    """
+    spark = df.sparkSession
+    if _exists(spark, path):
+        touched = [row[0] for row in df.select(partition).distinct().collect()]
+        df = df.unionByName(spark.read.parquet(path).filter(F.col(partition).isin(touched)))
+    merge(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+
+
 def start_query(writer, checkpoint: str, available_now: bool = False, processing_time: str | None = None):
     """Starts a stream writer with its checkpoint; ``available_now``
     processes what is there and stops, ``processing_time`` sets a fixed
