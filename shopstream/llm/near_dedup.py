@@ -33,6 +33,7 @@ NEIGHBOURS = 4
 PORTION = 2000
 SEEDS = np.random.default_rng(5).integers(1, 1 << 63, SKETCHES, dtype=np.uint64)
 CELL_BITS = 22  # of a shingle's hash, to count how common it is
+MARKS = 8  # 64-bit numbers that sum up which shingles a text has
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
@@ -143,6 +144,13 @@ def commonness(texts: DataFrame) -> np.ndarray:
     return common
 
 
+def parity_marks(found: np.ndarray) -> np.ndarray:
+    """Bits that tell of each share of the possible shingles whether ``found`` has an odd
+    number of it. Where the bits of two texts differ, so does a shingle at least."""
+    odd = np.bincount((found % np.uint64(64 * MARKS)).astype(np.int64), minlength=64 * MARKS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def crossing_pairs(texts: DataFrame) -> DataFrame:
     """All pairs (a, b) of keys of ``texts`` (key, class, text) that are of different
     classes and can be similar.
@@ -150,12 +158,13 @@ def crossing_pairs(texts: DataFrame) -> DataFrame:
     Sort the shingles of every text from rare to common. Two texts with four fifths
     of them in common then share one that is in the first fifth of the longer text
     and in the first ninth of the shorter. What a whole family of texts has in common
-    comes later, unless nearly all of a text is that.
+    comes later, unless nearly all of a text is that. Most texts that meet so still
+    differ too much; their parity marks show it before the texts are compared.
     """
     shared = texts.sparkSession.sparkContext.broadcast(commonness(texts))
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["shingle", "key", "class", "size", "before", "after", "first"]
+        names = ["shingle", "key", "class", "size", "before", "after", "first", "marks"]
         for batch, found in distinct_shingles(batches):
             rows = []
             for i, own in enumerate(found):
@@ -168,10 +177,11 @@ def crossing_pairs(texts: DataFrame) -> DataFrame:
                 place = np.arange(single, size - least + 1 if size else 0)
                 rows.append((own[order[place]].view(np.int64), np.full(len(place), i), np.full(len(place), size), place - single, size - place, place <= size - least_short))
             shingle, row, size, before, after, first = (np.concatenate(x) for x in zip(*rows))
+            marks = pa.array([parity_marks(own) for own in found], pa.list_(pa.int64())).take(pa.array(row))
             key, of = (batch.column(c).take(pa.array(row)) for c in ("key", "class"))
-            yield pa.RecordBatch.from_arrays([pa.array(shingle), key, of, *(pa.array(x) for x in (size, before, after, first))], names)
+            yield pa.RecordBatch.from_arrays([pa.array(shingle), key, of, *(pa.array(x) for x in (size, before, after, first)), marks], names)
 
-    found = keep(texts.select("key", "class", "text").mapInArrow(rare, "shingle long, key long, class long, size long, before long, after long, first boolean"))
+    found = keep(texts.select("key", "class", "text").mapInArrow(rare, "shingle long, key long, class long, size long, before long, after long, first boolean, marks array<long>"))
     # Texts of a shingle's largest class only meet those of other classes.
     by_class = found.groupBy("shingle", "class").agg(F.count("*").alias("n")).groupBy("shingle")
     largest = by_class.agg(F.max_by("class", F.struct("n", "class")).alias("largest"), F.count("*").alias("classes")).filter("classes > 1")
@@ -181,7 +191,10 @@ def crossing_pairs(texts: DataFrame) -> DataFrame:
     common = F.least("s.before", "l.before") + F.least("s.after", "l.after")
     similar_at_best = common * (1 + SIMILARITY) + 1e-6 >= SIMILARITY * (F.col("s.size") + F.col("l.size"))
     together = (F.col("s.shingle") == F.col("l.shingle")) & (F.col("s.main") == F.col("l.main")) & (F.col("s.class") != F.col("l.class"))
-    pairs = short.join(placed.alias("l"), together & (F.col("s.size") <= F.col("l.size")) & similar_at_best)
+    # Texts with four fifths of their shingles in common differ in a ninth of all at most.
+    differing = sum(F.bit_count(F.get("s.marks", F.lit(i)).bitwiseXOR(F.get("l.marks", F.lit(i)))) for i in range(MARKS))
+    near_enough = 9 * differing <= F.col("s.size") + F.col("l.size")
+    pairs = short.join(placed.alias("l"), together & (F.col("s.size") <= F.col("l.size")) & similar_at_best & near_enough)
     return keep(pairs.select(F.least("s.key", "l.key").alias("a"), F.greatest("s.key", "l.key").alias("b")).distinct())
 
 
