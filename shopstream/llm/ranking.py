@@ -19,7 +19,7 @@ from shopstream.llm.blocks import blocks_for, first_by_score, lists, pair_blocks
 from shopstream.llm.hashing import LOWER, WORD_BYTES, slices, words_of
 from shopstream.llm.tables import keep, read, small_side
 
-BLOCK_POSTINGS = 1 << 21
+BLOCK_POSTINGS = 1 << 20
 BLOCK_ITEM_TERMS = 1 << 18
 LENGTH_PERCENT = 50  # how much a document's length lowers its scores
 
