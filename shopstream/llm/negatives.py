@@ -19,7 +19,7 @@ from shopstream.llm.blocks import first_by_score, pair_blocks
 from shopstream.llm.tables import keep
 from shopstream.llm.vectors import as_long, block_counts, exact_type, integers, usable_vectors
 
-DIMS_A_STEP = 8
+DIMS_A_STEP = 16
 POSITIVES = "anchor_row long, id long, score long"
 NEGATIVES = "anchor_row long, anchor_id long, positive int, positive_id long, positive_score long, id long, score long"
 
@@ -41,19 +41,20 @@ class VerticalBlock:
         order = np.argsort(-np.abs(anchor), kind="stable")
         ends = np.sort([(anchor * self.low)[order], (anchor * self.high)[order]], axis=0)
         least, most = np.cumsum(ends[:, ::-1], axis=1)[:, ::-1]
-        partial, alive = np.zeros(int(candidates.sum()), anchor.dtype), candidates.copy()
+        places = np.flatnonzero(candidates)
+        partial = np.zeros(len(places), anchor.dtype)
         for first in range(0, len(order), DIMS_A_STEP):
             dims = order[first : first + DIMS_A_STEP]
-            for dim in dims:
-                partial += anchor[dim] * self.columns[dim][alive]
+            # While most candidates are left, whole columns are read faster than parts.
+            dense = 2 * len(places) > self.columns.shape[1]
+            partial += (anchor[dims] @ self.columns[dims])[places] if dense else anchor[dims] @ self.columns[dims[:, None], places]
             rest = first + len(dims)
             low, high = (least[rest], most[rest]) if rest < len(order) else (0, 0)
             stay = useful(partial + low, partial + high)
-            partial = partial[stay]
-            alive[alive] = stay
-            if not len(partial):
+            places, partial = places[stay], partial[stay]
+            if not len(places):
                 break
-        return np.flatnonzero(alive), partial
+        return places, partial
 
 
 def among_best(most: int) -> Useful:
