@@ -48,9 +48,9 @@ class SortedLists:
             best = best if len(best) <= most else np.partition(best, -most)[-most:]
             # No vector that all lists still hide scores above this.
             bound = query[falling] @ self.values[falling, n - depth] + query[rising] @ self.values[rising, depth - 1]
-            if depth == n or len(best) == most and bound < best.min():
+            if seen.all() or len(best) == most and bound < best.min():
                 return np.concatenate(places), np.concatenate(scores)
-            done, depth = depth, min(n, 2 * depth)
+            done, depth = depth, min(n, 4 * depth)
 
 
 def search_block(most: int):
