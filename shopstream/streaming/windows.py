@@ -7,10 +7,11 @@ Event time comes from the feed; watermarks bound the state Spark keeps:
   behind the newest event as the feeds' latest rows, has passed their end; with
   the watermark ``ASCENDING`` the item leaderboard closes at once and loses late
   page views, as ``hot_items_with_watermark`` shows;
-- the path leaderboard allows a 1 s disorder plus 60 s of lateness: Spark
-  keeps a window's count open until the watermark passes its end by the
-  lateness, emitting updated counts each micro-batch, and every update
-  re-ranks the whole window from the store of latest counts.
+- the path leaderboard allows a 1 s disorder plus 60 s of lateness: until then a
+  late line re-ranks the windows that it belongs to.
+
+Windows that slide by a small part of their size are summed from counts per slice,
+which a store keeps, so that no event is copied into many windows.
 """
 
 from __future__ import annotations
@@ -221,32 +222,34 @@ def hot_urls_late_stream(
 ) -> StreamingQuery:
     """Path leaderboard that re-ranks a window when late lines change it.
 
-    Counts per (window, path) run in update mode under a watermark of
-    ``disorder + lateness``, so a window accepts lines until the
-    watermark is that far past its end. Each micro-batch upserts its updated
-    counts into ``counts_path`` and re-ranks every window it touched from
-    the latest counts, writing the new ranking to ``ranking_path``.
+    A window accepts lines until the watermark (``disorder`` behind the newest line) is
+    ``lateness`` past its end. Each micro-batch adds its counts per path and slice of
+    ``slide`` to the store ``counts_path``, sums the open windows that it touched from
+    their slices, and writes their new ranking to ``ranking_path``.
     """
-    parsed = requests(access_log)
-    delay = spark_interval(to_micros(disorder) + to_micros(lateness))
-    counts = (
-        parsed.withWatermark("event_ts", delay)
-        .groupBy(_windowed(parsed, size, slide).alias("w"), "path")
-        .agg(F.count(F.lit(1)).alias("request_count"))
-    )
+    delay_us = to_micros(disorder) + to_micros(lateness)
+    counted = lambda events, newest, *more: [F.sum(events).alias("events"), F.max(newest).alias("newest"), *more]
+    merge = lambda slices: slices.groupBy("slice", "path").agg(*counted("events", "newest", F.max(BATCH_COLUMN).alias(BATCH_COLUMN)))
 
     def rerank(batch: DataFrame, batch_id: int) -> None:
-        flat = batch.select(
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "path", "request_count"
-        )
-        write_batch(flat, counts_path, batch_id)
-        touched = flat.select("window_start").distinct()
-        ends = _between_ends(touched, "window_start")
-        current = latest(batch.sparkSession, counts_path, ["window_start", "path"], flat.schema, ends).join(touched, "window_start")
+        spark = batch.sparkSession
+        slice_start = F.window("event_ts", spark_interval(slide))["start"].alias("slice")
+        slices = batch.groupBy(slice_start, "path").agg(*counted(F.lit(1), "event_ts"))
+        write_merged(slices, counts_path, batch_id, merge)
+        stored = read_merged(spark, counts_path, slices.schema, stop=batch_id + 1)
+        newest = read_merged(spark, counts_path, slices.schema, stop=batch_id).agg(F.unix_micros(F.max("newest"))).first()[0]
+        still_open = F.unix_micros("window_end") > F.lit(newest - delay_us if newest is not None else -(1 << 62))
+        own = read_merged(spark, counts_path, slices.schema, start=batch_id, stop=batch_id + 1)
+        touched = sliding_aggregate(own.select("slice").distinct(), "slice", [], size, slide, "_slices").filter(still_open).select("window_start")
+        low, high = own.agg(F.unix_micros(F.min("slice")), F.unix_micros(F.max("slice"))).first()
+        reach_us = to_micros(size)
+        near = F.unix_micros("slice").between((low or 0) - reach_us, (high or 0) + reach_us)
+        windows = sliding_aggregate(stored.filter(near), "slice", ["path"], size, slide, "_slices", {"request_count": F.col("events")})
+        current = windows.join(touched, "window_start")
         ranked = top_n(current, ["window_start"], [F.col("request_count").desc(), F.col("path").asc()], n)
         write_batch(ranked.select("window_start", "window_end", "rank", "path", "request_count"), ranking_path, batch_id)
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(rerank)
+    writer = requests(access_log).writeStream.foreachBatch(rerank)
     return start_query(writer, checkpoint, available_now, processing_time).start()
 
 

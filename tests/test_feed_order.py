@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from shopstream.plans import behavior, logins, marketing, orders, shoppers
+from shopstream.plans import behavior, logins, marketing, orders, shoppers, web
 from shopstream.sources import streams
 from shopstream.streaming import keyed, patterns, visits, windows
 from shopstream.streaming.store import read_batches
@@ -96,3 +96,18 @@ def test_bursts_by_address_in_order_of_arrival(spark, data_root, scratch_dir):
     run_twice(spark, f"{base}/gateway_logins.parquet", streams.LOGINS_SCHEMA, scratch_dir, start, {"ip": "-", "event_type": "success"})
     want = logins.login_fail_bursts_by_ip(spark, base)
     assert rows(read_batches(spark, f"{scratch_dir}/out"), want.columns) == rows(want, want.columns)
+
+
+def test_paths_ranked_again_for_every_late_line(spark, data_root, scratch_dir):
+    base = f"{data_root}/sf0.001"
+    for parts in ((0, 1), (2, 3)):
+        frame = pq.read_table(f"{base}/access_log.parquet").to_pandas().sort_values(["arrival_ts", "seq"], ignore_index=True)
+        os.makedirs(f"{scratch_dir}/in", exist_ok=True)
+        for i in parts:
+            part = pa.Table.from_pandas(frame.iloc[i * len(frame) // 4 : (i + 1) * len(frame) // 4], preserve_index=False)
+            pq.write_table(part, f"{scratch_dir}/in/part-{i}.parquet", coerce_timestamps="us", allow_truncated_timestamps=True)
+        feed = streams.read_folder_stream(spark, f"{scratch_dir}/in", streams.ACCESS_LOG_SCHEMA, 1)
+        paths = [f"{scratch_dir}/{name}" for name in ("counts", "ranking", "checkpoint")]
+        windows.hot_urls_late_stream(feed, *paths, lateness="3d", available_now=True).awaitTermination()
+    want = web.hot_urls(spark, base)
+    assert rows(windows.latest_ranking(spark, paths[1]), want.columns) == rows(want, want.columns)
