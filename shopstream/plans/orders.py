@@ -9,15 +9,16 @@ transaction ids match as exact text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.text import code, strip
-from shopstream.functions.time import floor_div, utc_day
+from shopstream.functions.time import floor_div, to_micros, utc_day
 from shopstream.operators.orders import deadline_verdicts, followed_by, pay_status
 from shopstream.operators.reconcile import earliest_per_id, interval_join, payments, reconcile
 from shopstream.operators.windows import tumbling_aggregate
 from shopstream.sources.tables import read_table, with_event_time_seconds
+from shopstream.streaming.store import merge_by_key
 
 CREATE = "create"
 PAY = "pay"
@@ -52,6 +53,34 @@ def order_timeout_pattern(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def refunds_due(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments that the shop must return, with the first reason that applies: the
+    order was never created, it was cancelled, the pay came over fifteen minutes after
+    the create, or the order is paid by an earlier payment already."""
+    events = order_events(spark, base_dir)
+    pays = events.filter(_is(PAY) & (F.col("tx_id") != "")).groupBy("tx_id").agg(F.min(F.struct("ts", "seq", "order_id")).alias("pay"))
+    receipts = receipt_events(spark, base_dir).groupBy("tx_id").agg(F.min(F.struct("ts", "seq", "pay_channel"))["pay_channel"].alias("pay_channel"))
+    facts = events.groupBy("order_id").agg(F.min(F.when(_is(CREATE), F.col("ts"))).alias("create_ts"), F.max(_is("cancel")).alias("cancelled"))
+    paid = pays.join(receipts, "tx_id").withColumn("order_id", F.col("pay.order_id")).join(facts, "order_id")
+    reason = (
+        F.when(F.col("create_ts").isNull(), "no_order")
+        .when(F.col("cancelled"), "cancelled")
+        .when(F.col("pay.ts") - F.col("create_ts") > to_micros(PAY_TIMEOUT) // 1_000_000, "late")
+    )
+    kept = F.min(F.when(F.col("reason").isNull(), F.col("pay"))).over(Window.partitionBy("order_id"))
+    return (
+        paid.withColumn("reason", reason)
+        .withColumn("reason", F.coalesce("reason", F.when(F.col("pay") != kept, "repeated")))
+        .filter("reason is not null")
+        .select("tx_id", "order_id", F.timestamp_seconds("pay.ts").alias("pay_ts"), strip("pay_channel").alias("pay_channel"), "reason")
+    )
+
+
+def write_refunds(spark: SparkSession, base_dir: str, path: str) -> None:
+    """Adds refunds to the table at ``path``; a payment that it lists is not added again."""
+    merge_by_key(refunds_due(spark, base_dir), path, "tx_id")
+
+
 def order_deadline_verdict(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per created order, at create + 15 minutes: 'paid' when a pay lies
     within fifteen minutes of the create (either side), else 'timeout'."""
@@ -243,3 +272,17 @@ SELECT order_id, make_timestamp(cts * 1000000) AS create_ts, make_timestamp(pts
        pts - cts AS pay_delay_seconds
 FROM o
 """
+
+REFUNDS_DUE_SQL = """
+WITH e AS (SELECT * REPLACE (trim(event_type) AS event_type) FROM order_events),
+p AS (SELECT tx_id, order_id, ts, seq FROM e WHERE event_type = 'pay' AND tx_id <> ''
+      QUALIFY row_number() OVER (PARTITION BY tx_id ORDER BY ts, seq) = 1),
+r AS (SELECT tx_id, trim(pay_channel) AS pay_channel FROM receipts QUALIFY row_number() OVER (PARTITION BY tx_id ORDER BY ts, seq) = 1),
+o AS (SELECT order_id, min(ts) FILTER (WHERE event_type = 'create') AS created, bool_or(event_type = 'cancel') AS cancelled
+      FROM e GROUP BY order_id),
+a AS (SELECT p.*, pay_channel, CASE WHEN created IS NULL THEN 'no_order' WHEN cancelled THEN 'cancelled' WHEN ts - created > 900 THEN 'late' END AS why
+      FROM p JOIN r USING (tx_id) JOIN o USING (order_id)),
+b AS (SELECT *, row_number() OVER (PARTITION BY order_id, why IS NULL ORDER BY ts, seq) AS place FROM a)
+SELECT tx_id, order_id, make_timestamp(ts * 1000000) AS pay_ts, pay_channel, coalesce(why, 'repeated') AS reason
+FROM b WHERE why IS NOT NULL OR place > 1
+"""

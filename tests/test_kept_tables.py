@@ -4,7 +4,7 @@ runs included."""
 import duckdb
 from pyspark.sql import functions as F
 
-from shopstream.plans import behavior, shoppers
+from shopstream.plans import behavior, feeds, orders, shoppers
 from shopstream.sources import streams
 from shopstream.streaming import curated, reach
 from tests.test_feed_order import deliver, rows, run_twice
@@ -53,3 +53,13 @@ def test_reach_is_near_the_exact_count_and_equals_the_stored_one(spark, data_roo
         feed = streams.read_folder_stream(spark, f"{scratch_dir}/in", streams.BEHAVIOR_SCHEMA, 1)
         reach.visitor_sketches_stream(feed, f"{scratch_dir}/sketches", f"{scratch_dir}/checkpoint", available_now=True).awaitTermination()
     assert rows(reach.stored_reach(spark, f"{scratch_dir}/sketches"), found.columns) == rows(found, found.columns)
+
+
+def test_written_refunds_and_profiles_have_no_duplicates(spark, data_root, scratch_dir):
+    base = f"{data_root}/sf0.001"
+    for _ in range(2):
+        orders.write_refunds(spark, base, f"{scratch_dir}/refunds")
+        feeds.write_profiles(spark, base, f"{scratch_dir}/profiles")
+    for name, want in (("refunds", orders.refunds_due(spark, base)), ("profiles", feeds.shopper_profiles(spark, base))):
+        got = spark.read.parquet(f"{scratch_dir}/{name}")
+        assert got.count() == want.count() == got.select(want.columns[0]).distinct().count() > 0

@@ -7,10 +7,10 @@ import os
 
 import pytest
 
-from shopstream.plans import ads, behavior, landing, logins, marketing, orders, shoppers, web
+from shopstream.plans import ads, behavior, feeds, landing, logins, marketing, orders, shoppers, web
 from tests.compare import assert_same_rows
 
-MODULES = (behavior, web, marketing, ads, logins, orders, landing, shoppers)
+MODULES = (behavior, web, marketing, ads, logins, orders, landing, shoppers, feeds)
 
 
 def _queries_with_sql():
