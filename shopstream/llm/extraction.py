@@ -5,13 +5,14 @@ new line. A line's ratio is its text per tag; the ratios are smoothed with a
 Gaussian so that short paragraphs rise with their neighbours, and lines above a
 threshold form content clusters. The element that holds most of the clustered text
 may be one long list or table of the article, so the result is all lines of the
-``article`` or ``main`` around it, or else of what encloses all clusters.
+``article`` or ``main`` around it, or else those from the first cluster to the last.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from shopstream.llm.tables import read
 
 SMOOTHING = 2.0  # lines
 CONTENT_SHARE = 0.6
+WRAPPER_SHARE = 0.9
 
 #: Elements whose text is never part of an article.
 SKIPPED = frozenset(
@@ -41,49 +43,70 @@ SURROUNDINGS = frozenset(
     "sponsored subscribe toolbar widget".split()
 )
 #: Elements that an unclosed element ends with.
-HOLDERS = frozenset("article body div html main section table ul ol dl blockquote".split()) | SKIPPED
+HOLDERS = frozenset("article body div h1 html main section table ul ol dl blockquote".split()) | SKIPPED
+
+
+class Line(NamedTuple):
+    """A line's text, its number of tags, the elements around it, and whether all of it
+    links elsewhere."""
+
+    text: str
+    tags: int
+    path: tuple[int, ...]
+    links: bool
 
 
 class PageLines(HTMLParser):
-    """Lines of a page: text, number of tags, and the path of elements around it."""
+    """Lines of a page."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.lines: list[Line] = []
         self.open: list[tuple[str, int, bool]] = []  # name, number, whether its text is skipped
+        self.named: set[int] = set()  # elements that their names call surroundings
+        self.headed: set[int] = set()  # elements around a main heading, an article or a main part
         self.path: tuple[int, ...] = ()
         self.names: dict[int, str] = {}
         self.elements = 0
         self.text: list[str] = []
         self.tags = 0
+        self.in_link = False
+        self.plain = False  # whether the line has text outside links
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            self.lines.append((text, self.tags, self.path))
+            self.lines.append(Line(text, self.tags, self.path, not self.plain))
             self.tags = 0
-        self.text = []
+        self.text, self.plain = [], False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
-        if tag in INLINE:
+        self.in_link = self.in_link or tag == "a"
+        named = (value.lower().replace("_", "-").replace("-", " ").split() for name, value in attrs if value and name in ("class", "id", "role"))
+        surrounds = tag not in ("html", "body", "article", "main") and any(SURROUNDINGS.intersection(x) for x in named)
+        if tag in INLINE and not surrounds:
             return
         self.end_line()
         if tag in VOID:
             return
+        if tag in ("article", "main", "h1"):
+            self.headed.update(self.path)
         if tag == "body" and self.open and self.open[-1][0] == "head":
             self.handle_endtag("head")
         around = bool(self.open) and self.open[-1][2]
-        named = (value.lower().replace("_", "-").replace("-", " ").split() for name, value in attrs if value and name in ("class", "id", "role"))
-        skipped = around or tag in SKIPPED or (tag not in ("html", "body", "article", "main") and any(SURROUNDINGS.intersection(x) for x in named))
-        if tag in HOLDERS or skipped != around:
+        skipped = around or tag in SKIPPED
+        if tag in HOLDERS or skipped != around or surrounds:
             self.elements += 1
+            if surrounds:
+                self.named.add(self.elements)
             self.open.append((tag, self.elements, skipped))
             self.names[self.elements] = tag
             self.path = tuple(number for _, number, _ in self.open)
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
-        if tag in INLINE:
+        self.in_link = self.in_link and tag != "a"
+        if tag in INLINE and not any(name == tag for name, *_ in self.open):
             return
         self.end_line()
         for depth in range(len(self.open) - 1, -1, -1):
@@ -95,6 +118,20 @@ class PageLines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][2]):
             self.text.append(data)
+            self.plain = self.plain or not (self.in_link or data.isspace())
+
+
+def without_surroundings(page: PageLines) -> list[Line]:
+    """Lines outside the elements whose names call them surroundings. An element around
+    nearly all of the page, its heading or article included, is none, whatever its
+    name: ``class="has-sidebar"`` tells of something within."""
+    total = sum(len(line.text) for line in page.lines)
+    held: dict[int, int] = {}
+    for line in page.lines:
+        for element in page.named.intersection(line.path):
+            held[element] = held.get(element, 0) + len(line.text)
+    dropped = {e for e, n in held.items() if e not in page.headed or n < WRAPPER_SHARE * total}
+    return [line for line in page.lines if dropped.isdisjoint(line.path)]
 
 
 def main_text(html: str) -> str:
@@ -103,11 +140,11 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_line()
-    lines = page.lines
+    lines = without_surroundings(page)
     if not lines:
         return ""
-    size = np.array([len(text) for text, _, _ in lines], float)
-    ratio = size / np.array([max(1, tags) for _, tags, _ in lines])
+    size = np.array([len(line.text) for line in lines], float)
+    ratio = size / np.array([max(1, line.tags) for line in lines])
     reach = np.arange(-int(3 * SMOOTHING), int(3 * SMOOTHING) + 1)
     weights = np.exp(-(reach**2) / (2 * SMOOTHING**2))
     padded = np.pad(ratio, len(reach) // 2, mode="edge")
@@ -115,17 +152,24 @@ def main_text(html: str) -> str:
     content = smooth >= min(smooth.std(), smooth.max())
 
     inside: dict[int, float] = {}
-    for (_, _, path), n, chosen in zip(lines, size, content):
+    for line, n, chosen in zip(lines, size, content):
         if chosen:
-            for element in path:
+            for element in line.path:
                 inside[element] = inside.get(element, 0) + n
     # Elements are numbered as they open, so of those that hold enough the last is the innermost.
     densest = max((e for e, n in inside.items() if n >= CONTENT_SHARE * size[content].sum()), default=None)
-    around = next((path[: path.index(densest) + 1] for _, _, path in lines if densest in path), ())
+    around = next((line.path[: line.path.index(densest) + 1] for line in lines if densest in line.path), ())
     named = [next((e for e in around if page.names[e] == name), None) for name in ("article", "main")]
     everything = max((e for e, n in inside.items() if n == size[content].sum()), default=None)
-    article = named[0] or named[1] or everything
-    return " ".join(text for text, _, path in lines if article is None or article in path)
+    article = named[0] or named[1]
+    if article is None:
+        # Nothing marks the article, so it reaches from the main heading, or the first
+        # cluster, to the last. Smoothing spreads clusters to the menus next to them.
+        title = [i for i, line in enumerate(lines) if any(page.names[e] == "h1" for e in line.path)]
+        inner = [i for i in np.flatnonzero(content) if not lines[i].links] or np.flatnonzero(content)
+        article = everything
+        lines = lines[min([*title[:1], inner[0]]) : inner[-1] + 1]
+    return " ".join(line.text for line in lines if article is None or article in line.path)
 
 
 def extract_text(df: DataFrame, html: str = "html") -> DataFrame:

@@ -96,6 +96,19 @@ def test_article_with_one_long_part(outer, inner):
     assert main_text(page) == " ".join(["Title", BODY, *[BODY] * 9, "More", BODY])
 
 
+@pytest.mark.parametrize("wrapper", ["site has-sidebar", "page-with-header"])
+def test_a_wrapper_is_no_surrounding(wrapper):
+    inner = f"<h1>Title</h1><p>{BODY}</p><p>{BODY}</p>"
+    page = f"<body><div class='{wrapper}'><article>{inner}</article><div class='sidebar'>Related</div></div></body>"
+    assert main_text(page) == f"Title {BODY} {BODY}"
+
+
+def test_page_without_an_article_element():
+    menu = "".join(f"<li><a href='/{i}'>Page {i}</a></li>" for i in range(12))
+    page = f"<body><ul>{menu}</ul><div><p>{BODY}</p><p>Buy <span class='advert'>cheap <b>shoes</b> now</span>.</p><p>{BODY}</p></div><ul>{menu}</ul><div>&copy; us</div></body>"
+    assert main_text(page) == f"{BODY} Buy . {BODY}"
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "<p"), (4, f"<div><p>{BODY}"), (5, "<nav>menu</nav>"), (6, "<p>" * 3000 + BODY)]
     got = {r.page_id: r.main_text for r in extract_text(spark.createDataFrame(rows, "page_id long, html string")).collect()}
