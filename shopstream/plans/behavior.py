@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.text import code
 from shopstream.functions.time import Panes, floor_div
-from shopstream.operators import reach
+from shopstream.operators import frequent, reach
 from shopstream.operators.distinct import (
     running_unique_visitors as running_uv,
     unique_visitors,
@@ -36,6 +36,7 @@ ITEM_WINDOW = "1h"
 ITEM_SLIDE = "5m"
 TOP_ITEMS = 3
 HOUR = "1h"
+POPULAR_SHARE = 0.001
 # Actions counted by the hourly action mix.
 ACTIONS = ("pv", "cart", "fav", "buy")
 # Line per rank in the text leaderboard of items.
@@ -126,6 +127,16 @@ def unique_visitors_bloom(spark: SparkSession, base_dir: str) -> DataFrame:
     return unique_visitors_bitmap(page_view_events(spark, base_dir), "event_ts", "user_id", HOUR)
 
 
+def popular_items_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Items with at least a thousandth of a UTC day's page views, and about how many
+    they had, from hourly summaries of fixed size."""
+    hour = F.date_trunc("hour", "event_ts").alias("hour")
+    hourly = frequent.summarise(page_view_events(spark, base_dir), "item_id", hour)
+    daily = frequent.combine(hourly, F.date_trunc("day", "hour").alias("day_start"))
+    popular = frequent.frequent_items(daily, POPULAR_SHARE)
+    return popular.select("day_start", F.col("item").alias("item_id"), F.col("estimate").alias("about_views"), F.col("rows").alias("all_views"))
+
+
 def visitor_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     """At the end of every hour, about how many shoppers viewed a page within the last
     day and the last week."""
