@@ -6,14 +6,15 @@ shows when the rolling windows of 25 words are looked up in the index. Around
 these hits, windows of 50 words are compared, and where they repeat an earlier
 document they grow together into the longest repeated passages, which are cut.
 
-A window is looked up by its hash. Hashes travel packed: each task sends one row
-for each range of hashes, and gets back one for each part of the documents, which
-costs a few bytes a word.
+A window is looked up by its hash. Documents are dealt into parts, and each part
+names only the first and last document that has a window, so one that stands in
+every document costs two entries a part. Hashes travel packed: a part sends one row
+for each range of hashes, and gets back those that are repeated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import compress
 
 import numpy as np
@@ -27,8 +28,8 @@ from shopstream.llm.tables import read
 BLOCK = 25
 PASSAGE = 2 * BLOCK
 PART_BYTES = 16 << 20  # of text whose hashes fall into one range, or whose rows are read together
-PACKED = "range int, hashes binary, docs binary, counts binary, blocks binary"
-FOUND = "part int, docs binary, counts binary, hashes binary"
+PACKED = "part int, range int, hashes binary, docs binary, counts binary, blocks binary"
+FOUND = "part int, hashes binary, firsts binary"
 
 
 def windows_of(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -40,19 +41,37 @@ def windows_of(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return window_hashes(words.hashes, size)[inside], owner[inside], starts[inside]
 
 
-def packed(hashes: np.ndarray, docs: np.ndarray, blocks: np.ndarray, n_ranges: int, kind: type) -> pa.RecordBatch:
-    """One row for each range: hashes by document, and which of them are blocks."""
+def packed(part: int, hashes: np.ndarray, docs: np.ndarray, blocks: np.ndarray, n_ranges: int, kind: type) -> pa.RecordBatch:
+    """One row for each range: its hashes by document, and which of them are blocks.
+    Of each hash, only the first and the last document are sent."""
+    order = np.lexsort((docs, hashes))
+    hashes, docs = hashes[order], docs[order]
+    first, counts = runs(hashes)
+    last = first + counts - 1
+    blocks = np.maximum.reduceat(blocks[order], first) if len(first) else blocks
+    apart = docs[first] != docs[last]
+    sent, blocks = np.concatenate([first, last[apart]]), np.concatenate([blocks, blocks[apart]])
+    hashes, docs = hashes[sent], docs[sent]
+
     ranges = (hashes % np.uint64(n_ranges)).astype(np.int64)
-    order = ranges.argsort(kind="stable")
-    cuts = np.flatnonzero(np.diff(ranges[order])) + 1
+    order = np.lexsort((docs, ranges))
     rows = []
-    for part in np.split(order, cuts) if len(order) else ():
-        own = docs[part]
-        first, counts = runs(own)
-        values = (hashes[part] >> np.uint64(64 - 8 * np.dtype(kind).itemsize)).astype(kind)
-        rows.append((int(ranges[part[0]]), values.tobytes(), own[first].tobytes(), counts.astype(np.uint32).tobytes(), np.packbits(blocks[part]).tobytes()))
-    columns = list(zip(*rows)) or [()] * 5
-    return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])], ["range", "hashes", "docs", "counts", "blocks"])
+    for begin, length in zip(*runs(ranges[order])):
+        own = order[begin : begin + length]
+        starts, counts = runs(docs[own])
+        rows.append((part, int(ranges[own[0]]), shortened(hashes[own], kind).tobytes(), docs[own][starts].tobytes(), counts.astype(np.uint32).tobytes(), np.packbits(blocks[own]).tobytes()))
+    return record_batch(rows, PACKED)
+
+
+def record_batch(rows: list[tuple], fields: str) -> pa.RecordBatch:
+    types = {"int": pa.int32(), "binary": pa.binary()}
+    names, kinds = zip(*(field.split() for field in fields.split(", ")))
+    columns = list(zip(*rows)) or [()] * len(names)
+    return pa.RecordBatch.from_arrays([pa.array(c, types[kind]) for c, kind in zip(columns, kinds)], names)
+
+
+def shortened(hashes: np.ndarray, kind: type) -> np.ndarray:
+    return (hashes >> np.uint64(64 - 8 * np.dtype(kind).itemsize)).astype(kind)
 
 
 def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,73 +80,45 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.diff(np.append(first, len(values)))
 
 
-def lookup(sent: DataFrame, kind: type, choose: Callable, n_parts: int) -> DataFrame:
-    """The windows that ``choose`` picks: packed hashes by document, for each part
-    of the documents.
-
-    ``choose`` gets, by window in order of their hashes: the document, whether it
-    is a block, and where each group of equal hashes begins.
-    """
+def repeated(sent: DataFrame, kind: type) -> DataFrame:
+    """For each part, its hashes that equal a block and stand in several documents,
+    and the first document that has each."""
 
     def find(rows: pa.Table) -> pa.Table:
         column = lambda name, dtype: [np.frombuffer(x, dtype) for x in rows.column(name).to_pylist()]
         hashes = column("hashes", kind)
+        parts = np.repeat(rows.column("part").to_numpy(), [len(h) for h in hashes])
         docs = np.concatenate([np.repeat(d, n) for d, n in zip(column("docs", np.int64), column("counts", np.uint32))])
         blocks = np.concatenate([np.unpackbits(b, count=len(h)) for b, h in zip(column("blocks", np.uint8), hashes)])
         hashes = np.concatenate(hashes)
         order = hashes.argsort(kind="stable")
-        hashes, docs = hashes[order], docs[order]
-        chosen = choose(docs, blocks[order], runs(hashes)[0])
-        hashes, docs = hashes[chosen], docs[chosen]
-        parts = docs % n_parts
-        order = np.lexsort((docs, parts))
         hashes, docs, parts = hashes[order], docs[order], parts[order]
+        groups, counts = runs(hashes)
+        firsts = np.minimum.reduceat(docs, groups)
+        hit = (firsts != np.maximum.reduceat(docs, groups)) & (np.maximum.reduceat(blocks[order], groups) > 0)
+        chosen = np.repeat(hit, counts)
+        hashes, firsts, parts = hashes[chosen], np.repeat(firsts, counts)[chosen], parts[chosen]
+        order = parts.argsort(kind="stable")
         found = []
-        for begin, length in zip(*runs(parts)):
-            own = slice(begin, begin + length)
-            first, counts = runs(docs[own])
-            found.append((int(parts[begin]), docs[own][first].tobytes(), counts.astype(np.uint32).tobytes(), hashes[own].tobytes()))
-        columns = list(zip(*found)) or [()] * 4
-        return pa.table([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])], ["part", "docs", "counts", "hashes"])
+        for begin, length in zip(*runs(parts[order])):
+            own = order[begin : begin + length]
+            own = own[runs(hashes[own])[0]]
+            found.append((int(parts[own[0]]), hashes[own].tobytes(), firsts[own].tobytes()))
+        return pa.Table.from_batches([record_batch(found, FOUND)])
 
     return sent.groupBy("range").applyInArrow(find, FOUND)
 
 
-def repeated_blocks(docs: np.ndarray, blocks: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    """Windows that equal a block and stand in more than one document."""
-    if not len(docs):
-        return np.zeros(0, bool)
-    several = np.minimum.reduceat(docs, groups) != np.maximum.reduceat(docs, groups)
-    hit = several & (np.maximum.reduceat(blocks, groups) > 0)
-    return np.repeat(hit, np.diff(np.append(groups, len(docs))))
-
-
-def later_windows(docs: np.ndarray, _: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    """Windows that also stand in a document with a smaller key."""
-    if not len(docs):
-        return np.zeros(0, bool)
-    return docs > np.repeat(np.minimum.reduceat(docs, groups), np.diff(np.append(groups, len(docs))))
-
-
-def found_by_text(found: pa.Table, docs: list[int | None], kind: type) -> list[np.ndarray | None]:
-    """The packed hashes that were found for each document."""
-    by_doc: dict[int, list[np.ndarray]] = {}
-    for row in found.to_pylist():
-        ends = np.cumsum(np.frombuffer(row["counts"], np.uint32))[:-1]
-        for doc, own in zip(np.frombuffer(row["docs"], np.int64).tolist(), np.split(np.frombuffer(row["hashes"], kind), ends)):
-            by_doc.setdefault(doc, []).append(own)
-    return [np.concatenate(by_doc[doc]) if doc in by_doc else None for doc in docs]
-
-
-def is_found(values: np.ndarray, owner: np.ndarray, found: list[np.ndarray | None], kind: type) -> np.ndarray:
-    """Whether each window's hash is among those found for its text."""
-    result = np.zeros(len(values), bool)
-    bounds = np.searchsorted(owner, np.arange(len(found) + 1))
-    values = (values >> np.uint64(64 - 8 * np.dtype(kind).itemsize)).astype(kind)
-    for i, own in enumerate(found):
-        if own is not None:
-            result[bounds[i] : bounds[i + 1]] = np.isin(values[bounds[i] : bounds[i + 1]], own)
-    return result
+def first_documents(hashes: np.ndarray, found: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """Which hashes were found for a part, and the first document of each."""
+    known, firsts = (np.concatenate([np.frombuffer(x, dtype) for x in found.column(name).to_pylist()] or [np.zeros(0, dtype)]) for name, dtype in (("hashes", kind), ("firsts", np.int64)))
+    if not len(known):
+        return np.zeros(len(hashes), bool), np.zeros(len(hashes), np.int64)
+    order = known.argsort()
+    known, firsts = known[order], firsts[order]
+    hashes = shortened(hashes, kind)
+    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    return known[at] == hashes, firsts[at]
 
 
 def text_parts(texts: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -148,37 +139,40 @@ def cut_passages(df: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     size = df.agg(F.sum(F.octet_length(text))).first()[0] or 0
     n_parts = size // PART_BYTES | 1
     doc, content = F.col(key).cast("long"), F.col(text)
-    part = F.pmod(F.coalesce(doc, F.xxhash64(content)), F.lit(n_parts)).cast("int")
+    part = F.pmod(F.xxhash64(doc, content), F.lit(n_parts)).cast("int")
     documents = df.select(doc.alias("doc"), content.alias("text"), part.alias("part"))
 
-    def send_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (some for whole in batches for some in slices(whole, "text")):
+    def send_blocks(texts: pa.Table) -> pa.Table:
+        sent = [record_batch([], PACKED)]
+        for batch in text_parts(texts.filter(texts.column("doc").is_valid())):
             words = words_of(batch.column("text"), SOLID_BYTES)
             hashes, owner, starts = windows_of(words, BLOCK)
-            yield packed(hashes, batch.column("doc").to_numpy()[owner], (starts - words.bounds[owner]) % BLOCK == 0, n_parts, np.uint32)
+            is_block = (starts - words.bounds[owner]) % BLOCK == 0
+            sent.append(packed(batch.column("part")[0].as_py(), hashes, batch.column("doc").to_numpy()[owner], is_block, n_parts, np.uint32))
+        return pa.Table.from_batches(sent)
 
     def send_passages(texts: pa.Table, anchors: pa.Table) -> pa.Table:
-        sent = []
-        texts = texts.filter(texts.column("doc").is_valid())
-        for batch in text_parts(texts) if len(anchors) else ():
-            found = found_by_text(anchors, batch.column("doc").to_pylist(), np.uint32)
+        sent = [record_batch([], PACKED)]
+        for batch in text_parts(texts.filter(texts.column("doc").is_valid())) if len(anchors) else ():
             words = words_of(batch.column("text"), SOLID_BYTES)
-            hashes, owner, starts = windows_of(words, BLOCK)
+            hashes, _, starts = windows_of(words, BLOCK)
             hits = np.zeros(len(words.hashes) + 1, np.int64)
-            hits[starts[is_found(hashes, owner, found, np.uint32)] + 1] = 1
+            hits[starts[first_documents(hashes, anchors, np.uint32)[0]] + 1] = 1
             hits = np.cumsum(hits)
             hashes, owner, starts = windows_of(words, PASSAGE)
             near = hits[starts + PASSAGE - BLOCK + 1] > hits[starts]
-            sent.append(packed(hashes[near], batch.column("doc").to_numpy()[owner[near]], np.zeros(near.sum(), bool), n_parts, np.uint64))
-        return pa.Table.from_batches(sent or [packed(*np.zeros((3, 0), np.uint64), n_parts, np.uint64)])
+            sent.append(packed(batch.column("part")[0].as_py(), hashes[near], batch.column("doc").to_numpy()[owner[near]], np.ones(near.sum(), bool), n_parts, np.uint64))
+        return pa.Table.from_batches(sent)
 
     def cut(texts: pa.Table, repeats: pa.Table) -> pa.Table:
         rows = []
         for batch in text_parts(texts):
-            found = found_by_text(repeats, batch.column("doc").to_pylist(), np.uint64)
             words = words_of(batch.column("text"), SOLID_BYTES)
             hashes, owner, starts = windows_of(words, PASSAGE)
-            gone = starts[is_found(hashes, owner, found, np.uint64)]
+            found, firsts = first_documents(hashes, repeats, np.uint64)
+            # Without a key, a document comes before all others.
+            docs = batch.column("doc").fill_null(np.iinfo(np.int64).min).to_numpy()
+            gone = starts[found & (docs[owner] > firsts)]
             change = np.bincount(gone, minlength=len(words.hashes) + 1) - np.bincount(gone + PASSAGE, minlength=len(words.hashes) + 1)
             keeps = np.cumsum(change)[: len(words.hashes)] == 0
             removed = np.concatenate([[0], np.cumsum(~keeps)])[words.bounds]
@@ -190,12 +184,11 @@ def cut_passages(df: DataFrame, key: str = "doc_id", text: str = "text") -> Data
             rows.append(pa.RecordBatch.from_arrays([batch.column("doc"), *counts, pa.array(kept, pa.string())], ["doc", "n_words", "n_removed", "kept_text"]))
         return pa.Table.from_batches(rows)
 
-    # Both times the texts meet what was found for them, they are dealt alike, so
-    # they are shuffled once.
+    # The texts are dealt alike all three times, so they are shuffled once.
     texts = documents.groupBy("part")
-    anchors = lookup(documents.filter("doc is not null").mapInArrow(send_blocks, PACKED), np.uint32, repeated_blocks, n_parts)
+    anchors = repeated(texts.applyInArrow(send_blocks, PACKED), np.uint32)
     passages = texts.cogroup(anchors.groupBy("part")).applyInArrow(send_passages, PACKED)
-    repeats = lookup(passages, np.uint64, later_windows, n_parts)
+    repeats = repeated(passages, np.uint64)
     result = texts.cogroup(repeats.groupBy("part")).applyInArrow(cut, "doc long, n_words long, n_removed long, kept_text string")
     return result.withColumnRenamed("doc", key)
 
