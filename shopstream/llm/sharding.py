@@ -14,7 +14,7 @@ from shopstream.llm.tables import read, small_side
 
 SHARDS = 40
 SEED = 20_260_302
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 16 << 20
 ROW_BYTES = 16
 
 
@@ -34,10 +34,11 @@ def shuffle_into_shards(
     """All rows and columns of ``records`` with ``shard`` (0 to ``n_shards`` - 1)
     and ``slot`` (the place in the shard, gapless from 0), in random order.
 
-    Shards differ by one row at most. The seed fixes each record's bucket; the
-    order within a bucket is drawn anew when its task runs again, so write the
-    result (``write_shards``) before shuffling it further. The scatter hashes the
-    key and the text, so copies of one text spread over all buckets. Nulls hash
+    Shards differ by one row at most. The seed and the records alone decide where
+    each goes, whatever order or partitions they come in: every bucket is a
+    partition of its own and is sorted before it is shuffled. Only rows with the
+    same key and text may swap places. The scatter hashes the key and the text, so
+    copies of one text spread over all buckets. Nulls hash
     like any value, and rows that are equal throughout are each dealt a slot. An
     empty table gives an empty result. Columns called ``shard`` or ``slot`` are
     replaced.
@@ -45,7 +46,7 @@ def shuffle_into_shards(
     records = records.drop("shard", "slot")
     total = records.agg(F.sum(text_bytes(F.col(text)))).first()[0] or 0
     n_buckets = max(1, -(-total // bucket_bytes))
-    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.col(text)), F.lit(n_buckets))
+    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.col(text)), F.lit(n_buckets)).cast("int")
 
     # Where each bucket begins in the order of all rows: one short row per bucket.
     sizes = records.groupBy(bucket.alias("_bucket")).agg(F.count("*").alias("_rows"))
@@ -57,10 +58,14 @@ def shuffle_into_shards(
     )
 
     shuffled = (
-        records.groupBy(bucket.alias("_bucket"))
-        .agg(F.collect_list(F.struct(*records.columns)).alias("_records"))
+        records.select(bucket.alias("_bucket"), F.struct(*records.columns).alias("_record"))
+        .repartitionById(n_buckets, F.col("_bucket"))
+        .sortWithinPartitions(F.col("_record")[key], F.col("_record")[text])
+        .groupBy("_bucket")
+        .agg(F.collect_list("_record").alias("_records"))
+        .select("_bucket", F.shuffle("_records", seed).alias("_records"))
         .join(small_side(starts, n_buckets), "_bucket")
-        .select("_start", "_total", F.posexplode(F.shuffle("_records", seed)))
+        .select("_start", "_total", F.posexplode("_records"))
     )
     place = F.col("_start") + F.col("pos")
     shard = F.floor(place * n_shards / F.col("_total"))
