@@ -43,9 +43,11 @@ def find_phrases(
 
     A phrase is a run of 13 words of an item, or a whole item that has fewer. A
     document word inside any occurrence of a phrase is hit. ``hit_items`` lists
-    the items with such phrases, sorted as text; ``near_items`` counts those
-    whose rare terms stand close to each other as in the item, in whatever exact
-    order, so that edited passages show too.
+    the items with such phrases, sorted as text; ``near_items`` counts the item
+    texts whose rare terms stand close to each other as in the item, in whatever
+    exact order, so that edited passages show too. Items are told apart by their
+    words: several texts may share an id, which is listed once, and the words of
+    an item without an id are hit though nothing is listed for it.
 
     Null or wordless texts have no words and no hits. Rows of ``documents`` that
     repeat a key are looked up together and judged each by its own text. Without
@@ -55,8 +57,9 @@ def find_phrases(
     phrases = (
         items.select(F.col(item).cast("string").alias("item"), words(F.col(item_text)).alias("terms"))
         .filter(F.size("terms") > 0)
-        .distinct()
-        .withColumn("span", F.least(F.size("terms"), F.lit(WINDOW)))
+        .groupBy("terms")
+        .agg(F.collect_set("item").alias("ids"))
+        .select(F.xxhash64("terms").alias("item"), "ids", "terms", F.least(F.size("terms"), F.lit(WINDOW)).alias("span"))
     )
     placed = phrases.select("item", "span", F.size("terms").alias("n"), F.posexplode("terms").alias("offset", "term"))
     terms = placed.select("term").distinct()
@@ -82,7 +85,7 @@ def find_phrases(
     moved = index.join(small_side(anchors, anchors.count()), "term").withColumn("begin", F.col("place") - F.col("offset"))
     needed = F.least(F.size("terms"), F.lit(ANCHORS))
     meets = moved.groupBy("key", "item", "begin").agg(F.count_distinct("offset").alias("met"))
-    exact = meets.join(phrases, "item").filter(F.col("met") >= needed).groupBy("key").agg(F.collect_list(F.struct("item", "terms", "span", "begin")).alias("found"))
+    exact = meets.join(phrases, "item").filter(F.col("met") >= needed).groupBy("key").agg(F.collect_list(F.struct("ids", "terms", "span", "begin")).alias("found"))
     total = anchors.groupBy("item").agg(F.count_distinct("offset").alias("anchors"))
     # Zones overlap by half, so that every span of SLACK places lies whole in one.
     zone = F.floor(F.col("begin") / SLACK)
@@ -107,11 +110,14 @@ def find_phrases(
         )
 
     hits = F.filter(
-        F.transform(F.coalesce("found", F.array()), lambda f: F.struct(f["item"].alias("item"), f["begin"].alias("begin"), f["span"].alias("span"), begins(f).alias("at"))),
+        F.transform(F.coalesce("found", F.array()), lambda f: F.struct(f["ids"].alias("ids"), f["begin"].alias("begin"), f["span"].alias("span"), begins(f).alias("at"))),
         lambda h: F.size(h["at"]) > 0,
     )
     covered = lambda h: F.flatten(F.transform(h["at"], lambda at: F.sequence(h["begin"] + at, h["begin"] + at + h["span"] - 1)))
-    judged = documents.join(small_side(candidates.withColumnRenamed("key", "_key"), 20 * candidates.count()), F.col(key).eqNullSafe(F.col("_key")), "left")
+    # A row is as long as the items that were found, so their words are counted.
+    length = F.coalesce(F.aggregate("found", F.lit(0).cast("long"), lambda n, f: n + F.size(f["terms"])), F.lit(0))
+    n_words = candidates.agg(F.sum(length + 1)).first()[0] or 0
+    judged = documents.join(small_side(candidates.withColumnRenamed("key", "_key"), n_words), F.col(key).eqNullSafe(F.col("_key")), "left")
     columns = [judged[c] for c in documents.columns]
     return (
         judged.select(*columns, "near_items", "found", words(F.col(text)).alias("_words"))
@@ -120,7 +126,7 @@ def find_phrases(
             *documents.columns,
             F.size("_words").cast("long").alias("n_words"),
             F.coalesce(F.size(F.array_distinct(F.flatten(F.transform("_hits", covered)))), F.lit(0)).cast("long").alias("n_hit"),
-            F.coalesce(F.array_sort(F.array_distinct(F.transform("_hits", lambda h: h["item"]))), F.array().cast("array<string>")).alias("hit_items"),
+            F.coalesce(F.array_sort(F.array_distinct(F.flatten(F.transform("_hits", lambda h: h["ids"])))), F.array().cast("array<string>")).alias("hit_items"),
             F.coalesce("near_items", F.lit(0)).cast("long").alias("near_items"),
         )
     )
