@@ -75,26 +75,25 @@ def find_secrets(df: DataFrame, key: str = "doc_id", text: str = "text", owner:
         df.select(F.col(key).alias("key"), F.coalesce(owner, F.lit("")).alias("owner"), F.coalesce(text, F.lit("")).alias("text"))
         .select("key", "owner", F.xxhash64("text").alias("content"), spans.alias("spans"))
     )
-    each = found.select("key", "content", "owner", F.explode_outer("spans").alias("span")).withColumn("value", F.xxhash64("span.value"))
+    # Rows without any match, mostly nearly all, take no part in the counting.
+    each = found.select("key", "content", "owner", F.explode("spans").alias("span")).withColumn("value", F.xxhash64("span.value"))
     # Distinct texts and owners first, so a value with many copies is counted in parts.
-    texts = each.filter("span is not null").groupBy("value", "content").agg(F.min("owner").alias("owner"))
+    texts = each.groupBy("value", "content").agg(F.min("owner").alias("owner"))
     owners = texts.groupBy("value", "owner").agg(F.count("*").alias("n")).groupBy("value").agg(F.count("*").alias("owners"), F.sum("n").alias("repositories"))
     copied = (F.col("owners") > MOST_OWNERS) & (F.col("repositories") > MOST_REPOSITORIES)
-    judged = F.when(
-        F.col("span").isNotNull(),
-        F.struct("span.start", "span.kind", "span.end", "owners", "repositories", (~copied).alias("live")),
-    )
+    judged = F.struct("span.start", "span.kind", "span.end", "owners", "repositories", (~copied).alias("live"))
     rows = (
-        each.join(owners, "value", "left")
+        each.join(owners, "value")
         .groupBy("key", "content", "owner")
         .agg(F.collect_list(judged).alias("all"), F.count("*").alias("rows"))
         # Equal rows bring equal spans: as many of each as there are rows.
         .withColumn("spans", F.array_distinct("all"))
-        .withColumn("repeats", (F.col("rows") / F.greatest(F.size("spans"), F.lit(1))).cast("int"))
+        .withColumn("repeats", (F.col("rows") / F.size("spans")).cast("int"))
         .select("key", "spans", F.explode(F.sequence(F.lit(1), "repeats")))
     )
+    without = found.filter(F.size("spans") == 0).select("key", F.array().cast(rows.schema["spans"].dataType).alias("spans"))
     reported = F.filter("spans", lambda s: (s["kind"] < FIXED_KINDS) | s["live"])
-    return rows.select(F.col("key").alias(key), reported.alias("spans")).withColumn("n_live", F.size(F.filter("spans", lambda s: s["live"])))
+    return rows.select("key", "spans").union(without).select(F.col("key").alias(key), reported.alias("spans")).withColumn("n_live", F.size(F.filter("spans", lambda s: s["live"])))
 
 
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
