@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopstream.llm.hashing import BYTE_VALUES, LOWER, WORD_BYTES, chunks, mix, text_data
+from shopstream.llm.hashing import BYTE_VALUES, LOWER, WORD_BYTES, chunks, mix, slices, text_data
 from shopstream.llm.tables import read
 
 FEATURES = 1 << 13
@@ -111,17 +111,15 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", k
     Rows without a label or without a letter teach nothing. Without any labelled
     text the model has no languages and rejects everything.
     """
-    # Every task keeps its best rows of each language before any text is moved.
-    order = Window.partitionBy(lang).orderBy(F.xxhash64(key), text)
-    sample = (
-        labelled.select(key, lang, text)
-        .filter(F.col(lang).isNotNull() & has_letter(F.col(text)))
-        .withColumn("_nth", F.row_number().over(order))
-        .filter(F.col("_nth") <= SAMPLE_TEXTS)
-        .select(lang, text)
-        .toPandas()
-    )
-    return fit_samples({name: texts.tolist() for name, texts in sample.groupby(lang)[text]})
+    rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(key).alias("hash")).filter(F.col("lang").isNotNull() & has_letter(F.col("text")))
+
+    def first(rows: DataFrame, *order: str) -> DataFrame:
+        return rows.withColumn("nth", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).filter(F.col("nth") <= SAMPLE_TEXTS)
+
+    # The largest hash in each sample is found first, without moving any text.
+    limits = first(rows.select("lang", "hash"), "hash").groupBy("lang").agg(F.max("hash").alias("last"))
+    sample = first(rows.join(limits, "lang").filter("hash <= last"), "hash", "text").select("lang", "text").toPandas()
+    return fit_samples({name: texts.tolist() for name, texts in sample.groupby("lang")["text"]})
 
 
 def fit_samples(samples: dict[str, list[str]]) -> LanguageModel:
@@ -160,18 +158,18 @@ def identify_languages(df: DataFrame, model: LanguageModel, text: str = "text")
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, centroids, idf, least = shared.value
         names = np.array([*languages, UNKNOWN], object)
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, text)):
             best = np.full(batch.num_rows, len(languages))
             score, limit = np.zeros((2, batch.num_rows))
             if languages:
-                for first, counts in ngram_counts(batch.column("_text")):
+                for first, counts in ngram_counts(batch.column(text)):
                     cosines = unit_vectors(counts, idf) @ centroids.T
                     best[first : first + len(counts)] = cosines.argmax(axis=1)
                     score[first : first + len(counts)] = cosines.max(axis=1).clip(0, 1)
                     limit[first : first + len(counts)] = least[cosines.argmax(axis=1), length_classes(counts)]
             letters = batch.column("_letters").to_numpy(zero_copy_only=False)
             best[~letters], score[~letters] = len(languages), 0
-            kept = batch.drop_columns(["_text", "_letters"])
+            kept = batch.drop_columns(["_letters"])
             yield pa.RecordBatch.from_arrays(
                 [*kept.columns, pa.array(names[best], pa.string()), pa.array(score), pa.array(letters & bool(languages) & (score >= limit))],
                 [*kept.schema.names, "lang_pred", "lang_score", "lang_accepted"],
@@ -179,7 +177,7 @@ def identify_languages(df: DataFrame, model: LanguageModel, text: str = "text")
 
     fields = "lang_pred string, lang_score double, lang_accepted boolean"
     schema = df.limit(0).selectExpr("*", *(f"cast(null as {f.split()[1]}) as {f.split()[0]}" for f in fields.split(", "))).schema
-    return df.select("*", F.col(text).alias("_text"), has_letter(F.col(text)).alias("_letters")).mapInArrow(predict, schema)
+    return df.select("*", has_letter(F.col(text)).alias("_letters")).mapInArrow(predict, schema)
 
 
 def held_out(parts: int, part: int, key: str = "doc_id") -> Column:

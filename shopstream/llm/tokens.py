@@ -4,7 +4,7 @@ Text is cut into pieces by the vocabulary's split pattern. The distinct pieces
 of a batch are encoded together: an inverted index leads from every mergeable
 pair to the places where it stands, and merges are applied in rank order to all
 of their places at once, touching only the neighbours. A bounded cache keeps
-pieces that were encoded before, so frequent words are merged once per worker.
+pieces that were encoded before, so frequent words are merged once per task.
 """
 
 from __future__ import annotations
@@ -137,6 +137,11 @@ class BytePairCoder:
         for pieces in chunk:
             yield b"".join(map(self.cache.__getitem__, pieces))
 
+    def forget(self) -> None:
+        """Free what was kept of earlier texts."""
+        self.cache.clear()
+        self.pairs.clear()
+
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, array("I", ids)))
 
@@ -145,7 +150,7 @@ _coders: dict[tuple[str, str], BytePairCoder] = {}
 
 
 def _coder(name: str, pattern: str) -> BytePairCoder:
-    """One coder per worker process, with its cache, for all tasks that it runs."""
+    """One coder per worker process, for all tasks that it runs."""
     if (name, pattern) not in _coders:
         _coders[name, pattern] = BytePairCoder.from_file(SparkFiles.get(name), pattern)
     return _coders[name, pattern]
@@ -174,6 +179,7 @@ def encode_texts(df: DataFrame, rank_file: str, text: str = "text", pattern: str
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(ids, pa.binary()), counts], [*batch.schema.names, "token_ids", "n_tokens"]
             )
+        coder.forget()  # idle workers would hold it while others need the memory
 
     schema = T.StructType([*df.schema.fields, T.StructField("token_ids", T.BinaryType()), T.StructField("n_tokens", T.LongType())])
     return df.mapInArrow(encode, schema)

@@ -47,6 +47,20 @@ def test_shards_hold_every_row_once_and_are_balanced(documents):
     assert by_place != sorted(by_place)
 
 
+def test_shards_depend_on_the_seed_and_the_records_only(spark, documents):
+    df = documents([(i, prose(20, i)) for i in range(500)])
+    places = []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions, seed in ((4, 1), (7, 1), (7, 2)):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            got = sharding.shuffle_into_shards(df.repartition(partitions), n_shards=5, seed=seed, bucket_bytes=9_000)
+            places.append({r.doc_id: (r.shard, r.slot) for r in got.collect()})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert places[0] == places[1] != places[2]
+
+
 def test_written_shards_read_back(spark, documents, scratch_dir):
     sharding.write_shards(documents([(i, prose(5, i)) for i in range(50)]), f"{scratch_dir}/shards", n_shards=3)
     assert spark.read.parquet(f"{scratch_dir}/shards").count() == 50
@@ -213,6 +227,13 @@ def test_edited_phrase_is_near_wherever_it_stands(documents, spark):
     assert {r.doc_id: (r.n_hit, r.near_items) for r in found.collect()} == {i: (0, 1) for i in range(16)}
 
 
+def test_items_with_a_shared_or_missing_id(documents, spark):
+    items = [(1, "ka lo mi"), (1, "so ti re"), (None, "nu fa go"), (2, "ka lo mi"), (3, "ha ha")]
+    rows = [(1, "x ka lo mi x"), (2, "so ti re ka lo mi"), (3, "nu fa go x")]
+    found = contamination.find_phrases(documents(rows), spark.createDataFrame(items, "item_id long, text string"))
+    assert {r.doc_id: (r.n_hit, r.hit_items) for r in found.collect()} == {1: (3, ["1", "2"]), 2: (6, ["1", "2"]), 3: (3, [])}
+
+
 def test_contamination_without_items(documents, spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert {r.n_hit for r in contamination.find_phrases(documents(odd_rows()), none).collect()} == {0}
@@ -233,6 +254,14 @@ def test_passages_equal_brute_force(documents):
         assert r.kept_text == " ".join(w for j, w in enumerate(words[i]) if j not in gone)
 
 
+def test_notice_in_every_document_is_sent_once_a_part():
+    import numpy as np
+
+    hashes, docs = np.repeat(np.arange(5, dtype=np.uint64), 1000), np.tile(np.arange(1000), 5)
+    sent = passages.packed(0, hashes, docs, np.ones(5000, bool), 1, np.uint64).to_pylist()
+    assert np.frombuffer(sent[0]["docs"], np.int64).tolist() == [0, 999] and len(sent[0]["hashes"]) == 8 * 10
+
+
 def test_passages_of_odd_rows(documents):
     got = passages.cut_passages(documents(odd_rows())).collect()
     assert len(got) == len(odd_rows())
