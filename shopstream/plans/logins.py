@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.text import code
 from shopstream.operators.bursts import failure_bursts
+from shopstream.operators.groups import linked_groups
 from shopstream.operators.patterns import consecutive_pairs, with_neighbours
 from shopstream.sources.tables import read_table, with_event_time_seconds
 
@@ -126,6 +127,24 @@ def login_takeover_pattern(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def linked_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts that are connected through the addresses they sign in from, so that
+    the fraud team can review them together.
+
+    Only addresses with more successes than failures link accounts: attackers try
+    many accounts from one address. Accounts without any link are left out.
+    """
+    logins = read_table(spark, base_dir, "gateway_logins").select("user_id", code("ip").alias("ip"), code("event_type").alias("event")).filter("ip != ''")
+    count = lambda event: F.count(F.when(F.col("event") == event, 1))
+    each = logins.groupBy("ip", "user_id").agg(count(SUCCESS).alias("successes"), count(FAIL).alias("fails"))
+    trusted = each.groupBy("ip").agg(F.sum("successes").alias("all_successes"), F.sum("fails").alias("all_fails")).filter("all_successes > all_fails")
+    signed_in = each.filter("successes > 0").join(trusted, "ip").select("user_id", "ip")
+    groups = linked_groups(signed_in, "user_id", "ip")
+    addresses = signed_in.join(groups, "user_id").select("group_id", "ip").distinct().groupBy("group_id").agg(F.count("*").alias("addresses"))
+    sizes = groups.groupBy("group_id").agg(F.count("*").alias("accounts")).filter("accounts > 1")
+    return groups.join(sizes.join(addresses, "group_id"), "group_id").select("user_id", "group_id", "accounts", "addresses")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _ORDERED = """
@@ -203,3 +222,14 @@ UNION ALL
 SELECT user_id, make_timestamp(first_t * 1000000), make_timestamp(last_t * 1000000), cnt::BIGINT
 FROM last_state WHERE cnt >= 2
 """
+
+LINKED_ACCOUNTS_SQL = """
+WITH RECURSIVE l AS (SELECT user_id, trim(ip) AS ip, trim(event_type) AS e FROM gateway_logins WHERE trim(ip) <> ''),
+t AS (SELECT ip FROM l GROUP BY ip HAVING count(*) FILTER (WHERE e = 'success') > count(*) FILTER (WHERE e = 'fail')),
+s AS (SELECT DISTINCT user_id, ip FROM l JOIN t USING (ip) WHERE e = 'success'),
+p AS (SELECT DISTINCT a.user_id AS a, b.user_id AS b FROM s a JOIN s b USING (ip)),
+r AS (SELECT a, b FROM p UNION SELECT r.a, p.b FROM r JOIN p ON p.a = r.b),
+g AS (SELECT a AS user_id, min(b) AS group_id, count(*) AS accounts FROM r GROUP BY a),
+n AS (SELECT group_id, count(DISTINCT ip) AS addresses FROM g JOIN s USING (user_id) GROUP BY group_id)
+SELECT user_id, group_id, accounts, addresses FROM g JOIN n USING (group_id) WHERE accounts > 1
+"""

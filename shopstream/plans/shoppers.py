@@ -163,6 +163,36 @@ def purchase_propensity(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.select("user_id", chance.alias("probability"), "bought")
 
 
+# -------------------------------------------------------------- category demand
+
+
+def category_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected buys of each category on the latest day, for stock planning, beside
+    those of that day and of the day before.
+
+    A category's daily buys until then are drawn towards the mean of all categories,
+    the more so the more of the differences between them is mere chance: buys that
+    differ by chance alone have a variance equal to their mean. The latest day
+    itself teaches nothing.
+    """
+    actions = read_table(spark, base_dir, "user_behavior").select("category_id", floor_div(F.col("ts"), DAY_SECONDS).alias("day"), (code("behavior") == "buy").alias("buy"))
+    first_day, last_day = actions.agg(F.min("day"), F.max("day")).first()
+    if first_day is None:
+        first_day = last_day = 0
+    buys = lambda days: F.count(F.when(F.col("buy") & days, 1))
+    day = F.col("day")
+    categories = (
+        actions.filter("category_id is not null")
+        .groupBy("category_id")
+        .agg(F.min("day").alias("since"), buys(day < last_day).alias("past"), buys(day == last_day - 1).alias("previous"), buys(day == last_day).alias("bought"))
+        .filter(F.col("since") < last_day)
+    )
+    overall = categories.agg(F.avg("past").alias("mean"), F.var_pop("past").alias("variance"))
+    own = F.when(F.col("variance") > F.col("mean"), 1 - F.col("mean") / F.col("variance")).otherwise(0.0)
+    forecast = (F.col("mean") + own * (F.col("past") - F.col("mean"))) / max(1, last_day - first_day)
+    return categories.join(F.broadcast(overall)).select("category_id", forecast.alias("forecast"), "previous", "bought")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 SHOPPER_SESSIONS_SQL = """
@@ -207,3 +237,15 @@ SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY matches DESC, s
        item_id, matches, similarity
 FROM c ANTI JOIN w USING (user_id, item_id) QUALIFY rank <= 10
 """
+
+CATEGORY_DEMAND_SQL = """
+WITH a AS (SELECT category_id, ts // 86400 AS day, trim(behavior) = 'buy' AS buy FROM user_behavior),
+d AS (SELECT min(day) AS first_day, max(day) AS last_day FROM a),
+c AS (SELECT category_id, count(*) FILTER (WHERE buy AND day < last_day) AS past,
+             count(*) FILTER (WHERE buy AND day = last_day - 1) AS previous, count(*) FILTER (WHERE buy AND day = last_day) AS bought
+      FROM a, d WHERE category_id IS NOT NULL GROUP BY category_id HAVING min(day) < any_value(last_day)),
+m AS (SELECT avg(past) AS mean, var_pop(past) AS variance FROM c)
+SELECT category_id, (mean + CASE WHEN variance > mean THEN 1 - mean / variance ELSE 0 END * (past - mean)) / (last_day - first_day) AS forecast,
+       previous, bought
+FROM c, m, d
+"""

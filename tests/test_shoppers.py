@@ -1,9 +1,13 @@
 """Jobs about shoppers and addresses that have no reference SQL, and long runs of
 failures. All rows are made up for the tests."""
 
+import os
+import random
+
 from pyspark.sql import functions as F
 
 from shopstream.operators.bursts import failure_bursts
+from shopstream.operators.groups import linked_groups
 from shopstream.plans import logins, shoppers
 
 DAY = 86_400
@@ -43,3 +47,30 @@ def test_long_run_of_failures(spark):
     events = spark.range(2000).select(F.lit(1).alias("user_id"), F.col("id").alias("seq"), F.timestamp_seconds("id").alias("event_ts"))
     got = failure_bursts(events, "user_id", "event_ts", "seq", F.lit(True)).select(F.unix_seconds("first_fail_ts").alias("t"), "fails")
     assert {r.t: r.fails for r in got.collect()} == {t: min(3, 2000 - t) for t in range(0, 2000, 3)}
+
+
+def test_groups_of_chains_and_crowds(spark):
+    chain = list(range(100, 400))
+    random.Random(1).shuffle(chain)
+    shares = [(node, f"c{i + k}") for i, node in enumerate(chain) for k in (0, 1)]
+    shares += [(i, f"d{i + k}") for i in range(1000, 1200) for k in (0, 1)]
+    shares += [(i, "crowd") for i in range(50, 90)] + [(7, "alone"), (7, "alone"), (8, None)]
+    got = {r.node: r.group_id for r in linked_groups(spark.createDataFrame(shares, "node long, via string"), "node", "via").collect()}
+    assert got == dict.fromkeys(chain, 100) | dict.fromkeys(range(1000, 1200), 1000) | dict.fromkeys(range(50, 90), 50) | {7: 7}
+
+
+def test_demand_forecast_beats_the_day_before(spark, data_root):
+    rows = shoppers.category_demand(spark, os.path.join(data_root, "sf0.1")).collect()
+    error = lambda guess: sum((guess(r) - r.bought) ** 2 for r in rows)
+    assert min(r.forecast for r in rows) >= 0
+    assert error(lambda r: r.forecast) <= 0.9 * error(lambda r: r.previous)
+
+
+def test_latest_day_does_not_change_the_forecast(spark, scratch_dir):
+    schema = "category_id int, behavior string, ts long"
+    past = [(u % 5, "buy" if u % 7 < u % 5 else "pv", d * DAY + u) for u in range(90) for d in (1, 2)]
+    results = []
+    for name, latest in (("a", [(1, "pv", 3 * DAY)]), ("b", [(u % 9, " buy", 3 * DAY + u) for u in range(90)] + [(None, "buy", 3 * DAY)])):
+        write(spark, f"{scratch_dir}/{name}", "user_behavior", past + latest, schema)
+        results.append({r.category_id: (r.forecast, r.previous) for r in shoppers.category_demand(spark, f"{scratch_dir}/{name}").collect()})
+    assert results[0] == results[1] and set(results[0]) == set(range(5))
