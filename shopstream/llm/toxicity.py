@@ -4,8 +4,12 @@ Two language models, of toxic and of ordinary texts, are counted over all
 labelled documents. Both discount their own counts and leave the freed mass to
 one shared backoff: in how many different contexts a word appears at all. An
 expression too rare to tell the classes apart so has the same probability in
-both. A text is judged by the log-likelihood ratio per word of its most toxic
-passage, as an average over a long text would hide a few insults.
+both, and only the others need to be stored. A text is judged by the
+log-likelihood ratio per word of its most toxic passage, as an average over a long
+text would hide a few insults.
+
+The model is a table with one row for each word or pair of words. Its most frequent
+rows are sent to all tasks; texts get the rest, if there is more, through a join.
 """
 
 from __future__ import annotations
@@ -15,62 +19,118 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopstream.llm.hashing import LOWER, WORD_BYTES, slices, words_of
 from shopstream.llm.language import held_out
-from shopstream.llm.tables import read, small_side
+from shopstream.llm.tables import keep, read, small_side
 
-WORD_BITS = 22
 DISCOUNT = 8.0
 BACKOFF = 0.1
 PASSAGE = 8  # words
 THRESHOLD = 0.3
-# What stands in the model has at least this share of the labelled bytes, so
-# that its size is bounded whatever the corpus has: 2**21 words, 2**17 pairs.
-LEAST_WORD_SHARE, LEAST_PAIR_SHARE = 2.0**-23, 2.0**-19
+SENT_ROWS = 1 << 21  # of the model, to all tasks: 12 bytes each
 BINS, BIN_WIDTH = 400, 0.02
-COUNTS = ["toxic", "ordinary", "toxic_contexts", "ordinary_contexts", "contexts"]
+CLASSES = ("toxic", "ordinary")
+START = 1  # stands before the first word of a text
+PAIR_COLUMNS = ["before", "word", *CLASSES, *(f"{c}_after" for c in CLASSES)]
+
+
+class Ratios(NamedTuple):
+    """Log-likelihood ratios by the hash of a word or pair, in order of the hashes."""
+
+    ngrams: np.ndarray
+    ratios: np.ndarray
+
+    def of(self, ngrams: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
+        if not len(self.ngrams):
+            return otherwise
+        at = np.minimum(np.searchsorted(self.ngrams, ngrams), len(self.ngrams) - 1)
+        return np.where(self.ngrams[at] == ngrams, self.ratios[at], otherwise)
 
 
 class ToxicityModel(NamedTuple):
-    words: np.ndarray  # log-likelihood ratio by word number
-    pairs: np.ndarray  # sorted numbers of frequent pairs, and their ratios
-    pair_ratios: np.ndarray
-    slope: float
-    middle: float
+    frequent: Ratios
+    rare: DataFrame | None  # ngram and ratio of what is not in ``frequent``
+    slope: float = 0.0
+    middle: float = 0.0
 
 
-def numbered_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Numbers of all words, of the pairs that they end, and the texts' bounds."""
+def hashed_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words and of the words before them, and the texts' bounds."""
     found = words_of(column, WORD_BYTES, LOWER)
-    word = (found.hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)
-    before = np.zeros_like(word)
+    word = found.hashes.view(np.int64)
+    before = np.full_like(word, START)
     before[1:] = word[:-1]
     starts = found.bounds[:-1]
-    before[starts[starts < len(word)]] = 0
-    return word, before << WORD_BITS | word, found.bounds
+    before[starts[starts < len(word)]] = START
+    return word, before, found.bounds
+
+
+def pair_hashes(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The word's hash, with the bits of the earlier one turned by one place and mixed in."""
+    turned = before.view(np.uint64)
+    return (turned << np.uint64(1) | turned >> np.uint64(63)).view(np.int64) ^ word
+
+
+def pair_hash() -> Column:
+    """As ``pair_hashes``."""
+    return F.shiftleft("before", 1).bitwiseOR(F.shiftrightunsigned("before", 63)).bitwiseXOR(F.col("word"))
 
 
 def count_pairs(labelled: DataFrame, text: str, toxic: str) -> DataFrame:
-    """How often each pair of words stands in texts of either class."""
+    """How often each pair of words stands in texts of either class, and which of 64
+    groups of words it follows there: a small sketch of its different contexts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text")):
-            _, pairs, bounds = numbered_words(batch.column("text"))
+            word, before, bounds = hashed_words(batch.column("text"))
             label = np.repeat(batch.column("toxic").to_numpy(), np.diff(bounds))
-            both, times = np.unique(pairs << 1 | label, return_counts=True)
-            ones = both & 1
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (both >> 1, times * ones, times * (1 - ones))], ["pair", "toxic", "ordinary"])
+            if not len(word):
+                continue
+            earlier = np.where(before == START, START, np.roll(before, 1))
+            context = np.left_shift(np.int64(1), earlier & 63)
+            order = pair_hashes(before, word).argsort()
+            before, word, label, context = before[order], word[order], label[order], context[order]
+            first = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (before[1:] != before[:-1])))
+            times = [np.add.reduceat(of_class, first) for of_class in (label, 1 - label)]
+            contexts = [np.bitwise_or.reduceat(context * of_class, first) for of_class in (label, 1 - label)]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (before[first], word[first], *times, *contexts)], PAIR_COLUMNS)
 
     rows = labelled.select(F.col(text).alias("text"), (F.col(toxic) == 1).cast("long").alias("toxic"))
-    return rows.mapInArrow(count, "pair long, toxic long, ordinary long").groupBy("pair").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+    counted = rows.mapInArrow(count, ", ".join(f"{name} long" for name in PAIR_COLUMNS))
+    return counted.groupBy("before", "word").agg(*(F.sum(c).alias(c) for c in CLASSES), *(F.bit_or(f"{c}_after").alias(f"{c}_after") for c in CLASSES))
 
 
-def log_ratio(toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
-    return np.log(toxic / ordinary).astype(np.float32)
+def model_table(pairs: DataFrame) -> DataFrame:
+    """``ngram``, ``ratio`` and ``times`` of all words and pairs whose probability
+    differs between the classes; empty if a class has no words."""
+    sums = [F.sum(c).alias(c) for c in CLASSES] + [F.count_if(F.col(c) > 0).alias(f"{c}_contexts") for c in CLASSES]
+    words = pairs.groupBy("word").agg(*sums, F.count("*").alias("contexts"))
+    starts = pairs.filter(F.col("before") == START).agg(*(F.sum(c).alias(f"{c}_texts") for c in CLASSES))
+    totals = words.agg(*(F.sum(c).alias(f"all_{c}") for c in (*CLASSES, "contexts"))).join(F.broadcast(starts)).filter("all_toxic > 0 and all_ordinary > 0")
+
+    def spread(contexts: Column) -> Column:
+        # Many copies of one passage repeat a word in the same few contexts.
+        return F.greatest(1 - DISCOUNT / F.greatest(contexts, F.lit(1)), F.lit(0.0))
+
+    def chance(c: str) -> Column:
+        return (1 - BACKOFF) * F.col(c) * spread(F.col(f"{c}_contexts")) / F.col(f"all_{c}") + BACKOFF * F.col("contexts") / F.col("all_contexts")
+
+    def joint(c: str) -> Column:
+        seen = F.coalesce(f"{c}_before", f"{c}_texts")
+        return (1 - BACKOFF) * F.col(c) * spread(F.bit_count(f"{c}_after")) / F.greatest(seen, F.lit(1)) + BACKOFF * F.col(f"{c}_chance")
+
+    rows = lambda ngram, toxic, ordinary: (ngram.alias("ngram"), F.log(toxic / ordinary).cast("float").alias("ratio"), (F.col("toxic") + F.col("ordinary")).alias("times"))
+    told_apart = lambda *counts: F.greatest(*counts) > DISCOUNT
+    words = words.join(F.broadcast(totals))
+    chances = words.select("word", *(chance(c).alias(f"{c}_chance") for c in CLASSES), *(f"{c}_texts" for c in CLASSES))
+    before = words.select(F.col("word").alias("before"), *(F.col(c).alias(f"{c}_before") for c in CLASSES))
+    joined = pairs.filter(told_apart(*(F.bit_count(f"{c}_after") for c in CLASSES))).join(chances, "word").join(before, "before", "left")
+    single = words.filter(told_apart(*(f"{c}_contexts" for c in CLASSES))).select(*rows(F.col("word"), *map(chance, CLASSES)))
+    return single.union(joined.select(*rows(pair_hash(), *map(joint, CLASSES))))
 
 
 def fit_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> ToxicityModel:
@@ -80,42 +140,13 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic")
     every text then scores the toxic share of the labels.
     """
     labelled = labelled.filter(F.col(toxic).isin(0, 1))
-    size = labelled.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    least_pair, least_word = (max(DISCOUNT, share * size) for share in (LEAST_PAIR_SHARE, LEAST_WORD_SHARE))
-    times = F.col("toxic") + F.col("ordinary")
-    frequent = F.collect_list(F.when(times > least_pair, F.array("pair", "toxic", "ordinary")))
-    classes = ("toxic", "ordinary")
-    sums = [F.sum(c).alias(c) for c in classes] + [F.count_if(F.col(c) > 0).alias(f"{c}_contexts") for c in classes] + [F.count("*").alias("contexts")]
-    by_word = count_pairs(labelled, text, toxic).groupBy(F.col("pair").bitwiseAND((1 << WORD_BITS) - 1).alias("word")).agg(*sums, frequent.alias("pairs"))
-    # Rare words are summed up, as they only count in the totals.
-    listed = F.when(times > least_word, F.col("word"))
-    table = by_word.groupBy(listed.alias("word")).agg(*(F.sum(c).alias(c) for c in COUNTS), F.flatten(F.collect_list("pairs")).alias("pairs")).toPandas()
-
-    ratios = np.zeros(1 << WORD_BITS, np.float32)
-    totals = table[COUNTS].sum()
-    pairs = np.array([x for found in table["pairs"] for x in found], np.int64).reshape(-1, 3)
-    pairs = pairs[pairs[:, 0].argsort()]
-    pair_ratios = np.zeros(len(pairs), np.float32)
-    if len(table) and totals["toxic"] and totals["ordinary"]:
-        words = table[table["word"].notna()]
-        number = words["word"].to_numpy(np.int64)
-        shared = BACKOFF * words["contexts"].to_numpy(float) / totals["contexts"]
-        chance, seen = {}, {}
-        for c in classes:
-            own = words[c].to_numpy(float)
-            # Many copies of one passage repeat a word in the same few contexts.
-            spread = np.maximum(1 - DISCOUNT / np.maximum(words[f"{c}_contexts"].to_numpy(float), 1), 0)
-            chance[c], seen[c] = np.ones(1 << WORD_BITS), np.ones(1 << WORD_BITS)
-            chance[c][number] = (1 - BACKOFF) * own * spread / totals[c] + shared
-            seen[c][number] = np.maximum(own, 1)
-        ratios = log_ratio(chance["toxic"], chance["ordinary"])
-        before, word = pairs[:, 0] >> WORD_BITS, pairs[:, 0] & ((1 << WORD_BITS) - 1)
-        joint = [
-            (1 - BACKOFF) * np.maximum(pairs[:, k] - DISCOUNT, 0) / seen[c][before] + BACKOFF * chance[c][word]
-            for k, c in ((1, "toxic"), (2, "ordinary"))
-        ]
-        pair_ratios = log_ratio(*joint)
-    model = ToxicityModel(ratios, pairs[:, 0].copy(), pair_ratios, 0.0, 0.0)
+    table = keep(model_table(count_pairs(labelled, text, toxic)))
+    rare = None
+    if table.count() > SENT_ROWS:
+        frequent = keep(table.orderBy(F.desc("times"), "ngram").limit(SENT_ROWS))
+        rare, table = keep(table.join(frequent.select("ngram"), "ngram", "left_anti").select("ngram", "ratio")), frequent
+    rows = table.select("ngram", "ratio").toPandas().sort_values("ngram")
+    model = ToxicityModel(Ratios(rows["ngram"].to_numpy(np.int64), rows["ratio"].to_numpy(np.float32)), rare)
     return calibrated(model, labelled, text, toxic)
 
 
@@ -139,13 +170,14 @@ def calibrated(model: ToxicityModel, labelled: DataFrame, text: str, toxic: str)
     return model._replace(slope=float(weights[0]), middle=float(weights[1]))
 
 
-def passage_ratios(column: pa.Array, model: ToxicityModel) -> np.ndarray:
+def passage_ratios(column: pa.Array, *known: Ratios) -> np.ndarray:
     """Log-likelihood ratio per word of the most toxic passage of each text."""
-    word, pairs, bounds = numbered_words(column)
-    ratios = model.words[word]
-    if len(model.pairs):
-        at = np.minimum(np.searchsorted(model.pairs, pairs), len(model.pairs) - 1)
-        ratios = np.where(model.pairs[at] == pairs, model.pair_ratios[at], ratios)
+    word, before, bounds = hashed_words(column)
+    pairs = pair_hashes(before, word)
+    ratios = np.zeros(len(word), np.float32)
+    for ngrams in (word, pairs):  # what is known of a pair outdoes its word
+        for table in known:
+            ratios = table.of(ngrams, ratios)
     sums = np.concatenate([[0.0], np.cumsum(ratios, dtype=float)])
     ends = np.arange(1, len(word) + 1)
     begins = np.maximum(ends - PASSAGE, np.repeat(bounds[:-1], np.diff(bounds)))
@@ -156,16 +188,43 @@ def passage_ratios(column: pa.Array, model: ToxicityModel) -> np.ndarray:
     return best
 
 
+def with_rare(df: DataFrame, model: ToxicityModel, text: str) -> DataFrame:
+    """``df`` with ``_rare``: the rows of the model that a text needs beyond the
+    frequent ones, as structs of ngram and ratio. Equal texts share them."""
+    shared = df.sparkSession.sparkContext.broadcast(model.frequent.ngrams)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole, "text")):
+            word, before, bounds = hashed_words(batch.column("text"))
+            owner = np.repeat(batch.column("content").to_numpy(), np.diff(bounds))
+            asked = np.unique(np.stack([np.tile(owner, 2), np.concatenate([word, pair_hashes(before, word)])]), axis=1)
+            asked = asked[:, ~np.isin(asked[1], shared.value)]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in asked], ["_content", "ngram"])
+
+    content = F.xxhash64(text)
+    asked = df.select(content.alias("content"), F.col(text).alias("text")).mapInArrow(ask, "_content long, ngram long")
+    found = asked.join(model.rare, "ngram").distinct().groupBy("_content").agg(F.collect_list(F.struct("ngram", "ratio")).alias("_rare"))
+    return df.withColumn("_content", content).join(found, "_content", "left").drop("_content")
+
+
 def with_ratios(df: DataFrame, model: ToxicityModel, text: str) -> DataFrame:
     df = df.drop("toxic_ratio")
-    shared = df.sparkSession.sparkContext.broadcast(model)
+    schema = T.StructType([*df.schema.fields, T.StructField("toxic_ratio", T.DoubleType())])
+    shared = df.sparkSession.sparkContext.broadcast(model.frequent)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, text)):
-            ratios = pa.array(passage_ratios(batch.column(text), shared.value))
+            known = [shared.value]
+            if "_rare" in batch.schema.names:
+                rare = batch.column("_rare").flatten()
+                ngrams, ratios = (rare.field(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+                order = ngrams.argsort()
+                known.append(Ratios(ngrams[order], ratios[order]))
+                batch = batch.drop_columns(["_rare"])
+            ratios = pa.array(passage_ratios(batch.column(text), *known))
             yield pa.RecordBatch.from_arrays([*batch.columns, ratios], [*batch.schema.names, "toxic_ratio"])
 
-    return df.mapInArrow(score, T.StructType([*df.schema.fields, T.StructField("toxic_ratio", T.DoubleType())]))
+    return (df if model.rare is None else with_rare(df, model, text)).mapInArrow(score, schema)
 
 
 def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:

@@ -41,7 +41,9 @@ def test_language_model_without_labels(documents):
     assert [r.lang_pred for r in language.identify_languages(documents([(1, "abc")]), model).collect()] == ["und"]
 
 
-def test_toxicity_of_held_out_texts(documents):
+@pytest.mark.parametrize("sent_rows", [toxicity.SENT_ROWS, 40])
+def test_toxicity_of_held_out_texts(documents, monkeypatch, sent_rows):
+    monkeypatch.setattr(toxicity, "SENT_ROWS", sent_rows)
     insults = ["grumfel", "snarkop", "blurgh"]  # made up
 
     def text(toxic, seed):
@@ -58,6 +60,19 @@ def test_toxicity_of_held_out_texts(documents):
     wrong = {i: got[i] for i in range(1000, 1060) if (got[i] >= toxicity.THRESHOLD) != bool(i % 2)}
     assert len(wrong) <= 3, wrong
     assert got[1] == got[2] < toxicity.THRESHOLD
+    assert (model.rare is None) == (sent_rows > 40)
+
+
+def test_rows_that_are_joined_count_like_those_that_are_sent(documents, monkeypatch):
+    schema = "doc_id long, text string, toxic int"
+    labelled = documents([(i, invented("aa" if i % 3 else "bb", 60, i), int(i % 3 == 0)) for i in range(200)], schema)
+    texts = documents([(i, invented("aa", i % 40, i) + " " + invented("bb", i % 7, i)) for i in range(80)] * 2)
+    scores = []
+    for sent_rows in (toxicity.SENT_ROWS, 5):
+        monkeypatch.setattr(toxicity, "SENT_ROWS", sent_rows)
+        scored = toxicity.score_toxicity(texts, toxicity.fit_toxicity(labelled, "text"))
+        scores.append(sorted((r.doc_id, round(r.toxicity, 6)) for r in scored.collect()))
+    assert scores[0] == scores[1] and len({x for _, x in scores[0]}) > 20
 
 
 def test_toxicity_without_labels(documents):
@@ -69,11 +84,9 @@ def test_toxicity_without_labels(documents):
 def test_ratio_of_a_passage_does_not_depend_on_the_rest():
     import numpy as np
 
-    words = np.zeros(1 << toxicity.WORD_BITS, np.float32)
     column = pa.array(["bad", "ok " * 5000 + "bad " + "ok " * 5000])
-    words[toxicity.numbered_words(column)[0][0]] = 4
-    model = toxicity.ToxicityModel(words, np.zeros(0, np.int64), np.zeros(0, np.float32), 1, 0)
-    assert toxicity.passage_ratios(column, model).tolist() == [0.5, 0.5]
+    known = toxicity.Ratios(toxicity.hashed_words(column)[0][:1], np.array([4], np.float32))
+    assert toxicity.passage_ratios(column, known).tolist() == [0.5, 0.5]
 
 
 BODY = " ".join(["A sentence of the article that is long enough to stand out."] * 4)
