@@ -140,7 +140,7 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic")
     every text then scores the toxic share of the labels.
     """
     labelled = labelled.filter(F.col(toxic).isin(0, 1))
-    table = keep(model_table(count_pairs(labelled, text, toxic)))
+    table = keep(model_table(keep(count_pairs(labelled, text, toxic))))
     rare = None
     if table.count() > SENT_ROWS:
         frequent = keep(table.orderBy(F.desc("times"), "ngram").limit(SENT_ROWS))
