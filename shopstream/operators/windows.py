@@ -2,9 +2,11 @@
 
 Sliding windows are computed by panes (Li et al., "No Pane, No Gain",
 SIGMOD Record 2005): rows are first reduced to one row per key and pane with
-map-side partial aggregation, and only those pane rows are copied into the
-``size / slide`` windows that contain them. Every measure must therefore be
-additive (counts and sums), which is what the leaderboards need.
+map-side partial aggregation. A pane enters the windows at one of them and
+leaves them at a later one; between such changes a key's measures stay the same
+from window to window, and only the finished result has a row for each window.
+Every measure must therefore be additive (counts and sums), which is what the
+leaderboards need.
 """
 
 from __future__ import annotations
@@ -13,13 +15,53 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from shopstream.functions.time import Duration, Panes, floor_div, micros, to_micros
 
 
-# Above this many windows per row, sliding measures are computed from prefix
-# sums over panes instead of copying each pane into every window.
-PREFIX_STRATEGY_MIN_WINDOWS = 32
+def _per_pane(df: DataFrame, ts: str, keys: list[str], panes: Panes, count_name: str, sums: dict[str, Column]) -> DataFrame:
+    """``*keys, _pane``, the row count, the sums and, as ``_filled_*``, how many
+    values each sum has."""
+    return (
+        df.select(*keys, panes.pane_of(F.col(ts)).alias("_pane"), *[e.alias(n) for n, e in sums.items()])
+        .groupBy(*keys, "_pane")
+        .agg(
+            F.count(F.lit(1)).alias(count_name),
+            *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in sums],
+            *[F.count(n).alias(f"_filled_{n}") for n in sums],
+        )
+    )
+
+
+def _runs(per_pane: DataFrame, panes: Panes, keys: list[str]) -> DataFrame:
+    """Runs of windows in which a key has the same panes: ``*keys``, the first window
+    ``_w``, the window after the last ``_end``, and the measures of each of them.
+
+    A pane adds its measures at the first window that holds it and takes them away
+    after the last, so a task sorts two rows per pane, however many windows there are.
+    A run is never longer than the windows that hold one row.
+    """
+    measures = [c for c in per_pane.columns if c not in (*keys, "_pane")]
+    first, last = panes.first_window(F.col("_pane")), panes.last_window(F.col("_pane"))
+    change = lambda at, sign: F.struct(at.alias("_w"), *[(sign * F.col(m)).alias(m) for m in measures])
+    changes = (
+        per_pane.filter(first <= last)
+        .select(*keys, F.explode(F.array(change(first, 1), change(last + 1, -1))).alias("_change"))
+        .select(*keys, "_change.*")
+    )
+    in_order = Window.partitionBy(*keys).orderBy("_w")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = changes.select(*keys, "_w", F.lead("_w").over(in_order).alias("_end"), *[F.sum(m).over(so_far).alias(m) for m in measures])
+    # Of several changes at one window, the last has the sums after all of them.
+    return summed.filter((F.col("_w") < F.col("_end")) & (F.col(measures[0]) > 0))
+
+
+def sliding_runs(df: DataFrame, ts: str, keys: Sequence[str], panes: Panes, count_name: str = "count") -> DataFrame:
+    """Row count per key and run of windows ``_w`` to ``_end`` (without it), numbered
+    as in ``panes``, that hold the same rows of the key."""
+    keys = list(keys)
+    return _runs(_per_pane(df, ts, keys, panes, count_name, {}), panes, keys)
 
 
 def sliding_aggregate(
@@ -43,34 +85,23 @@ def sliding_aggregate(
 
     - ``"copy"``: every pane row is copied into the ``size / slide``
       windows that contain it and summed per window, or
-    - ``"prefix"``: every window is produced once, from the first pane it
-      holds, and its measure is a difference of running sums over the key's
-      panes (``S(last pane of window) - S(pane before window)``), so the work
-      is proportional to panes plus output windows, not panes times windows
-      per row. A key's panes are bounded by the time span over the pane
-      width, whatever the row volume.
-
-    ``"auto"`` copies when a row is in fewer than
-    ``PREFIX_STRATEGY_MIN_WINDOWS`` windows and uses prefix sums otherwise.
+    - ``"prefix"``: running sums over the windows at which panes come and go
+      give each run of equal windows, which is written out window by window at
+      the end. Copies are neither shuffled nor sorted. A key's panes are
+      bounded by the time span over the pane width, whatever the row volume.
+
+    ``"auto"`` copies only for sums of floating-point numbers, from which a value
+    can't be taken away again without a rounding error, and uses running sums otherwise.
     """
     panes = Panes(size, slide)
     keys = list(keys)
     sums = dict(sums or {})
-    filled = {n: f"_filled_{n}" for n in sums}
-    per_pane = (
-        df.select(*keys, panes.pane_of(F.col(ts)).alias("_pane"), *[e.alias(n) for n, e in sums.items()])
-        .groupBy(*keys, "_pane")
-        .agg(
-            F.count(F.lit(1)).alias(count_name),
-            *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in sums],
-            *[F.count(n).alias(f) for n, f in filled.items()],
-        )
-    )
+    per_pane = _per_pane(df, ts, keys, panes, count_name, sums)
     if strategy == "auto":
-        strategy = "prefix" if panes.windows_per_row >= PREFIX_STRATEGY_MIN_WINDOWS else "copy"
-    measures = [count_name, *sums.keys(), *filled.values()]
+        strategy = "copy" if any(per_pane.schema[n].dataType == DoubleType() for n in sums) else "prefix"
+    measures = [c for c in per_pane.columns if c not in (*keys, "_pane")]
     if strategy == "prefix":
-        summed = _windows_by_prefix(per_pane, panes, keys, measures)
+        summed = _runs(per_pane, panes, keys).select(*keys, F.explode(F.sequence(F.col("_w"), F.col("_end") - 1)).alias("_w"), *measures)
     else:
         windows = per_pane.select(
             *keys,
@@ -83,71 +114,8 @@ def sliding_aggregate(
         panes.window_end(F.col("_w")).alias("window_end"),
         *keys,
         F.col(count_name).cast("long").alias(count_name),
-        *[F.when(F.col(f) > 0, F.col(n)).alias(n) for n, f in filled.items()],
-    )
-
-
-def _windows_by_prefix(per_pane: DataFrame, panes: Panes, keys: list[str], measures: list[str]) -> DataFrame:
-    """``_w, *keys, *measures`` for every window holding a non-empty pane.
-
-    Per key, panes in order carry running sums ``S`` (inclusive) and the
-    previous non-empty pane. Pane ``p`` emits the windows that contain it
-    but not the previous pane; for those, the sum before the window is
-    ``S`` just before ``p``. The sum up to the window's last pane is an
-    as-of lookup: window rows and pane rows are merged in position order
-    per key and the last ``S`` so far is read at the window's last pane.
-    """
-    s = panes.panes_per_slide
-    k = panes.panes_per_window
-    by_key = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    ordered = by_key.orderBy("_pane")
-    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = per_pane.select(
-        *keys,
-        "_pane",
-        F.lag("_pane").over(ordered).alias("_prev"),
-        *[F.sum(m).over(upto).alias(f"_S_{m}") for m in measures],
-        *[F.col(m) for m in measures],
+        *[F.when(F.col(f"_filled_{n}") > 0, F.col(n)).alias(n) for n in sums],
     )
-    prev_window = floor_div(F.col("_prev"), s) + 1
-    first = panes.first_window(F.col("_pane"))
-    lo = F.when(F.col("_prev").isNull(), first).otherwise(F.greatest(first, prev_window))
-    hi = panes.last_window(F.col("_pane"))
-    # a pane sharing its slide with the previous pane opens no window; an
-    # empty range must not become a descending sequence
-    new_windows = F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<bigint>"))
-    windows = cum.select(
-        *keys,
-        F.explode(new_windows).alias("_w"),
-        *[(F.col(f"_S_{m}") - F.col(m)).alias(f"_lo_{m}") for m in measures],
-    )
-    # lookup rows sit at the window's last pane, after that pane's own row
-    lookups = windows.select(
-        *keys,
-        (F.col("_w") * F.lit(s) + F.lit(k - 1)).alias("_pos"),
-        F.lit(1).alias("_kind"),
-        "_w",
-        *[F.col(f"_lo_{m}") for m in measures],
-        *[F.lit(None).cast("long").alias(f"_S_{m}") for m in measures],
-    )
-    pane_rows = cum.select(
-        *keys,
-        F.col("_pane").alias("_pos"),
-        F.lit(0).alias("_kind"),
-        F.lit(None).cast("long").alias("_w"),
-        *[F.lit(None).cast("long").alias(f"_lo_{m}") for m in measures],
-        *[F.col(f"_S_{m}") for m in measures],
-    )
-    merged = pane_rows.unionByName(lookups)
-    so_far = by_key.orderBy("_pos", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    looked_up = merged.select(
-        *keys,
-        "_kind",
-        "_w",
-        *[F.col(f"_lo_{m}") for m in measures],
-        *[F.last(f"_S_{m}", ignorenulls=True).over(so_far).alias(f"_hi_{m}") for m in measures],
-    ).filter(F.col("_kind") == 1)
-    return looked_up.select("_w", *keys, *[(F.col(f"_hi_{m}") - F.col(f"_lo_{m}")).alias(m) for m in measures])
 
 
 def sliding_count(

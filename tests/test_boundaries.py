@@ -71,6 +71,16 @@ def test_sliding_counts_equal_spark_windows(spark, strategy):
         assert sorted(mine.collect()) == sorted(ref.collect()), (size, slide)
 
 
+def test_windows_are_written_out_after_all_sorting(spark):
+    from shopstream.operators.windows import sliding_count
+
+    df = frame(spark, "k string, event_ts timestamp", [("a", at(0))])
+    for size, slide in (("1h", "5m"), ("10m", "5s")):
+        plan = sliding_count(df, "event_ts", ["k"], size, slide)._jdf.queryExecution().optimizedPlan().toString()
+        copies = plan.index("explode(sequence(")
+        assert copies < plan.index("Window") and copies < plan.index("Aggregate")
+
+
 def test_burst_example_and_interruption(spark):
     rows = [(1, 1, "fail", at(0)), (2, 1, "fail", at(2)), (3, 1, "fail", at(3)), (4, 1, "fail", at(4))]
     rows += [(5, 2, "fail", at(0)), (6, 2, "fail", at(1)), (7, 2, "success", at(2))]
