@@ -81,6 +81,27 @@ def test_windows_are_written_out_after_all_sorting(spark):
         assert copies < plan.index("Window") and copies < plan.index("Aggregate")
 
 
+def test_leaderboards_rank_few_rows_per_key_and_equal_those_of_all_counts(spark):
+    import random
+
+    from shopstream.operators.leaderboard import _stretches
+    from shopstream.operators.ranking import top_n
+    from shopstream.operators.windows import sliding_count
+
+    runs = spark.range(-300, 300).select("id", F.explode(_stretches(F.col("id"), F.col("id") + 120, 120)).alias("s")).filter("s is not null")
+    for first, stretches in runs.groupBy("id").agg(F.collect_list("s")).collect():
+        covered = [w for s in stretches for w in range(s.place << s.level, s.place + 1 << s.level)]
+        assert sorted(covered) == list(range(first, first + 120)) and len(stretches) <= 12
+
+    rnd = random.Random(3)
+    rows = [(rnd.choice("xy"), rnd.choice("aaabbcdefghijk"), at(rnd.randint(-1800, 3600))) for _ in range(500)]
+    df = frame(spark, "g string, k string, event_ts timestamp", rows)
+    for size, slide in (("1h", "5m"), ("10m", "5s"), ("1h", "7m"), ("5m", "5m"), ("1m", "3m")):
+        got = windowed_top_n(df, "event_ts", "k", size, slide, 3, "n", group=["g"])
+        every = top_n(sliding_count(df, "event_ts", ["g", "k"], size, slide, "n"), ["window_start", "g"], [F.desc("n"), F.asc("k")], 3)
+        assert sorted(got.collect()) == sorted(every.select(got.columns).collect()), (size, slide)
+
+
 def test_burst_example_and_interruption(spark):
     rows = [(1, 1, "fail", at(0)), (2, 1, "fail", at(2)), (3, 1, "fail", at(3)), (4, 1, "fail", at(4))]
     rows += [(5, 2, "fail", at(0)), (6, 2, "fail", at(1)), (7, 2, "success", at(2))]
