@@ -33,6 +33,7 @@ NEIGHBOURS = 4
 PORTION = 2000
 SEEDS = np.random.default_rng(5).integers(1, 1 << 63, SKETCHES, dtype=np.uint64)
 CELL_BITS = 22  # of a shingle's hash, to count how common it is
+PART_BITS = 12  # of a cell's number, for its place in one row of packed counts
 MARKS = 8  # 64-bit numbers that sum up which shingles a text has
 
 
@@ -130,18 +131,30 @@ def cells(found: np.ndarray) -> np.ndarray:
 
 
 def commonness(texts: DataFrame) -> np.ndarray:
-    """How many of ``texts`` have a shingle, by its cell. Shingles that share a cell
-    count together, so the number is never too small."""
+    """How common a shingle is among ``texts``, by its cell, in one byte: 0 if one text
+    at most has it, else more for every tenth more texts. Shingles that share a cell
+    count together, so the number is never too small.
+
+    The tasks pack the bytes, so that a few megabytes reach the driver and every
+    worker, however many texts there are.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, found in distinct_shingles(batches):
             cell, n = np.unique(cells(np.concatenate(found)), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(n)], ["cell", "n"])
 
-    table = texts.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).filter("n > 1").toPandas()
-    common = np.ones(1 << CELL_BITS, np.int64)
-    common[table["cell"].to_numpy(np.int64)] = table["n"].to_numpy(np.int64)
-    return common
+    def pack(part: pa.Table) -> pa.Table:
+        levels = np.zeros(1 << PART_BITS, np.uint8)
+        cell = part.column("cell").to_numpy()
+        levels[cell % len(levels)] = np.minimum(np.log(part.column("n").to_numpy()) / np.log(1.1), 255)
+        return pa.table({"part": [cell[0] >> PART_BITS], "levels": [levels.tobytes()]})
+
+    counts = texts.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).filter("n > 1")
+    common = np.zeros((1 << CELL_BITS - PART_BITS, 1 << PART_BITS), np.uint8)
+    for part, levels in counts.groupBy(F.shiftright("cell", PART_BITS).alias("part")).applyInArrow(pack, "part long, levels binary").collect():
+        common[part] = np.frombuffer(levels, np.uint8)
+    return common.reshape(-1)
 
 
 def parity_marks(found: np.ndarray) -> np.ndarray:
@@ -170,7 +183,7 @@ def crossing_pairs(texts: DataFrame) -> DataFrame:
             for i, own in enumerate(found):
                 common = shared.value[cells(own)]
                 order = np.lexsort((own, common))
-                size, single = len(own), int((common == 1).sum())
+                size, single = len(own), int((common == 0).sum())
                 # Rounded down, so that no pair is lost to the last digit.
                 least, least_short = (int(np.ceil(share * size - 1e-6)) for share in (SIMILARITY, 2 * SIMILARITY / (1 + SIMILARITY)))
                 # Those that no other text has come first and can't be shared.

@@ -10,6 +10,8 @@ from array import array
 from collections import defaultdict
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -175,6 +177,15 @@ def test_near_duplicates_within_a_family_that_is_nearly_similar(documents):
     assert {i: r.class_id for i, r in got.items()} == {i: i - i % 2 for i, _ in rows}
 
 
+def test_commonness_of_shingles_takes_a_byte_a_cell(documents):
+    texts = documents([(1, "one two three four five"), (2, "one two three four five"), (3, "six seven eight nine ten")])
+    common = near_dedup.commonness(texts)
+    assert common.nbytes == 1 << near_dedup.CELL_BITS
+    words = near_dedup.words_of(pa.array(["one two three four five", "six seven eight nine ten"]), near_dedup.WORD_BYTES, near_dedup.LOWER)
+    shared, sole = (common[near_dedup.cells(near_dedup.shingles(words.hashes[a:b]))] for a, b in zip(words.bounds, words.bounds[1:]))
+    assert shared.tolist() == [7] and sole.tolist() == [0] and np.count_nonzero(common) == 1
+
+
 def test_near_duplicates_of_odd_rows(documents):
     got = near_dedup.near_duplicates(documents(odd_rows() + [(20, "ONE!"), (21, "?!")])).collect()
     assert len(got) == len(odd_rows()) + 2
