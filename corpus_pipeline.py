@@ -13,7 +13,7 @@ from shopstream.llm.contamination import contaminated, find_phrases
 from shopstream.llm.exact_dedup import find_copies
 from shopstream.llm.language import fit_languages, identify_languages
 from shopstream.llm.near_dedup import near_duplicates
-from shopstream.llm.tables import keep, read
+from shopstream.llm.tables import keep, read, small_side
 from shopstream.llm.tokens import decode_tokens, default_rank_file, encode_texts
 
 
@@ -44,8 +44,8 @@ def without_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 def without_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each class of near duplicates, that with the smallest key.
     Documents without a key are in no class and stay."""
-    dropped = near_duplicates(docs).filter("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    dropped = keep(near_duplicates(docs).filter("doc_id != class_id").select("doc_id").distinct())
+    return docs.join(small_side(dropped, dropped.count()), "doc_id", "left_anti").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.tables import keep
+from shopstream.llm.tables import by_shuffle, keep
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,12 +24,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = both.groupBy("node").agg(F.min("near").alias("least"))
         large = (
             both.filter("near > node")
-            .join(least, "node")
+            .join(by_shuffle(least), "node")
             .select(F.col("near").alias("high"), F.least("node", "least").alias("low"))
             .distinct()
         )
         below = large.groupBy("high").agg(F.min("low").alias("least"))
-        small = large.join(below, "high").select(F.explode(F.array(F.struct(F.col("low").alias("high"), "least"), F.struct("high", "least"))).alias("x"))
+        small = large.join(by_shuffle(below), "high").select(F.explode(F.array(F.struct(F.col("low").alias("high"), "least"), F.struct("high", "least"))).alias("x"))
         edges = keep(small.select("x.high", F.col("x.least").alias("low")).filter("high > low").distinct())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
         if now == state:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shopstream.llm.components import connected_components
 from shopstream.llm.hashing import LOWER, WORD_BYTES, mix, slices, window_hashes, words_of
-from shopstream.llm.tables import keep, read
+from shopstream.llm.tables import by_shuffle, keep, read, small_side
 
 SHINGLE = 5  # words
 SIMILARITY = 0.8
@@ -85,9 +85,9 @@ def sketch_groups(texts: DataFrame) -> DataFrame:
     groups that the key is in."""
     rows = texts.select("key", F.explode("sketches").alias("sketch"))
     sizes = rows.groupBy("sketch").agg(F.count("*").alias("size")).filter("size > 1")
-    shared = rows.join(sizes, "sketch")
+    shared = rows.join(by_shuffle(sizes), "sketch")
     company = shared.groupBy("key").agg(F.sum("size").alias("company"))
-    return keep(shared.join(company, "key"))
+    return keep(shared.join(by_shuffle(company), "key"))
 
 
 def candidate_pairs(groups: DataFrame, texts: DataFrame) -> DataFrame:
@@ -103,20 +103,20 @@ def candidate_pairs(groups: DataFrame, texts: DataFrame) -> DataFrame:
     order = Window.partitionBy("sketch", portion).orderBy(F.desc("company"), "key")
     following = F.array(*(F.lead("key", k).over(order) for k in range(1, NEIGHBOURS + 1)))
     near = groups.select("key", following.alias("others")).select("key", F.explode("others").alias("other"))
-    pairs = groups.join(leaders, "sketch").select("key", "other").union(near)
+    pairs = groups.join(by_shuffle(leaders), "sketch").select("key", "other").union(near)
     pairs = pairs.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).filter("a < b").distinct()
     side = lambda name: texts.select(F.col("key").alias(name), F.col("sketches").alias(f"{name}_sketches"))
     agreeing = F.size(F.array_intersect("a_sketches", "b_sketches"))
-    return keep(pairs.join(side("a"), "a").join(side("b"), "b").filter(agreeing >= AGREEING).select("a", "b"))
+    return keep(by_shuffle(pairs).join(side("a"), "a").join(by_shuffle(side("b")), "b").filter(agreeing >= AGREEING).select("a", "b"))
 
 
 def undecided(groups: DataFrame, classes: DataFrame) -> DataFrame:
     """Keys, with their class, in groups that were too large to compare in full and
     whose texts are of several classes (node, component)."""
     crowded = groups.filter(F.col("size") > NEIGHBOURS + 1).select("sketch", "key")
-    placed = crowded.join(classes, F.col("key") == F.col("node"), "left").select("sketch", "key", F.coalesce("component", "key").alias("class"))
+    placed = crowded.join(by_shuffle(classes), F.col("key") == F.col("node"), "left").select("sketch", "key", F.coalesce("component", "key").alias("class"))
     several = placed.groupBy("sketch").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high").select("sketch")
-    return placed.join(several, "sketch").select("key", "class").distinct()
+    return placed.join(by_shuffle(several), "sketch").select("key", "class").distinct()
 
 
 def distinct_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -198,7 +198,7 @@ def crossing_pairs(texts: DataFrame) -> DataFrame:
     # Texts of a shingle's largest class only meet those of other classes.
     by_class = found.groupBy("shingle", "class").agg(F.count("*").alias("n")).groupBy("shingle")
     largest = by_class.agg(F.max_by("class", F.struct("n", "class")).alias("largest"), F.count("*").alias("classes")).filter("classes > 1")
-    placed = keep(found.join(largest.drop("classes"), "shingle").withColumn("main", F.col("class") == F.col("largest")).drop("largest"))
+    placed = keep(found.join(by_shuffle(largest.drop("classes")), "shingle").withColumn("main", F.col("class") == F.col("largest")).drop("largest"))
     meets = F.when(F.col("main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
     short = placed.filter("first").withColumn("main", F.explode(meets)).alias("s")
     common = F.least("s.before", "l.before") + F.least("s.after", "l.after")
@@ -207,7 +207,7 @@ def crossing_pairs(texts: DataFrame) -> DataFrame:
     # Texts with four fifths of their shingles in common differ in a ninth of all at most.
     differing = sum(F.bit_count(F.get("s.marks", F.lit(i)).bitwiseXOR(F.get("l.marks", F.lit(i)))) for i in range(MARKS))
     near_enough = 9 * differing <= F.col("s.size") + F.col("l.size")
-    pairs = short.join(placed.alias("l"), together & (F.col("s.size") <= F.col("l.size")) & similar_at_best & near_enough)
+    pairs = short.join(by_shuffle(placed.alias("l")), together & (F.col("s.size") <= F.col("l.size")) & similar_at_best & near_enough)
     return keep(pairs.select(F.least("s.key", "l.key").alias("a"), F.greatest("s.key", "l.key").alias("b")).distinct())
 
 
@@ -255,7 +255,7 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
 
 
 def verified(pairs: DataFrame, df: DataFrame, key: str, text: str) -> DataFrame:
-    """The pairs whose texts are similar."""
+    """The pairs, from a kept table, whose texts are similar."""
     side = lambda name: df.select(F.col(key).cast("long").alias(name), F.col(text).alias(f"{name}_text"))
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,7 +264,7 @@ def verified(pairs: DataFrame, df: DataFrame, key: str, text: str) -> DataFrame:
             chosen = [similar(a.hashes[a.bounds[i] : a.bounds[i + 1]], b.hashes[b.bounds[i] : b.bounds[i + 1]]) for i in range(batch.num_rows)]
             yield batch.select(["a", "b"]).filter(pa.array(chosen, pa.bool_()))
 
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(check, "a long, b long")
+    return small_side(pairs, pairs.count()).join(side("a"), "a").join(side("b"), "b").mapInArrow(check, "a long, b long")
 
 
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -285,12 +285,12 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     classes = connected_components(verified(candidate_pairs(groups, sketches), df, key, text))
 
     crowd = keep(undecided(groups, classes))
-    crowded = keep(df.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).join(crowd, "key"))
+    crowded = keep(df.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).join(small_side(crowd, crowd.count()), "key"))
     links = verified(crossing_pairs(crowded), df, key, text)
     classes = connected_components(links.union(classes.select("node", "component")))
 
-    members = sketched.join(texts.select("h1", "h2", "text_id"), ["h1", "h2"], "left").withColumn("text_id", F.when(F.col("key").isNotNull(), F.col("text_id")))
-    return members.join(classes, F.col("text_id") == F.col("node"), "left").select(
+    members = sketched.join(by_shuffle(texts.select("h1", "h2", "text_id")), ["h1", "h2"], "left").withColumn("text_id", F.when(F.col("key").isNotNull(), F.col("text_id")))
+    return members.join(by_shuffle(classes), F.col("text_id") == F.col("node"), "left").select(
         F.col("key").alias(key), "text_id", F.coalesce("component", "text_id").alias("class_id")
     )
 

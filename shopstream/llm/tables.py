@@ -41,6 +41,14 @@ def keep(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def by_shuffle(df: DataFrame) -> DataFrame:
+    """``df`` with a hint to join it by shuffling, for tables that grow with the corpus.
+    Spark judges a kept table by its compressed files, and would gather one that is many
+    times larger in the driver's memory to broadcast it."""
+    return df.hint("merge")
+
+
 def small_side(df: DataFrame, rows: int) -> DataFrame:
-    """``df`` with a broadcast hint if its known row count allows it."""
-    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
+    """``df`` with a hint to broadcast it if its known row count allows that, and else to
+    shuffle it."""
+    return F.broadcast(df) if rows <= BROADCAST_ROWS else by_shuffle(df)

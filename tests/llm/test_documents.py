@@ -17,6 +17,7 @@ import tiktoken
 
 from shopstream.llm import contamination, exact_dedup, near_dedup, passages, secrets, sharding, tokens
 from shopstream.llm.components import connected_components
+from shopstream.llm.tables import BROADCAST_ROWS, keep, small_side
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "nu", "re", "so", "ti") for b in ("ba", "dé", "fa", "go", "ha", "in", "ju")]
 
@@ -186,6 +187,15 @@ def test_commonness_of_shingles_takes_a_byte_a_cell(documents):
     assert shared.tolist() == [7] and sole.tolist() == [0] and np.count_nonzero(common) == 1
 
 
+def test_what_grows_with_the_corpus_is_never_broadcast(spark, documents):
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan(near_dedup.near_duplicates(documents([(i, prose(30, i // 2)) for i in range(20)])))
+    # Equal values take hardly any room in a file, but all of it in memory.
+    large = keep(spark.range(BROADCAST_ROWS + 1).selectExpr("id", "repeat('la ', 50) as value"))
+    joined = [plan(spark.range(10).join(small_side(df, df.count()), "id", "left")) for df in (large, large.limit(9))]
+    assert ["Broadcast" in x for x in joined] == [False, True]
+
+
 def test_near_duplicates_of_odd_rows(documents):
     got = near_dedup.near_duplicates(documents(odd_rows() + [(20, "ONE!"), (21, "?!")])).collect()
     assert len(got) == len(odd_rows()) + 2
