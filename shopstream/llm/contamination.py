@@ -13,12 +13,13 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm.tables import keep, read, small_side
+from shopstream.llm.tables import BROADCAST_ROWS, by_shuffle, keep, read, small_side
 
 WINDOW = 13
 ANCHORS = 2
 SLACK = 8
 MOST_CLEAN = 20  # a document is contaminated from one hit word in so many on
+MARK_BITS = 24  # of a key's hash, to mark the documents that have something to look up
 
 # Every ASCII character but lower-case letters and digits separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -36,6 +37,22 @@ def postings(documents: DataFrame, terms: DataFrame, key: str, text: str) -> Dat
     return placed.join(terms, "term")
 
 
+def looked_up(documents: DataFrame, found: DataFrame, key: str) -> DataFrame:
+    """``documents`` left-joined with the rows of ``found`` that have their key as ``_key``.
+
+    Only documents whose hashed key is marked as found are shuffled, so that a large corpus
+    with few hits stays where it is. The marks, 64 in a row, take a few megabytes at most.
+    """
+    place = lambda k: F.pmod(F.xxhash64(k), F.lit(1 << MARK_BITS))
+    mark = F.expr("shiftleft(1L, cast(place % 64 as int))")
+    marks = found.select(place("_key").alias("place")).groupBy(F.shiftright("place", 6).alias("_cell")).agg(F.bit_or(mark).alias("_marks"))
+    marked = documents.withColumn("_place", place(key)).join(F.broadcast(marks), F.shiftright("_place", 6) == F.col("_cell"), "left")
+    is_marked = F.coalesce(F.getbit("_marks", (F.col("_place") % 64).cast("int")), F.lit(0)) == 1
+    rest = marked.filter(~is_marked).select(documents.columns)
+    joined = marked.filter(is_marked).select(documents.columns).join(by_shuffle(found), F.col(key).eqNullSafe(F.col("_key")), "left")
+    return joined.unionByName(rest, allowMissingColumns=True)
+
+
 def find_phrases(
     documents: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text"
 ) -> DataFrame:
@@ -117,7 +134,11 @@ def find_phrases(
     # A row is as long as the items that were found, so their words are counted.
     length = F.coalesce(F.aggregate("found", F.lit(0).cast("long"), lambda n, f: n + F.size(f["terms"])), F.lit(0))
     n_words = candidates.agg(F.sum(length + 1)).first()[0] or 0
-    judged = documents.join(small_side(candidates.withColumnRenamed("key", "_key"), n_words), F.col(key).eqNullSafe(F.col("_key")), "left")
+    found = candidates.withColumnRenamed("key", "_key")
+    if n_words > BROADCAST_ROWS:
+        judged = looked_up(documents, found, key)
+    else:
+        judged = documents.join(F.broadcast(found), F.col(key).eqNullSafe(F.col("_key")), "left")
     columns = [judged[c] for c in documents.columns]
     return (
         judged.select(*columns, "near_items", "found", words(F.col(text)).alias("_words"))

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from shopstream.llm import contamination, exact_dedup, near_dedup, passages, secrets, sharding, tokens
 from shopstream.llm.components import connected_components
@@ -241,6 +242,21 @@ def test_contamination_equals_brute_force(documents, spark):
     assert got == sorted(expected, key=repr)
 
 
+def test_many_hits_leave_other_documents_where_they_are(documents, spark, monkeypatch):
+    rows = odd_rows() + [(i, f"{prose(20, i)} {prose(30, 50) if i % 9 == 0 else ''}") for i in range(100, 400)]
+    items = spark.createDataFrame([(1, prose(30, 50)), (2, "one")], "item_id long, text string")
+    few = contamination.find_phrases(documents(rows), items).collect()
+    moved = []
+    shuffled = contamination.by_shuffle
+    monkeypatch.setattr(contamination, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(contamination, "by_shuffle", lambda found: moved.append(found) or shuffled(found))
+    many = contamination.find_phrases(documents(rows), items)
+    assert sorted(many.collect(), key=repr) == sorted(few, key=repr)
+    other = contamination.looked_up(documents(rows), moved[0], "doc_id").filter("_key is null")
+    # Rows without a hit come in the partitions of the table, after those that were shuffled.
+    assert other.filter("doc_id < 400 and doc_id % 9 != 0 and doc_id >= 100").select(F.spark_partition_id()).distinct().count() == documents(rows).rdd.getNumPartitions()
+
+
 def test_edited_phrase_is_near_wherever_it_stands(documents, spark):
     item = "first ka lo mi nu last"
     rows = [(i, f"{'so ' * i}first ka lo or mi nu last {'ka lo mi nu ' * 5}") for i in range(16)]
