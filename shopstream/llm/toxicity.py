@@ -34,8 +34,9 @@ THRESHOLD = 0.3
 SENT_ROWS = 1 << 21  # of the model, to all tasks: 12 bytes each
 BINS, BIN_WIDTH = 400, 0.02
 CLASSES = ("toxic", "ordinary")
+PORTIONS = 1024  # of all pairs; those of a word are in four at most
 START = 1  # stands before the first word of a text
-PAIR_COLUMNS = ["before", "word", *CLASSES, *(f"{c}_after" for c in CLASSES)]
+PAIR_COLUMNS = ["before", *CLASSES, *(f"{c}_after" for c in CLASSES)]
 
 
 class Ratios(NamedTuple):
@@ -81,8 +82,15 @@ def pair_hash() -> Column:
 
 
 def count_pairs(labelled: DataFrame, text: str, toxic: str) -> DataFrame:
-    """How often each pair of words stands in texts of either class, and which of 64
-    groups of words it follows there: a small sketch of its different contexts."""
+    """How often each pair of words stands in texts of either class, which of 64 groups
+    of words it follows there (a small sketch of its different contexts), and how many
+    different pairs these are.
+
+    Only pairs with enough contexts to tell the classes apart have rows of their own.
+    The many others of a word are counted together, with a null ``before``. Tasks send
+    lists of counts for many pairs at once, sorted by word, which take little more than
+    half the space of a row for each pair. A common word's pairs are dealt into several portions.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text")):
@@ -90,27 +98,55 @@ def count_pairs(labelled: DataFrame, text: str, toxic: str) -> DataFrame:
             label = np.repeat(batch.column("toxic").to_numpy(), np.diff(bounds))
             if not len(word):
                 continue
-            earlier = np.where(before == START, START, np.roll(before, 1))
-            context = np.left_shift(np.int64(1), earlier & 63)
-            order = pair_hashes(before, word).argsort()
+            context = np.where(before == START, START, np.roll(before, 1)) & 63
+            order = (pair_hashes(before, word) ^ context << 58).argsort()
             before, word, label, context = before[order], word[order], label[order], context[order]
-            first = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (before[1:] != before[:-1])))
-            times = [np.add.reduceat(of_class, first) for of_class in (label, 1 - label)]
-            contexts = [np.bitwise_or.reduceat(context * of_class, first) for of_class in (label, 1 - label)]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (before[first], word[first], *times, *contexts)], PAIR_COLUMNS)
-
+            new = (word[1:] != word[:-1]) | (before[1:] != before[:-1]) | (context[1:] != context[:-1])
+            first = np.flatnonzero(np.append(True, new))
+            times = [np.add.reduceat(of_class, first).astype(np.int32) for of_class in (label, 1 - label)]
+            before, word, context = before[first], word[first], context[first].astype(np.int8)
+            portion = (word ^ before & 3) % PORTIONS
+            order = np.lexsort((word, portion))
+            portion, first = np.unique(portion[order], return_index=True)
+            ends = pa.array(np.append(first, len(word)), pa.int32())
+            lists = [pa.ListArray.from_arrays(ends, pa.array(x[order])) for x in (word, before, context, *times)]
+            yield pa.RecordBatch.from_arrays([pa.array(portion), *lists], ["portion", *listed])
+
+    listed = {"word": "long", "before": "long", "context": "tinyint", **dict.fromkeys(CLASSES, "int")}
     rows = labelled.select(F.col(text).alias("text"), (F.col(toxic) == 1).cast("long").alias("toxic"))
-    counted = rows.mapInArrow(count, ", ".join(f"{name} long" for name in PAIR_COLUMNS))
-    return counted.groupBy("before", "word").agg(*(F.sum(c).alias(c) for c in CLASSES), *(F.bit_or(f"{c}_after").alias(f"{c}_after") for c in CLASSES))
+    portions = rows.mapInArrow(count, "portion long, " + ", ".join(f"{name} array<{kind}>" for name, kind in listed.items())).repartition("portion")
+    pairs = (
+        portions.select("portion", F.inline(F.arrays_zip(*listed)))
+        .groupBy("portion", "word", "before")
+        .agg(*(F.sum(c).alias(c) for c in CLASSES), *(F.expr(f"bit_or(if({c} > 0, shiftleft(1L, context), 0L))").alias(f"{c}_after") for c in CLASSES))
+    )
+    telling = told_apart(*(F.bit_count(f"{c}_after") for c in CLASSES))
+    return (
+        pairs.withColumns({"first": F.col("before") == START, "before": F.when(telling, F.col("before"))})
+        .groupBy("portion", "word", "before")
+        .agg(
+            *(F.sum(c).alias(c) for c in CLASSES),
+            *(F.bit_or(f"{c}_after").alias(f"{c}_after") for c in CLASSES),
+            *(F.count_if(F.col(c) > 0).alias(f"{c}_contexts") for c in CLASSES),
+            F.count("*").alias("contexts"),
+            *(F.sum(F.when(F.col("first"), F.col(c)).otherwise(0)).alias(f"{c}_texts") for c in CLASSES),
+        )
+    )
+
+
+def told_apart(*contexts: Column) -> Column:
+    """Whether a word or pair has enough different contexts in either class."""
+    return F.greatest(*contexts) > DISCOUNT
 
 
 def model_table(pairs: DataFrame) -> DataFrame:
     """``ngram``, ``ratio`` and ``times`` of all words and pairs whose probability
     differs between the classes; empty if a class has no words."""
-    sums = [F.sum(c).alias(c) for c in CLASSES] + [F.count_if(F.col(c) > 0).alias(f"{c}_contexts") for c in CLASSES]
-    words = pairs.groupBy("word").agg(*sums, F.count("*").alias("contexts"))
-    starts = pairs.filter(F.col("before") == START).agg(*(F.sum(c).alias(f"{c}_texts") for c in CLASSES))
-    totals = words.agg(*(F.sum(c).alias(f"all_{c}") for c in (*CLASSES, "contexts"))).join(F.broadcast(starts)).filter("all_toxic > 0 and all_ordinary > 0")
+    counts = [*CLASSES, *(f"{c}_contexts" for c in CLASSES), "contexts"]
+    texts = [f"{c}_texts" for c in CLASSES]
+    words = pairs.groupBy("word").agg(*(F.sum(c).alias(c) for c in (*counts, *texts)))
+    totals = words.agg(*(F.sum(c).alias(f"all_{c}") for c in (*CLASSES, "contexts")), *(F.sum(c).alias(c) for c in texts)).filter("all_toxic > 0 and all_ordinary > 0")
+    words = words.drop(*texts)
 
     def spread(contexts: Column) -> Column:
         # Many copies of one passage repeat a word in the same few contexts.
@@ -124,11 +160,10 @@ def model_table(pairs: DataFrame) -> DataFrame:
         return (1 - BACKOFF) * F.col(c) * spread(F.bit_count(f"{c}_after")) / F.greatest(seen, F.lit(1)) + BACKOFF * F.col(f"{c}_chance")
 
     rows = lambda ngram, toxic, ordinary: (ngram.alias("ngram"), F.log(toxic / ordinary).cast("float").alias("ratio"), (F.col("toxic") + F.col("ordinary")).alias("times"))
-    told_apart = lambda *counts: F.greatest(*counts) > DISCOUNT
     words = words.join(F.broadcast(totals))
     chances = words.select("word", *(chance(c).alias(f"{c}_chance") for c in CLASSES), *(f"{c}_texts" for c in CLASSES))
     before = words.select(F.col("word").alias("before"), *(F.col(c).alias(f"{c}_before") for c in CLASSES))
-    joined = pairs.filter(told_apart(*(F.bit_count(f"{c}_after") for c in CLASSES))).join(chances, "word").join(before, "before", "left")
+    joined = pairs.filter("before is not null").select("word", *PAIR_COLUMNS).join(chances, "word").join(before, "before", "left")
     single = words.filter(told_apart(*(f"{c}_contexts" for c in CLASSES))).select(*rows(F.col("word"), *map(chance, CLASSES)))
     return single.union(joined.select(*rows(pair_hash(), *map(joint, CLASSES))))
 

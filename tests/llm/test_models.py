@@ -75,6 +75,18 @@ def test_rows_that_are_joined_count_like_those_that_are_sent(documents, monkeypa
     assert scores[0] == scores[1] and len({x for _, x in scores[0]}) > 20
 
 
+def test_pairs_too_rare_to_tell_have_no_rows_of_their_own(documents):
+    schema = "doc_id long, text string, toxic int"
+    words = [f"w{i}" for i in range(40)]  # made up; nearly every two of them meet
+    texts = [" ".join(random.Random(i).choices(words, k=50)) for i in range(60)] + [f"{w} often seen" for w in words]
+    counted = toxicity.count_pairs(documents([(i, text, i % 2) for i, text in enumerate(texts)], schema), "text", "toxic").toPandas()
+    pairs = [pair for text in texts for pair in zip(["", *text.split()], text.split())]
+    assert counted["contexts"].sum() == len(set(pairs)) > 1000
+    assert counted["toxic"].sum() + counted["ordinary"].sum() == len(pairs)
+    assert counted["toxic_texts"].sum() + counted["ordinary_texts"].sum() == len(texts)
+    assert counted["before"].notna().any() and len(counted) <= 4 * len({w for _, w in pairs}) + counted["before"].notna().sum() < 400
+
+
 def test_toxicity_without_labels(documents):
     schema = "doc_id long, text string, toxic int"
     model = toxicity.fit_toxicity(documents([], schema))
