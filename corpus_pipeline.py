@@ -44,7 +44,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 def without_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each class of near duplicates, that with the smallest key.
     Documents without a key are in no class and stay."""
-    dropped = keep(near_duplicates(docs).filter("doc_id != class_id").select("doc_id").distinct())
+    dropped = keep(near_duplicates(docs).filter("doc_id != class_id").select("doc_id").distinct(), docs.count())
     return docs.join(small_side(dropped, dropped.count()), "doc_id", "left_anti").select(docs.columns)
 
 

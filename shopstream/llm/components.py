@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     and repeated links change nothing; without links the result is empty.
     """
     edges = keep(links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).filter("high > low").distinct())
-    state = None
+    state, most = None, edges.count()
     while True:
         both = edges.union(edges.select("low", "high")).toDF("node", "near")
         least = both.groupBy("node").agg(F.min("near").alias("least"))
@@ -30,10 +30,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         below = large.groupBy("high").agg(F.min("low").alias("least"))
         small = large.join(by_shuffle(below), "high").select(F.explode(F.array(F.struct(F.col("low").alias("high"), "least"), F.struct("high", "least"))).alias("x"))
-        edges = keep(small.select("x.high", F.col("x.least").alias("low")).filter("high > low").distinct())
+        edges = keep(small.select("x.high", F.col("x.least").alias("low")).filter("high > low").distinct(), 2 * most)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
         if now == state:
             break
-        state = now
+        state, most = now, now[0]
     tops = edges.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).union(tops)

@@ -87,7 +87,7 @@ def sketch_groups(texts: DataFrame) -> DataFrame:
     sizes = rows.groupBy("sketch").agg(F.count("*").alias("size")).filter("size > 1")
     shared = rows.join(by_shuffle(sizes), "sketch")
     company = shared.groupBy("key").agg(F.sum("size").alias("company"))
-    return keep(shared.join(by_shuffle(company), "key"))
+    return keep(shared.join(by_shuffle(company), "key"), SKETCHES * texts.count())
 
 
 def candidate_pairs(groups: DataFrame, texts: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def candidate_pairs(groups: DataFrame, texts: DataFrame) -> DataFrame:
     pairs = pairs.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).filter("a < b").distinct()
     side = lambda name: texts.select(F.col("key").alias(name), F.col("sketches").alias(f"{name}_sketches"))
     agreeing = F.size(F.array_intersect("a_sketches", "b_sketches"))
-    return keep(by_shuffle(pairs).join(side("a"), "a").join(by_shuffle(side("b")), "b").filter(agreeing >= AGREEING).select("a", "b"))
+    return keep(by_shuffle(pairs).join(side("a"), "a").join(by_shuffle(side("b")), "b").filter(agreeing >= AGREEING).select("a", "b"), (NEIGHBOURS + 1) * groups.count())
 
 
 def undecided(groups: DataFrame, classes: DataFrame) -> DataFrame:
@@ -278,13 +278,14 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     an empty result.
     """
     sketched = keep(sketch_texts(df, key, text))
+    rows = sketched.count()
     named = sketched.filter("key is not null")
-    texts = keep(named.groupBy("h1", "h2").agg(F.min("key").alias("text_id"), F.min_by("sketches", "key").alias("sketches")))
+    texts = keep(named.groupBy("h1", "h2").agg(F.min("key").alias("text_id"), F.min_by("sketches", "key").alias("sketches")), rows)
     sketches = texts.select(F.col("text_id").alias("key"), "sketches").filter(F.size("sketches") > 0)
     groups = sketch_groups(sketches)
     classes = connected_components(verified(candidate_pairs(groups, sketches), df, key, text))
 
-    crowd = keep(undecided(groups, classes))
+    crowd = keep(undecided(groups, classes), rows)
     crowded = keep(df.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).join(small_side(crowd, crowd.count()), "key"))
     links = verified(crossing_pairs(crowded), df, key, text)
     classes = connected_components(links.union(classes.select("node", "component")))

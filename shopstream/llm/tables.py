@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 # A side of a join is broadcast only when it is known to have at most so many
 # short rows (a few megabytes); larger sides are joined by shuffling.
 BROADCAST_ROWS = 200_000
+# Kept tables of so many short rows at most are gathered into few files.
+GATHERED_ROWS = 10 * BROADCAST_ROWS
 
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -32,9 +34,16 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def keep(df: DataFrame) -> DataFrame:
+def keep(df: DataFrame, most: int | None = None) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back: later steps start
-    from the files, so a lost executor costs no recomputation of what led here."""
+    from the files, so a lost executor costs no recomputation of what led here.
+
+    ``most``: how many short rows it can have, if that is known. A small table then
+    gets a few files, not one for each shuffle partition. Every file costs later steps a
+    task and, in a folder on a local disk, the executor a new process that sets its mode.
+    """
+    if most is not None and most <= GATHERED_ROWS:
+        df = df.repartition(most // BROADCAST_ROWS + 1)
     spark = df.sparkSession
     path = f"{shared_folder(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)

@@ -346,3 +346,15 @@ def test_checksum_of_shards_is_unsigned(spark, documents, scratch_dir):
     got = by_id(sharding.shard_documents(spark, scratch_dir))
     assert (got[1].text_crc32, got[1].size) == (zlib.crc32("é".encode()), 18)
     assert (got[2].text_crc32, got[2].size) == (0, 16)
+
+
+def test_small_kept_tables_have_few_files(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    links = spark.range(400).selectExpr("id div 2 * 2 as a", "id div 2 * 2 + 1 as b")
+    spark.conf.set(setting, "false")
+    try:
+        found = connected_components(links)
+    finally:
+        spark.conf.set(setting, "true")
+    assert sorted(map(tuple, found.collect())) == [(i, i // 2 * 2) for i in range(400)]
+    assert len(found.inputFiles()) == 1
